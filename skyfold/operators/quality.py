@@ -21,23 +21,26 @@ class Rule:
     """A named row rule.  ``predicate`` builds the condition a row must meet.
 
     As with SQL check constraints, a rule whose condition is UNKNOWN (NULL)
-    passes; ``not_null`` rules test for NULL explicitly.
+    passes unless ``null_passes`` is False (a filter such as "kept only if
+    the value is 1-10" rejects NULL); ``not_null`` rules test for NULL
+    explicitly.
     """
 
     name: str
     column: str
     predicate: Callable[[], Column]
+    null_passes: bool = True
 
     def broken(self) -> Column:
-        return ~F.coalesce(self.predicate(), F.lit(True))
+        return ~F.coalesce(self.predicate(), F.lit(self.null_passes))
 
 
 def not_null(name: str, column: str) -> Rule:
     return Rule(name, column, lambda: F.col(column).isNotNull())
 
 
-def between(name: str, column: str, low: int, high: int) -> Rule:
-    return Rule(name, column, lambda: F.col(column).between(low, high))
+def between(name: str, column: str, low: int, high: int, null_passes: bool = True) -> Rule:
+    return Rule(name, column, lambda: F.col(column).between(low, high), null_passes)
 
 
 def at_least(name: str, column: str, low: int) -> Rule:

@@ -33,7 +33,12 @@ from skyfold.operators.quality import (
     split_valid,
 )
 from skyfold.plans.warehouse import (
+    ALL_SOURCES_CTE_SQL,
+    CALENDAR_2015_SQL,
+    CALENDAR_ATTRIBUTES_SQL,
     CALENDAR_YEAR,
+    EXTRA_MINUTES_CTE_SQL,
+    FACT_CTE_SQL,
     TIME_KEYS,
     booking_fact,
     distinct_flights,
@@ -418,3 +423,205 @@ def count_hierarchy_exceptions_job(spark: SparkSession, sf_dir: str) -> DataFram
     calendar = _full_calendar(spark, sf_dir)
     return hierarchy_exception_count(calendar, time_hierarchy_violations(calendar))
 
+
+
+# Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
+
+CHECK_SOURCE_RULES_SQL = """
+SELECT DISTINCT table_name, row_id, column_name FROM (
+    SELECT 'travellers' AS table_name, client_id::VARCHAR AS row_id, 'nume' AS column_name
+    FROM travellers WHERE nume IS NULL
+    UNION ALL SELECT 'travellers', client_id::VARCHAR, 'prenume' FROM travellers WHERE prenume IS NULL
+    UNION ALL SELECT 'travellers', client_id::VARCHAR, 'email' FROM travellers WHERE email IS NULL
+    UNION ALL SELECT 'travellers', client_id::VARCHAR, 'numar_telefon' FROM travellers WHERE numar_telefon IS NULL
+    UNION ALL SELECT 'airports', destinatie_id, 'oras' FROM airports WHERE oras IS NULL
+    UNION ALL SELECT 'airports', destinatie_id, 'stat' FROM airports WHERE stat IS NULL
+""" + "".join(
+    f"""    UNION ALL SELECT '{t}', zbor_id::VARCHAR, '{c}' FROM {t} WHERE {c} IS NULL
+"""
+    for t in ("flights", "flight_feed")
+    for c in ("durata", "distanta", "total_locuri", "data_plecare", "data_sosire")
+) + "".join(
+    f"""    UNION ALL SELECT '{t}', zbor_id::VARCHAR, 'anulat' FROM {t} WHERE anulat NOT IN (0, 1)
+"""
+    for t in ("flights", "flight_feed")
+) + "".join(
+    f"""    UNION ALL SELECT '{t}', rezervare_id::VARCHAR, 'nr_pasageri' FROM {t}
+        WHERE nr_pasageri IS NULL OR nr_pasageri <= 0
+    UNION ALL SELECT '{t}', rezervare_id::VARCHAR, 'nr_pasageri_femei' FROM {t}
+        WHERE nr_pasageri_femei IS NULL OR nr_pasageri_femei < 0
+    UNION ALL SELECT '{t}', rezervare_id::VARCHAR, 'nr_pasageri_barbati' FROM {t}
+        WHERE nr_pasageri_barbati IS NULL OR nr_pasageri_barbati < 0
+    UNION ALL SELECT '{t}', rezervare_id::VARCHAR, 'data_rezervare' FROM {t} WHERE data_rezervare IS NULL
+    UNION ALL SELECT '{t}', rezervare_id::VARCHAR, 'suma_totala' FROM {t}
+        WHERE suma_totala IS NULL OR suma_totala < 0
+"""
+    for t in ("bookings", "booking_feed")
+) + ")"
+
+CHECK_WAREHOUSE_RULES_SQL = """
+WITH j AS (SELECT b.*, f.anulat FROM bookings b JOIN flights f ON b.zbor_id = f.zbor_id)
+SELECT rezervare_id, 'ck_rezervare_nr_pasageri' AS constraint_name FROM j WHERE NOT (nr_pasageri BETWEEN 1 AND 10)
+UNION ALL SELECT rezervare_id, 'ck_rezervare_nr_pasageri_femei' FROM j WHERE NOT (nr_pasageri_femei BETWEEN 0 AND 10)
+UNION ALL SELECT rezervare_id, 'ck_rezervare_nr_pasageri_barbati' FROM j WHERE NOT (nr_pasageri_barbati BETWEEN 0 AND 10)
+UNION ALL SELECT rezervare_id, 'ck_rezervare_suma_totala' FROM j WHERE suma_totala IS NULL
+UNION ALL SELECT rezervare_id, 'ck_rezervare_client_id' FROM j WHERE client_id IS NULL
+UNION ALL SELECT rezervare_id, 'ck_zbor_anulat' FROM j WHERE anulat NOT IN (0, 1)
+"""
+
+
+def _limit_sql(table: str, key: str, strings: dict, integers: dict) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, {key}::VARCHAR AS row_id, '{c}' AS column_name "
+        f"FROM {table} WHERE strlen({c}) > {n}"
+        for c, n in strings.items()
+    ] + [
+        f"SELECT '{table}', {key}::VARCHAR, '{c}' FROM {table} WHERE abs({c}::HUGEINT) >= {10**n}"
+        for c, n in integers.items()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+CONFORM_SOURCE_TYPES_SQL = "\nUNION ALL ".join(
+    _limit_sql(t, k, *TYPE_LIMITS[t])
+    for t, k in (
+        ("airlines", "operator_id"),
+        ("airports", "destinatie_id"),
+        ("travellers", "client_id"),
+        ("flights", "zbor_id"),
+        ("bookings", "rezervare_id"),
+    )
+)
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k}::VARCHAR AS key_value, count(*)::BIGINT AS rows "
+    f"FROM {t} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, k in PRIMARY_KEYS.items()
+)
+
+CHECK_FACT_KEY_DUPLICATES_SQL = FACT_CTE_SQL + f"""
+SELECT {", ".join(FACT_KEY)}, count(*)::BIGINT AS rows
+FROM fact
+GROUP BY {", ".join(FACT_KEY)}
+HAVING count(*) > 1 OR {" OR ".join(f"{c} IS NULL" for c in FACT_KEY)}
+"""
+
+_PARENT_SQL = {
+    "airports": "airports",
+    "airlines": "airlines",
+    "flights": "flights",
+    "cabin_classes": "cabin_classes",
+    "payment_methods": "payment_methods",
+}
+
+
+def _orphans_sql(fk: ForeignKeyConstraint, parent: str) -> str:
+    return (
+        f"SELECT '{fk.name}' AS constraint_name, {fk.column}::VARCHAR AS orphan_value, "
+        f"count(*)::BIGINT AS rows FROM fact "
+        f"WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+        f"(SELECT {fk.parent_key} FROM {parent} WHERE {fk.parent_key} IS NOT NULL) "
+        f"GROUP BY {fk.column}"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = FACT_CTE_SQL + "\nUNION ALL ".join(
+    _orphans_sql(fk, _PARENT_SQL[fk.parent_table]) for fk in FACT_FOREIGN_KEYS
+)
+
+CHECK_TIME_ORPHANS_SQL = FACT_CTE_SQL + "\nUNION ALL ".join(
+    f"SELECT '{fk.name}' AS constraint_name, {fk.column} AS orphan_time, count(*)::BIGINT AS rows "
+    f"FROM fact WHERE {fk.column} IS NOT NULL AND NOT ({fk.column} >= TIMESTAMP '2015-01-01 00:00:00' "
+    f"AND {fk.column} < TIMESTAMP '2016-01-01 00:00:00') GROUP BY {fk.column}"
+    for fk in TIME_FOREIGN_KEYS
+)
+
+#: The full-load calendar (2015 plus other used minutes) as ``calendar``.
+_FULL_CALENDAR_CTE_SQL = FACT_CTE_SQL + EXTRA_MINUTES_CTE_SQL + f"""
+, calendar AS (
+    {CALENDAR_2015_SQL}
+    UNION ALL
+    SELECT {CALENDAR_ATTRIBUTES_SQL} FROM extra_minutes
+)
+"""
+
+
+def _pk_violations_sql(name: str, table: str, key: list, mode: str) -> str:
+    cols = ", ".join(key)
+    nulls = " OR ".join(f"{c} IS NULL" for c in key)
+    return (
+        f"SELECT '{name}' AS constraint_name, 'P' AS constraint_type, NULL::VARCHAR AS parent, "
+        f"'{mode}' AS mode, coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM {table} "
+        f"GROUP BY {cols} HAVING count(*) > 1 OR {nulls})), 0)::BIGINT AS violations"
+    )
+
+
+def _fk_violations_sql(fk: ForeignKeyConstraint, parent: str) -> str:
+    return (
+        f"SELECT '{fk.name}', 'R', '{fk.parent_constraint}', '{fk.mode}', "
+        f"(SELECT count(*) FROM fact WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+        f"(SELECT {fk.parent_key} FROM {parent} WHERE {fk.parent_key} IS NOT NULL))::BIGINT"
+    )
+
+
+_REPORT_TABLES_SQL = {**_PARENT_SQL, "rezervare": "fact", "timp": "calendar"}
+
+CONSTRAINT_REPORT_SQL = _FULL_CALENDAR_CTE_SQL + "\nUNION ALL ".join(
+    [_pk_violations_sql(n, _REPORT_TABLES_SQL[t], k, m) for n, t, k, m in WAREHOUSE_PRIMARY_KEYS]
+    + [_fk_violations_sql(fk, _REPORT_TABLES_SQL[fk.parent_table]) for fk in FACT_FOREIGN_KEYS + TIME_FOREIGN_KEYS]
+)
+
+ENFORCE_NOVALIDATE_CONSTRAINTS_SQL = ALL_SOURCES_CTE_SQL + """
+, new_rows AS (
+    SELECT b.rezervare_id, f.locatie_plecare_id, f.locatie_sosire_id, f.operator_id,
+           b.clasa_zbor_id, b.metoda_plata_id
+    FROM feed_bookings b JOIN all_flights f ON b.zbor_id = f.zbor_id
+    WHERE b.client_id IS NOT NULL AND b.nr_pasageri BETWEEN 1 AND 10
+      AND b.nr_pasageri_femei BETWEEN 0 AND 10 AND b.nr_pasageri_barbati BETWEEN 0 AND 10
+)
+""" + "\nUNION ALL ".join(
+    f"SELECT rezervare_id, '{fk.name}' AS constraint_name FROM new_rows "
+    f"WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+    f"(SELECT {fk.parent_key} FROM {fk.parent_table} WHERE {fk.parent_key} IS NOT NULL)"
+    for fk in FACT_FOREIGN_KEYS
+    if fk.parent_table != "flights"
+)
+
+_TIME_ATTRIBUTE_RULE_SQL = """
+    SELECT timp_id, luna, an, 'timp_attributes' FROM calendar WHERE timp_id IN (
+        SELECT timp_id FROM calendar GROUP BY timp_id
+        HAVING count(DISTINCT zi_saptamana) > 1 OR count(DISTINCT zi_luna) > 1 OR count(DISTINCT zi_an) > 1)
+    UNION ALL
+    SELECT timp_id, luna, an, 'null_level' FROM calendar WHERE timp_id IS NULL OR luna IS NULL OR an IS NULL
+"""
+
+_LUNA_AN_RULES_SQL = """
+SELECT timp_id, luna, an, 'luna_an' AS rule FROM calendar WHERE luna IN (
+    SELECT luna FROM calendar GROUP BY luna HAVING count(DISTINCT an) > 1)
+UNION ALL
+SELECT timp_id, luna, an, 'timp_luna' FROM calendar WHERE timp_id IN (
+    SELECT timp_id FROM calendar GROUP BY timp_id HAVING count(DISTINCT luna) > 1)
+UNION ALL
+""" + _TIME_ATTRIBUTE_RULE_SQL
+
+VALIDATE_TIME_HIERARCHY_SQL = _FULL_CALENDAR_CTE_SQL + _LUNA_AN_RULES_SQL
+
+VALIDATE_TIME_HIERARCHY_YEAR_MONTH_SQL = _FULL_CALENDAR_CTE_SQL + """
+, months AS (
+    SELECT an, luna FROM calendar GROUP BY an, luna HAVING count(DISTINCT an) > 1
+), minutes AS (
+    SELECT timp_id FROM calendar GROUP BY timp_id
+    HAVING count(DISTINCT an) > 1 OR count(DISTINCT luna) > 1
+)
+SELECT c.timp_id, c.luna, c.an, 'month_year' AS rule
+FROM calendar c JOIN months m ON c.an = m.an AND c.luna = m.luna
+UNION ALL
+SELECT timp_id, luna, an, 'timp_month' FROM calendar WHERE timp_id IN (SELECT timp_id FROM minutes)
+UNION ALL
+""" + _TIME_ATTRIBUTE_RULE_SQL
+
+COUNT_HIERARCHY_EXCEPTIONS_SQL = _FULL_CALENDAR_CTE_SQL + (
+    ", flagged AS (" + _LUNA_AN_RULES_SQL + ")\n"
+    "SELECT count(*)::BIGINT AS exceptions FROM calendar "
+    "WHERE timp_id IN (SELECT timp_id FROM flagged) OR timp_id IS NULL"
+)

@@ -24,8 +24,8 @@ from skyfold.operators.layout import (
     write_partitioned,
 )
 from skyfold.operators.statistics import approx_column_statistics, column_statistics
-from skyfold.plans.reports import refund_exposure
-from skyfold.plans.warehouse import booking_fact, january_2015
+from skyfold.plans.reports import REFUND_EXPOSURE_SQL, refund_exposure
+from skyfold.plans.warehouse import FACT_CTE_SQL, booking_fact, january_2015
 from skyfold.schemas import FACT_COLUMNS
 from skyfold.session import run_dir
 from skyfold.sources.sinks import write_table
@@ -333,6 +333,129 @@ def partition_statistics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
+
+_RANGE_NAME_SQL = """CASE WHEN data_plecare_id < TIMESTAMP '2015-02-01 00:00:00' THEN 'rezervari_jan2015'
+     WHEN data_plecare_id < TIMESTAMP '2015-03-01 00:00:00' THEN 'rezervari_feb2015'
+     ELSE 'rezervari_mar2015' END"""
+_LIST_SUFFIX_SQL = """CASE WHEN operator_id IN ('UA', 'AA', 'US', 'F9', 'B6', 'OO', 'AS', 'NK', 'WN', 'DL',
+                              'EV', 'HA', 'MQ', 'VX') THEN lower(operator_id) ELSE 'rest' END"""
+_JANUARY_SQL = (
+    "data_plecare_id BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2015-01-31 00:00:00'"
+)
+_PARTITIONED_CTE_SQL = FACT_CTE_SQL + f"""
+, named AS (
+    SELECT *, {_RANGE_NAME_SQL} AS range_name, {_LIST_SUFFIX_SQL} AS list_suffix FROM fact
+)
+"""
+
+PARTITION_FACT_BY_DEPARTURE_SQL = _PARTITIONED_CTE_SQL + """
+SELECT range_name AS partition_name, count(*)::BIGINT AS rows FROM named GROUP BY 1
+"""
+
+PARTITION_FACT_BY_AIRLINE_SQL = _PARTITIONED_CTE_SQL + """
+SELECT 'rezervari_' || list_suffix AS partition_name, count(*)::BIGINT AS rows FROM named GROUP BY 1
+"""
+
+PARTITION_FACT_BY_DEPARTURE_AND_AIRLINE_SQL = _PARTITIONED_CTE_SQL + """
+SELECT range_name || '_' || list_suffix AS partition_name, count(*)::BIGINT AS rows FROM named GROUP BY 1
+"""
+
+LAY_OUT_FACT_PARTITIONS_SQL = _PARTITIONED_CTE_SQL + """
+SELECT 'range' AS layout, range_name AS partition_name, count(*)::BIGINT AS rows FROM named GROUP BY 2
+UNION ALL
+SELECT 'list', 'rezervari_' || list_suffix, count(*)::BIGINT FROM named GROUP BY 2
+UNION ALL
+SELECT 'range_list', range_name || '_' || list_suffix, count(*)::BIGINT FROM named GROUP BY 2
+"""
+
+READ_FACT_PRUNED_SQL = FACT_CTE_SQL + f"""
+SELECT * FROM fact WHERE operator_id = 'HA' AND {_JANUARY_SQL}
+"""
+
+READ_SUBPARTITION_JAN_HA_SQL = FACT_CTE_SQL + """
+SELECT * FROM fact WHERE operator_id = 'HA' AND data_plecare_id < TIMESTAMP '2015-02-01 00:00:00'
+"""
+
+COUNT_JANUARY_ON_RANGE_LAYOUT_SQL = FACT_CTE_SQL + f"""
+SELECT count(*) FILTER (WHERE {_JANUARY_SQL})::BIGINT AS january,
+       count(*) FILTER (WHERE {_JANUARY_SQL} AND operator_id = 'HA')::BIGINT AS january_ha
+FROM fact
+"""
+
+COUNT_HA_ON_LIST_LAYOUT_SQL = FACT_CTE_SQL + f"""
+SELECT count(*) FILTER (WHERE operator_id = 'HA')::BIGINT AS ha,
+       count(*) FILTER (WHERE operator_id = 'HA' AND {_JANUARY_SQL})::BIGINT AS ha_january
+FROM fact
+"""
+
+COUNT_HA_JANUARY_ON_COMPOSITE_LAYOUT_SQL = FACT_CTE_SQL + f"""
+SELECT count(*) FILTER (WHERE operator_id = 'HA' AND {_JANUARY_SQL})::BIGINT AS ha_january,
+       count(*) FILTER (WHERE operator_id = 'HA'
+                        AND data_plecare_id < TIMESTAMP '2015-02-01 00:00:00')::BIGINT AS subpartition_rows
+FROM fact
+"""
+
+LAYOUT_COUNTS_AGREE_SQL = FACT_CTE_SQL + f"""
+, counts AS (
+    SELECT 'all' AS filter, count(*)::BIGINT AS rows FROM fact
+    UNION ALL SELECT 'january', count(*) FILTER (WHERE {_JANUARY_SQL}) FROM fact
+    UNION ALL SELECT 'ha', count(*) FILTER (WHERE operator_id = 'HA') FROM fact
+    UNION ALL SELECT 'january_ha', count(*) FILTER (WHERE {_JANUARY_SQL} AND operator_id = 'HA') FROM fact
+), layouts AS (
+    SELECT * FROM (VALUES ('base'), ('range'), ('list'), ('range_list')) AS t(layout)
+)
+SELECT l.layout, c.filter, c.rows FROM layouts l CROSS JOIN counts c
+"""
+
+REFUND_EXPOSURE_ON_RANGE_LAYOUT_SQL = REFUND_EXPOSURE_SQL
+
+PREJOIN_CANCELLED_FLAG_SQL = FACT_CTE_SQL + """
+SELECT r.*, z.anulat FROM fact r JOIN flights z ON r.zbor_id = z.zbor_id
+"""
+
+CANCELLED_COUNT_PREJOINED_SQL = FACT_CTE_SQL + """
+SELECT count(*)::BIGINT AS bookings
+FROM fact r JOIN flights z ON r.zbor_id = z.zbor_id
+WHERE z.anulat = 1 AND r.metoda_plata_id = 2
+"""
+
+
+def _column_statistics_sql(column: str, kind: str) -> str:
+    text = {
+        "number": "{}::VARCHAR",
+        "time": "strftime({}, '%Y-%m-%d %H:%M:%S')",
+        "text": "{}",
+    }[kind]
+    return (
+        f"SELECT '{column}' AS column_name, count(*)::BIGINT AS row_count, "
+        f"(count(*) - count({column}))::BIGINT AS null_count, "
+        f"count(DISTINCT {column})::BIGINT AS distinct_count, "
+        f"{text.format(f'min({column})')} AS min_value, {text.format(f'max({column})')} AS max_value "
+        "FROM fact"
+    )
+
+
+_FACT_COLUMN_KINDS = {
+    **{c: "number" for c in ("nr_pasageri", "nr_pasageri_femei", "nr_pasageri_barbati", "suma_totala",
+                             "client_id", "zbor_id", "clasa_zbor_id", "metoda_plata_id")},
+    **{c: "time" for c in ("data_rezervare_id", "data_plecare_id", "data_sosire_id")},
+    **{c: "text" for c in ("locatie_plecare_id", "locatie_sosire_id", "operator_id")},
+}
+
+TABLE_STATISTICS_SQL = FACT_CTE_SQL + "\nUNION ALL\n".join(
+    _column_statistics_sql(c, _FACT_COLUMN_KINDS[c]) for c in FACT_COLUMNS
+)
+
+PARTITION_STATISTICS_SQL = _PARTITIONED_CTE_SQL + """
+SELECT range_name || '_' || list_suffix AS partition_name, count(*)::BIGINT AS rows,
+       count(DISTINCT client_id)::BIGINT AS clients,
+       min(data_plecare_id) AS first_departure, max(data_plecare_id) AS last_departure,
+       sum(suma_totala)::BIGINT AS amount
+FROM named GROUP BY 1
+"""
+
+
 __all__ = [
     "AIRLINE_LIST",
     "AIRLINE_SUBLIST",

@@ -126,3 +126,63 @@ def assign_booking_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Surrogate ids for feed bookings continuing the booking id sequence."""
     src = read_sources(spark, sf_dir)
     return assign_booking_ids(src.bookings, src.booking_feed)
+
+
+# Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
+
+CASCADE_DELETE_AIRPORT_SQL = """
+WITH target AS (
+    SELECT locatie_plecare_id AS airport FROM flights WHERE locatie_plecare_id IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+), gone_flights AS (
+    SELECT zbor_id FROM flights
+    WHERE locatie_plecare_id IN (SELECT airport FROM target)
+       OR locatie_sosire_id IN (SELECT airport FROM target)
+)
+SELECT 'airports' AS table_name, destinatie_id AS row_id FROM airports
+WHERE destinatie_id IN (SELECT airport FROM target)
+UNION ALL SELECT 'flights', zbor_id::VARCHAR FROM gone_flights
+UNION ALL SELECT 'bookings', rezervare_id::VARCHAR FROM bookings
+WHERE zbor_id IN (SELECT zbor_id FROM gone_flights)
+"""
+
+CASCADE_DELETE_AIRLINE_SQL = """
+WITH gone_flights AS (SELECT zbor_id FROM flights WHERE operator_id = 'HA')
+SELECT 'airlines' AS table_name, operator_id AS row_id FROM airlines WHERE operator_id = 'HA'
+UNION ALL SELECT 'flights', zbor_id::VARCHAR FROM gone_flights
+UNION ALL SELECT 'bookings', rezervare_id::VARCHAR FROM bookings
+WHERE zbor_id IN (SELECT zbor_id FROM gone_flights)
+"""
+
+CASCADE_DELETE_TRAVELLER_SQL = """
+SELECT 'travellers' AS table_name, client_id::VARCHAR AS row_id FROM travellers WHERE client_id = 1
+UNION ALL SELECT 'bookings', rezervare_id::VARCHAR FROM bookings WHERE client_id = 1
+"""
+
+CASCADE_DELETE_PAYMENT_METHOD_SQL = """
+SELECT 'payment_methods' AS table_name, metoda_plata_id::VARCHAR AS row_id FROM payment_methods
+WHERE metoda_plata_id = 3
+UNION ALL SELECT 'bookings', rezervare_id::VARCHAR FROM bookings WHERE metoda_plata_id = 3
+"""
+
+DEDUPE_BOOKING_FEED_SQL = """
+SELECT rezervare_id, batch_id, received_at, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati,
+       data_rezervare, suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id, deliveries
+FROM (
+    SELECT *,
+           row_number() OVER (PARTITION BY rezervare_id ORDER BY received_at, batch_id) AS rn,
+           count(*) OVER (PARTITION BY rezervare_id)::BIGINT AS deliveries
+    FROM booking_feed
+)
+WHERE rn = 1
+"""
+
+ASSIGN_BOOKING_IDS_SQL = """
+WITH first_seen AS (
+    SELECT rezervare_id, min(received_at) AS first_received FROM booking_feed GROUP BY rezervare_id
+)
+SELECT rezervare_id,
+       ((SELECT max(rezervare_id) FROM bookings)
+        + row_number() OVER (ORDER BY first_received, rezervare_id))::BIGINT AS new_id
+FROM first_seen
+"""

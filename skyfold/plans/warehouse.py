@@ -25,12 +25,13 @@ from skyfold.sources.sinks import new_snapshot_id, publish_snapshot, snapshot_di
 from skyfold.sources.tables import Sources, read_sources
 
 #: Warehouse rules a booking must pass to enter the fact (check constraints
-#: of the warehouse booking table).  The sum of women and men is not checked.
+#: of the warehouse booking table); a NULL count does not pass.  The sum of
+#: women and men is not checked.
 FACT_RULES: list[Rule] = [
     not_null("ck_rezervare_client_id", "client_id"),
-    between("ck_rezervare_nr_pasageri", "nr_pasageri", 1, 10),
-    between("ck_rezervare_nr_pasageri_femei", "nr_pasageri_femei", 0, 10),
-    between("ck_rezervare_nr_pasageri_barbati", "nr_pasageri_barbati", 0, 10),
+    between("ck_rezervare_nr_pasageri", "nr_pasageri", 1, 10, null_passes=False),
+    between("ck_rezervare_nr_pasageri_femei", "nr_pasageri_femei", 0, 10, null_passes=False),
+    between("ck_rezervare_nr_pasageri_barbati", "nr_pasageri_barbati", 0, 10, null_passes=False),
 ]
 
 #: The fact's time keys and the source times they are truncated from.
@@ -126,7 +127,8 @@ def fact_from_classified(classified: DataFrame, keep_booking_id: bool = False) -
 
 
 def rejects_from_classified(classified: DataFrame) -> DataFrame:
-    return classified.select("rezervare_id", F.explode("reasons").alias("reason"))
+    """One row per (rezervare_id, reason); rejects are few, so the distinct is cheap."""
+    return classified.select("rezervare_id", F.explode("reasons").alias("reason")).distinct()
 
 
 def booking_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
@@ -328,3 +330,160 @@ def apply_booking_delta_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def january_2015() -> tuple[dt.datetime, dt.datetime]:
     """The reports' "January": departures 1 Jan 00:00 to 31 Jan 00:00, inclusive."""
     return dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 31)
+
+
+# Reference SQL (standard SQL as DuckDB runs it, over the source tables
+# registered as views under their names).  Tests compare the jobs with these.
+
+#: The booking fact as a common table expression named ``fact``.
+FACT_CTE_SQL = """
+WITH fact AS (
+    SELECT b.nr_pasageri, b.nr_pasageri_femei, b.nr_pasageri_barbati, b.suma_totala, b.client_id,
+           date_trunc('minute', b.data_rezervare) AS data_rezervare_id,
+           date_trunc('minute', f.data_plecare) AS data_plecare_id,
+           date_trunc('minute', f.data_sosire) AS data_sosire_id,
+           f.locatie_plecare_id, f.locatie_sosire_id, f.operator_id,
+           b.zbor_id, b.clasa_zbor_id, b.metoda_plata_id
+    FROM bookings b
+    JOIN flights f ON b.zbor_id = f.zbor_id
+    WHERE b.client_id IS NOT NULL
+      AND b.nr_pasageri BETWEEN 1 AND 10
+      AND b.nr_pasageri_femei BETWEEN 0 AND 10
+      AND b.nr_pasageri_barbati BETWEEN 0 AND 10
+)
+"""
+
+#: Calendar attributes of a minute ``ts`` (DuckDB numbers Sunday as 0).
+CALENDAR_ATTRIBUTES_SQL = """
+    ts AS timp_id,
+    dayofyear(ts)::INTEGER AS zi_an,
+    day(ts)::INTEGER AS zi_luna,
+    (dayofweek(ts) + 1)::INTEGER AS zi_saptamana,
+    month(ts)::INTEGER AS luna,
+    year(ts)::INTEGER AS an,
+    CASE WHEN dayofweek(ts) IN (0, 6) THEN 1 ELSE 0 END AS weekend,
+    hour(ts)::INTEGER AS ora,
+    minute(ts)::INTEGER AS minut
+"""
+
+#: Every minute of 2015.
+CALENDAR_2015_SQL = f"""
+SELECT {CALENDAR_ATTRIBUTES_SQL}
+FROM generate_series(TIMESTAMP '2015-01-01 00:00:00', TIMESTAMP '2015-12-31 23:59:00',
+                     INTERVAL 1 MINUTE) AS t(ts)
+"""
+
+#: Minutes used by a fact time key outside 2015, as ``extra_minutes(ts)``.
+EXTRA_MINUTES_CTE_SQL = """
+, used AS (
+    SELECT data_rezervare_id AS ts FROM fact
+    UNION SELECT data_plecare_id FROM fact
+    UNION SELECT data_sosire_id FROM fact
+), extra_minutes AS (
+    SELECT ts FROM used
+    WHERE ts IS NOT NULL
+      AND NOT (ts >= TIMESTAMP '2015-01-01 00:00:00' AND ts < TIMESTAMP '2016-01-01 00:00:00')
+)
+"""
+
+BUILD_FLIGHT_DIMENSION_SQL = """
+SELECT zbor_id, aeronava_id, durata, distanta, total_locuri, anulat FROM flights
+"""
+
+BUILD_BOOKING_FACT_SQL = FACT_CTE_SQL + "SELECT * FROM fact"
+
+BOOKING_FACT_REJECTS_SQL = """
+SELECT DISTINCT rezervare_id, reason FROM (
+    SELECT rezervare_id, 'null_flight' AS reason FROM bookings WHERE zbor_id IS NULL
+    UNION ALL
+    SELECT b.rezervare_id, 'unknown_flight' FROM bookings b
+    WHERE b.zbor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flights f WHERE f.zbor_id = b.zbor_id)
+    UNION ALL
+    SELECT rezervare_id, 'ck_rezervare_client_id' FROM bookings WHERE client_id IS NULL
+    UNION ALL
+    SELECT rezervare_id, 'ck_rezervare_nr_pasageri' FROM bookings
+    WHERE NOT coalesce(nr_pasageri BETWEEN 1 AND 10, false)
+    UNION ALL
+    SELECT rezervare_id, 'ck_rezervare_nr_pasageri_femei' FROM bookings
+    WHERE NOT coalesce(nr_pasageri_femei BETWEEN 0 AND 10, false)
+    UNION ALL
+    SELECT rezervare_id, 'ck_rezervare_nr_pasageri_barbati' FROM bookings
+    WHERE NOT coalesce(nr_pasageri_barbati BETWEEN 0 AND 10, false)
+)
+"""
+
+COPY_DIMENSIONS_SQL = """
+SELECT 'operator_zbor' AS dimension, operator_id AS id, nume AS label, NULL::VARCHAR AS state FROM airlines
+UNION ALL SELECT 'destinatie', destinatie_id, oras, stat FROM airports
+UNION ALL SELECT 'clasa_zbor', clasa_zbor_id::VARCHAR, denumire, NULL FROM cabin_classes
+UNION ALL SELECT 'metoda_plata', metoda_plata_id::VARCHAR, denumire, NULL FROM payment_methods
+"""
+
+BUILD_CALENDAR_2015_SQL = CALENDAR_2015_SQL
+
+EXTEND_CALENDAR_SQL = (
+    FACT_CTE_SQL + EXTRA_MINUTES_CTE_SQL + f"SELECT {CALENDAR_ATTRIBUTES_SQL} FROM extra_minutes"
+)
+
+READ_SOURCES_TYPED_SQL = """
+SELECT 'airlines' AS table_name, count(*)::BIGINT AS rows FROM airlines
+UNION ALL SELECT 'airports', count(*) FROM airports
+UNION ALL SELECT 'cabin_classes', count(*) FROM cabin_classes
+UNION ALL SELECT 'payment_methods', count(*) FROM payment_methods
+UNION ALL SELECT 'travellers', count(*) FROM travellers
+UNION ALL SELECT 'flights', count(*) FROM flights
+UNION ALL SELECT 'bookings', count(*) FROM bookings
+"""
+
+LOAD_WAREHOUSE_SQL = (
+    FACT_CTE_SQL
+    + EXTRA_MINUTES_CTE_SQL
+    + """
+SELECT 'zbor' AS table_name, count(*)::BIGINT AS rows FROM flights
+UNION ALL SELECT 'rezervare', count(*) FROM fact
+UNION ALL SELECT 'operator_zbor', count(*) FROM airlines
+UNION ALL SELECT 'destinatie', count(*) FROM airports
+UNION ALL SELECT 'clasa_zbor', count(*) FROM cabin_classes
+UNION ALL SELECT 'metoda_plata', count(*) FROM payment_methods
+UNION ALL SELECT 'timp', 525600 + (SELECT count(*) FROM extra_minutes)
+"""
+)
+
+#: Snapshot plus feed sources, each feed row once, as ``all_flights`` and
+#: ``all_bookings``.
+ALL_SOURCES_CTE_SQL = """
+WITH all_flights AS (
+    SELECT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
+           data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id FROM flights
+    UNION ALL
+    SELECT DISTINCT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
+           data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id FROM flight_feed
+), feed_bookings AS (
+    SELECT DISTINCT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
+           suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id FROM booking_feed
+), all_bookings AS (
+    SELECT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
+           suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id FROM bookings
+    UNION ALL SELECT * FROM feed_bookings
+)
+"""
+
+
+def keyed_fact_sql(bookings: str, flights: str) -> str:
+    """SQL of the fact with booking ids over the named booking and flight relations."""
+    return f"""
+    SELECT b.rezervare_id, b.nr_pasageri, b.nr_pasageri_femei, b.nr_pasageri_barbati, b.suma_totala,
+           b.client_id, date_trunc('minute', b.data_rezervare) AS data_rezervare_id,
+           date_trunc('minute', f.data_plecare) AS data_plecare_id,
+           date_trunc('minute', f.data_sosire) AS data_sosire_id,
+           f.locatie_plecare_id, f.locatie_sosire_id, f.operator_id,
+           b.zbor_id, b.clasa_zbor_id, b.metoda_plata_id
+    FROM {bookings} b JOIN {flights} f ON b.zbor_id = f.zbor_id
+    WHERE b.client_id IS NOT NULL
+      AND b.nr_pasageri BETWEEN 1 AND 10
+      AND b.nr_pasageri_femei BETWEEN 0 AND 10
+      AND b.nr_pasageri_barbati BETWEEN 0 AND 10
+    """
+
+
+APPLY_BOOKING_DELTA_SQL = ALL_SOURCES_CTE_SQL + keyed_fact_sql("all_bookings", "all_flights")

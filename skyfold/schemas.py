@@ -116,6 +116,24 @@ FACT_COLUMNS: list[str] = [
     "metoda_plata_id",
 ]
 
+#: Declared types of the fact columns.
+FACT = _schema(
+    ("nr_pasageri", I),
+    ("nr_pasageri_femei", I),
+    ("nr_pasageri_barbati", I),
+    ("suma_totala", L),
+    ("client_id", L),
+    ("data_rezervare_id", TS),
+    ("data_plecare_id", TS),
+    ("data_sosire_id", TS),
+    ("locatie_plecare_id", S),
+    ("locatie_sosire_id", S),
+    ("operator_id", S),
+    ("zbor_id", L),
+    ("clasa_zbor_id", I),
+    ("metoda_plata_id", I),
+)
+
 #: The fact's ten-column composite key (pk_rezervare).
 FACT_KEY: list[str] = [
     "client_id",

@@ -30,5 +30,8 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: StructType) -> Da
         .schema(schema)
         .csv(path)
     )
-    filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in schema.fieldNames()])
+    filled = reduce(
+        lambda a, b: a & b,
+        [F.col(c).isNotNull() & (F.length(F.col(c)) > 0) for c in schema.fieldNames()],
+    )
     return df.filter(filled)
