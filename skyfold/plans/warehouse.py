@@ -449,18 +449,24 @@ UNION ALL SELECT 'timp', 525600 + (SELECT count(*) FROM extra_minutes)
 """
 )
 
-#: Snapshot plus feed sources, each feed row once, as ``all_flights`` and
-#: ``all_bookings``.
+#: Snapshot plus feed sources, each feed flight and booking once (its first
+#: delivery), as ``all_flights``, ``feed_bookings`` and ``all_bookings``.
 ALL_SOURCES_CTE_SQL = """
 WITH all_flights AS (
     SELECT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
            data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id FROM flights
     UNION ALL
-    SELECT DISTINCT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
-           data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id FROM flight_feed
+    SELECT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
+           data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY zbor_id ORDER BY received_at, batch_id) AS rn
+          FROM flight_feed)
+    WHERE rn = 1
 ), feed_bookings AS (
-    SELECT DISTINCT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
-           suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id FROM booking_feed
+    SELECT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
+           suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY rezervare_id ORDER BY received_at, batch_id) AS rn
+          FROM booking_feed)
+    WHERE rn = 1
 ), all_bookings AS (
     SELECT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
            suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id FROM bookings

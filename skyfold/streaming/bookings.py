@@ -1,10 +1,12 @@
 """Keep the booking fact current from the booking insert feed.
 
 The feed is read as a stream with its declared schema.  Repeated
-deliveries of a booking - in the same micro-batch or days later - are
-dropped by a stateful ``dropDuplicates`` on the booking id (state lives in
-the checkpoint, so a restart remembers what was seen).  Each micro-batch
-then, in ``foreachBatch``:
+deliveries of a booking - in the same micro-batch or days later - count
+once: a stateful aggregate per booking id keeps its earliest delivery
+(by ``received_at``) and the micro-batches in which the id was first and
+last seen; only ids first seen in the current micro-batch are new.  The
+state lives in the checkpoint, so a restart remembers what was seen.  Each
+micro-batch then, in ``foreachBatch``:
 
 1. takes the new bookings plus the still-pending ones (bookings whose
    flight had not arrived yet - feeds are not ordered, so a booking may
@@ -165,6 +167,33 @@ def process_booking_batch(
         rows.unpersist()
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Per booking id: its earliest delivery so far and the timestamps of the
+    micro-batches that first and last saw it.
+
+    ``current_timestamp()`` is the micro-batch's timestamp, recorded in the
+    offset log, so a replayed batch sees the same value.
+    """
+    payload = [c for c in BOOKINGS.fieldNames() if c != "rezervare_id"]
+    return (
+        feed.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy("rezervare_id")
+        .agg(
+            F.min(F.struct("received_at", "batch_id", *payload)).alias("_first"),
+            F.min("_batch_ts").alias("_first_seen"),
+            F.max("_batch_ts").alias("_last_seen"),
+        )
+    )
+
+
+def new_bookings(updates: DataFrame) -> DataFrame:
+    """Bookings whose id the current micro-batch sees for the first time."""
+    payload = [c for c in BOOKINGS.fieldNames() if c != "rezervare_id"]
+    return updates.filter(F.col("_first_seen") == F.col("_last_seen")).select(
+        "rezervare_id", *[F.col(f"_first.{c}").alias(c) for c in payload]
+    )
+
+
 def start_booking_stream(
     spark: SparkSession,
     feed: DataFrame,
@@ -174,15 +203,15 @@ def start_booking_stream(
 ) -> StreamingQuery:
     """Start the booking stream; ``flights()`` gives the current flights
     (snapshot plus arrived feed flights) and is re-read every micro-batch."""
-    deduplicated = feed.dropDuplicates(["rezervare_id"])
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        process_booking_batch(spark, batch, epoch, flights(), tables)
+    def handle(updates: DataFrame, epoch: int) -> None:
+        process_booking_batch(spark, new_bookings(updates), epoch, flights(), tables)
 
     writer = (
-        deduplicated.writeStream.foreachBatch(handle)
+        first_deliveries(feed)
+        .writeStream.outputMode("update")
+        .foreachBatch(handle)
         .option("checkpointLocation", tables.checkpoint)
-        .queryName(f"bookings_{abs(hash(tables.root)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
