@@ -304,6 +304,19 @@ def cancelled_count_prejoined_job(spark: SparkSession, sf_dir: str) -> DataFrame
     )
 
 
+def refund_exposure_prejoined(fact_with_flag: DataFrame, classes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Refund exposure from the copy carrying ``anulat``: no flight join."""
+    cancelled = fact_with_flag.filter(F.col("anulat") == 1).drop("anulat")
+    return refund_exposure(cancelled, None, classes, start, end, flights_are_cancelled=True)
+
+
+def refund_exposure_prejoined_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refund exposure for February 2015 read from the cancelled-flag copy."""
+    src = read_sources(spark, sf_dir)
+    copy = prejoin_cancelled_flag_job(spark, sf_dir)
+    return refund_exposure_prejoined(copy, src.cabin_classes, dt.datetime(2015, 2, 1), dt.datetime(2015, 2, 28))
+
+
 # Statistics.
 
 
@@ -410,6 +423,8 @@ SELECT l.layout, c.filter, c.rows FROM layouts l CROSS JOIN counts c
 
 REFUND_EXPOSURE_ON_RANGE_LAYOUT_SQL = REFUND_EXPOSURE_SQL
 
+REFUND_EXPOSURE_PREJOINED_SQL = REFUND_EXPOSURE_SQL
+
 PREJOIN_CANCELLED_FLAG_SQL = FACT_CTE_SQL + """
 SELECT r.*, z.anulat FROM fact r JOIN flights z ON r.zbor_id = z.zbor_id
 """

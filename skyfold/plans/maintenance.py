@@ -122,6 +122,21 @@ def assign_booking_ids(bookings: DataFrame, booking_feed: DataFrame) -> DataFram
     return numbered.select("rezervare_id", "new_id")
 
 
+def assign_flight_ids(flights: DataFrame, flight_feed: DataFrame) -> DataFrame:
+    """New consecutive ids for feed flights, continuing after the largest
+    snapshot flight id, in order of first arrival (ties by feed id)."""
+    first_seen = flight_feed.groupBy("zbor_id").agg(F.min("received_at").alias("first_received"))
+    top = flights.agg(F.max("zbor_id").alias("m")).first()["m"] or 0
+    numbered = assign_keys(first_seen, ["first_received", "zbor_id"], start=top + 1)
+    return numbered.select("zbor_id", "new_id")
+
+
+def assign_flight_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Surrogate ids for feed flights continuing the flight id sequence."""
+    src = read_sources(spark, sf_dir)
+    return assign_flight_ids(src.flights, src.flight_feed)
+
+
 def assign_booking_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Surrogate ids for feed bookings continuing the booking id sequence."""
     src = read_sources(spark, sf_dir)
@@ -186,3 +201,13 @@ SELECT rezervare_id,
         + row_number() OVER (ORDER BY first_received, rezervare_id))::BIGINT AS new_id
 FROM first_seen
 """
+
+ASSIGN_FLIGHT_IDS_SQL = """
+WITH first_seen AS (
+    SELECT zbor_id, min(received_at) AS first_received FROM flight_feed GROUP BY zbor_id
+)
+SELECT zbor_id,
+       ((SELECT max(zbor_id) FROM flights)
+        + row_number() OVER (ORDER BY first_received, zbor_id))::BIGINT AS new_id
+FROM first_seen
+"""

@@ -58,6 +58,9 @@ CASES = {
     "cascade_delete_payment_method": (maintenance.cascade_delete_payment_method_job, maintenance.CASCADE_DELETE_PAYMENT_METHOD_SQL),
     "dedupe_booking_feed": (maintenance.dedupe_booking_feed_job, maintenance.DEDUPE_BOOKING_FEED_SQL),
     "assign_booking_ids": (maintenance.assign_booking_ids_job, maintenance.ASSIGN_BOOKING_IDS_SQL),
+    "assign_flight_ids": (maintenance.assign_flight_ids_job, maintenance.ASSIGN_FLIGHT_IDS_SQL),
+    "refund_exposure_prejoined": (layouts.refund_exposure_prejoined_job, layouts.REFUND_EXPOSURE_PREJOINED_SQL),
+    "build_calendar_2015": (warehouse.build_calendar_2015_job, warehouse.BUILD_CALENDAR_2015_SQL),
     "stream_bookings_to_fact": (streams.stream_bookings_to_fact_job, streams.STREAM_BOOKINGS_TO_FACT_SQL),
     "stream_booking_quarantine": (streams.stream_booking_quarantine_job, streams.STREAM_BOOKING_QUARANTINE_SQL),
     "stream_calendar_extension": (streams.stream_calendar_extension_job, streams.STREAM_CALENDAR_EXTENSION_SQL),
