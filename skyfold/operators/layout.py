@@ -95,21 +95,25 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     layouts: Sequence[RangeLayout | ListLayout],
-    spread: int = 8,
+    cluster_by: Sequence[str] = (),
+    num_partitions: int | None = None,
     mode: str = "overwrite",
 ) -> None:
     """Write ``df`` partitioned by the layouts' partition names.
 
-    Rows are shuffled on (partition names, a hash of the row modulo
-    ``spread``): each task writes few partition folders (few files), and a
-    large partition - an airline with a fifth of all rows, the open-ended
-    last range - is spread over ``spread`` tasks instead of one.
+    Rows are range-partitioned on (partition names, ``cluster_by``) before
+    the write.  Sampled range bounds size every task alike: a partition
+    holding a fifth of all rows (one airline, the open-ended last range) is
+    cut into many tasks, each task writes one or two partition folders (few
+    files), and rows inside a file are clustered by ``cluster_by`` so
+    Parquet min/max statistics skip row groups.
     """
     parts = [layout.partition_column for layout in layouts]
     tagged = with_partitions(df, layouts)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        tagged.repartition(*[F.col(c) for c in parts], salt)
+        tagged.repartitionByRange(n, *parts, *cluster_by)
+        .sortWithinPartitions(*parts, *cluster_by)
         .write.mode(mode)
         .partitionBy(*parts)
         .parquet(path)

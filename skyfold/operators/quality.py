@@ -106,6 +106,17 @@ def limit_violations(
     )
 
 
+def limit_quarantine(
+    df: DataFrame, string_bytes: dict[str, int], integer_digits: dict[str, int]
+) -> DataFrame:
+    """Rows with a value beyond its declared limit, whole, with an ``errors``
+    array naming the offending columns."""
+    checks = [
+        F.when(F.octet_length(F.col(c)) > n, F.lit(c)) for c, n in string_bytes.items()
+    ] + [F.when(digits_exceed(F.col(c), n), F.lit(c)) for c, n in integer_digits.items()]
+    return df.withColumn("errors", F.array_compact(F.array(*checks))).filter(F.size("errors") > 0)
+
+
 # Keys.
 
 
@@ -139,6 +150,45 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return values.join(keys, column, "left_anti")
 
 
+def orphans_by_constraint(
+    child: DataFrame,
+    checks: Sequence[tuple[str, str, DataFrame, str]],
+    value_type: str = "string",
+) -> DataFrame:
+    """Orphans of several foreign keys of one table in a single pass.
+
+    ``checks`` holds (constraint name, child column, parent, parent key).
+    The child is unpivoted to (constraint_name, value) pairs and counted
+    once - one scan and one map-side-combined aggregate for all keys - and
+    the counts are anti-joined with the parents' keys tagged the same way.
+    Values are compared as ``value_type`` (exact for integers and codes).
+    Returns constraint_name, value, rows.
+    """
+    pairs = child.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("constraint_name"), F.col(col).cast(value_type).alias("value"))
+                    for name, col, _, _ in checks
+                ]
+            )
+        ).alias("p")
+    ).select("p.constraint_name", "p.value")
+    counts = (
+        pairs.filter(F.col("value").isNotNull())
+        .groupBy("constraint_name", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            parent.select(F.lit(name).alias("constraint_name"), F.col(key).cast(value_type).alias("value"))
+            for name, _, parent, key in checks
+        ],
+    ).filter(F.col("value").isNotNull())
+    return counts.join(keys, ["constraint_name", "value"], "left_anti")
+
+
 # Hierarchies.
 
 

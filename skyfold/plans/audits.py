@@ -26,10 +26,11 @@ from skyfold.operators.quality import (
     greater_than,
     hierarchy_violations,
     key_violations,
+    limit_quarantine,
     limit_violations,
     not_null,
     one_of,
-    orphans,
+    orphans_by_constraint,
     split_valid,
 )
 from skyfold.plans.warehouse import (
@@ -45,6 +46,8 @@ from skyfold.plans.warehouse import (
     warehouse_calendar,
 )
 from skyfold.schemas import BOOKINGS, FACT_KEY, PRIMARY_KEYS
+from skyfold.session import run_dir
+from skyfold.sources.sinks import write_table
 from skyfold.sources.tables import read_sources
 
 # Source system rules (NOT NULL and CHECK constraints of the source tables).
@@ -210,16 +213,12 @@ WAREHOUSE_PRIMARY_KEYS = [
 def foreign_key_orphans(
     fact: DataFrame, parents: dict[str, DataFrame], constraints: list[ForeignKeyConstraint]
 ) -> DataFrame:
-    """One row per (constraint, orphan value) with the fact rows carrying it."""
-    frames = [
-        orphans(fact, fk.column, parents[fk.parent_table], fk.parent_key).select(
-            F.lit(fk.name).alias("constraint_name"),
-            F.col(fk.column).cast("string").alias("orphan_value"),
-            "rows",
-        )
-        for fk in constraints
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    """One row per (constraint, orphan value) with the fact rows carrying it;
+    all constraints in one pass over the fact."""
+    checks = [(fk.name, fk.column, parents[fk.parent_table], fk.parent_key) for fk in constraints]
+    return orphans_by_constraint(fact, checks).select(
+        "constraint_name", F.col("value").alias("orphan_value"), "rows"
+    )
 
 
 def new_row_orphans(
@@ -239,16 +238,12 @@ def new_row_orphans(
 
 
 def time_orphans(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Fact time keys missing from ``calendar``: (constraint, orphan_time, rows)."""
-    frames = [
-        orphans(fact, fk.column, calendar, "timp_id").select(
-            F.lit(fk.name).alias("constraint_name"),
-            F.col(fk.column).alias("orphan_time"),
-            "rows",
-        )
-        for fk in TIME_FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    """Fact time keys missing from ``calendar``: (constraint, orphan_time, rows),
+    the three keys in one pass over the fact."""
+    checks = [(fk.name, fk.column, calendar, "timp_id") for fk in TIME_FOREIGN_KEYS]
+    return orphans_by_constraint(fact, checks, value_type="timestamp_ntz").select(
+        "constraint_name", F.col("value").alias("orphan_time"), "rows"
+    )
 
 
 def constraint_report(
@@ -260,29 +255,26 @@ def constraint_report(
     frames = []
     for name, table, key, mode in WAREHOUSE_PRIMARY_KEYS:
         v = key_violations(all_tables[table], key).agg(F.sum("rows").alias("violations"))
-        frames.append(
-            v.select(
-                F.lit(name).alias("constraint_name"),
-                F.lit("P").alias("constraint_type"),
-                F.lit(None).cast("string").alias("parent"),
-                F.lit(mode).alias("mode"),
-                F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
-            )
-        )
-    for fk in FACT_FOREIGN_KEYS + TIME_FOREIGN_KEYS:
-        v = orphans(fact, fk.column, all_tables[fk.parent_table], fk.parent_key).agg(
-            F.sum("rows").alias("violations")
-        )
-        frames.append(
-            v.select(
-                F.lit(fk.name).alias("constraint_name"),
-                F.lit("R").alias("constraint_type"),
-                F.lit(fk.parent_constraint).alias("parent"),
-                F.lit(fk.mode).alias("mode"),
-                F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)
+        frames.append(v.select(F.lit(name).alias("constraint_name"), "violations"))
+    fks = FACT_FOREIGN_KEYS + TIME_FOREIGN_KEYS
+    checks = [(fk.name, fk.column, all_tables[fk.parent_table], fk.parent_key) for fk in fks]
+    orphan_rows = orphans_by_constraint(fact, checks).groupBy("constraint_name").agg(
+        F.sum("rows").alias("violations")
+    )
+    measured = reduce(DataFrame.unionByName, frames).unionByName(orphan_rows)
+    spark = fact.sparkSession
+    meta = spark.createDataFrame(
+        [(n, "P", None, m) for n, _, _, m in WAREHOUSE_PRIMARY_KEYS]
+        + [(fk.name, "R", fk.parent_constraint, fk.mode) for fk in fks],
+        "constraint_name string, constraint_type string, parent string, mode string",
+    )
+    return meta.join(measured, "constraint_name", "left").select(
+        "constraint_name",
+        "constraint_type",
+        "parent",
+        "mode",
+        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
+    )
 
 
 # Calendar hierarchy.
@@ -352,8 +344,25 @@ def check_warehouse_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conform_source_types_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Source values beyond their declared digits or string lengths."""
-    return type_limit_violations(_source_tables(spark, sf_dir, TYPE_LIMITS))
+    """Source values beyond their declared digits or string lengths.
+
+    Offending rows are written, whole, to a quarantine table per source
+    table; the report is read from the quarantine.
+    """
+    tables = _source_tables(spark, sf_dir, TYPE_LIMITS)
+    out = run_dir(spark, "conform")
+    frames = []
+    for name, (strings, integers) in TYPE_LIMITS.items():
+        df = tables[name]
+        quarantined = write_table(limit_quarantine(df, strings, integers), f"{out}/quarantine/{name}")
+        frames.append(
+            quarantined.select(
+                F.lit(name).alias("table_name"),
+                F.col(df.columns[0]).cast("string").alias("row_id"),
+                F.explode("errors").alias("column_name"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def check_primary_keys_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -367,6 +376,12 @@ def check_fact_key_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame
     return key_violations(booking_fact(src.bookings, src.flights), FACT_KEY)
 
 
+def _written_fact(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    """Build the fact once and write it, for jobs that read it several times."""
+    src = read_sources(spark, sf_dir)
+    return write_table(booking_fact(src.bookings, src.flights), f"{run_dir(spark, job)}/rezervare")
+
+
 def check_foreign_keys_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact foreign-key values without a parent row."""
     src = read_sources(spark, sf_dir)
@@ -385,7 +400,7 @@ def check_time_orphans_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def constraint_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Warehouse key constraints with mode and measured violations after a full load."""
     src = read_sources(spark, sf_dir)
-    fact = booking_fact(src.bookings, src.flights)
+    fact = _written_fact(spark, sf_dir, "constraint-report")
     tables = {n: src[n] for n in ("airports", "airlines", "flights", "cabin_classes", "payment_methods")}
     return constraint_report(fact, full_load_calendar(spark, fact), tables)
 
@@ -404,8 +419,10 @@ def enforce_novalidate_constraints_job(spark: SparkSession, sf_dir: str) -> Data
 
 
 def _full_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full-load calendar, written once: the validations read it several times."""
     src = read_sources(spark, sf_dir)
-    return full_load_calendar(spark, booking_fact(src.bookings, src.flights).select(*TIME_KEYS))
+    calendar = full_load_calendar(spark, booking_fact(src.bookings, src.flights).select(*TIME_KEYS))
+    return write_table(calendar, f"{run_dir(spark, 'calendar')}/timp")
 
 
 def validate_time_hierarchy_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ def partition_name(layout: str) -> Column:
     )
 
 
-def write_layout(fact: DataFrame, path: str, layout: str, spread: int = 8) -> None:
-    write_partitioned(fact, path, LAYOUTS[layout], spread=spread)
+def write_layout(fact: DataFrame, path: str, layout: str) -> None:
+    """Write one partitioned copy, files clustered by departure then flight."""
+    write_partitioned(fact, path, LAYOUTS[layout], cluster_by=("data_plecare_id", "zbor_id"))
 
 
 def _partition_columns(layout: str) -> list[str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,9 @@ def find_bookings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def count_ha_january_bookings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """HA bookings departing in January 2015 (non-NULL booking times)."""
     src = read_sources(spark, sf_dir)
+    low, high = january_2015()
     return count_bookings(
-        booking_fact(src.bookings, src.flights),
+        booking_fact(src.bookings, src.flights, departs=(low, high + dt.timedelta(minutes=1))),
         operator_is("HA") & departure_between(*january_2015()),
         count_column="data_rezervare_id",
     )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.time import minute_key
+from skyfold.functions.time import minute_key, ts_literal
 from skyfold.operators.calendar import extend_calendar, year_calendar
 from skyfold.operators.dedupe import first_delivery
 from skyfold.operators.quality import Rule, between, not_null, passes
@@ -76,11 +76,26 @@ def _booking_side(bookings: DataFrame, keep_booking_id: bool) -> DataFrame:
     return bookings.select(*cols, minute_key("data_rezervare").alias("data_rezervare_id"))
 
 
+def _time_range(col: str, window: tuple[dt.datetime, dt.datetime] | None):
+    """``lo <= col < hi`` on a raw timestamp column (None: no filter).
+
+    Truncation to the minute is monotonic, so a minute-key range with
+    minute-aligned ends maps to this raw range, which Parquet scans can use
+    (pushed filters, row-group skipping by min/max).
+    """
+    if window is None:
+        return F.lit(True)
+    lo, hi = window
+    return (F.col(col) >= ts_literal(lo)) & (F.col(col) < ts_literal(hi))
+
+
 def booking_fact(
     bookings: DataFrame,
     flights: DataFrame,
     keep_booking_id: bool = False,
     flight_columns: Sequence[str] = (),
+    booked: tuple[dt.datetime, dt.datetime] | None = None,
+    departs: tuple[dt.datetime, dt.datetime] | None = None,
 ) -> DataFrame:
     """The booking fact.
 
@@ -91,9 +106,15 @@ def booking_fact(
     flight side at runtime only when it is measured small, and splits the
     partitions of very popular flights.  ``flight_columns`` carries extra
     flight attributes (e.g. ``anulat``) onto the fact in the same join.
+    ``booked`` and ``departs`` optionally narrow the scans to booking or
+    departure times ``lo <= t < hi`` (minute-aligned ends) for jobs that
+    read one period only.
     """
-    accepted = _booking_side(bookings.filter(passes(FACT_RULES)), keep_booking_id)
-    fact = accepted.join(flight_lookup(flights, flight_columns), "zbor_id", "inner")
+    accepted = _booking_side(
+        bookings.filter(passes(FACT_RULES) & _time_range("data_rezervare", booked)), keep_booking_id
+    )
+    lookup = flight_lookup(flights.filter(_time_range("data_plecare", departs)), flight_columns)
+    fact = accepted.join(lookup, "zbor_id", "inner")
     cols = (["rezervare_id"] if keep_booking_id else []) + FACT_COLUMNS + list(flight_columns)
     return fact.select(*cols)
 
