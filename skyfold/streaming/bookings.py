@@ -35,10 +35,14 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyfold.functions.time import minute_key
 from skyfold.operators.calendar import extend_calendar
+from skyfold.operators.joins import broadcast_if_small
 from skyfold.plans.warehouse import FACT_RULES, TIME_KEYS, flight_lookup
 from skyfold.schemas import BOOKINGS, CALENDAR, FACT, FACT_COLUMNS
 
 FACT_WITH_ID = ["rezervare_id", *FACT_COLUMNS]
+
+#: Micro-batches up to this many bookings are broadcast to the flight lookup.
+BATCH_BROADCAST_ROWS = 2_000_000
 _REASONS = StructType(
     [StructField("rezervare_id", BOOKINGS["rezervare_id"].dataType), StructField("reason", StringType())]
 )
@@ -120,14 +124,26 @@ def process_booking_batch(
     new = batch.select(*BOOKINGS.fieldNames()).withColumn("rule_reasons", _rule_reasons())
     resolved_before = _before(spark, tables.resolved, epoch)
     waiting = _before(spark, tables.pending, epoch).join(resolved_before, "rezervare_id", "left_anti")
-    candidates = new.withColumn("_new", F.lit(True)).unionByName(
-        waiting.withColumn("_new", F.lit(False))
+    candidates = (
+        new.withColumn("_new", F.lit(True))
+        .unionByName(waiting.withColumn("_new", F.lit(False)))
+        .persist()
     )
-    lookup = flight_lookup(flights).withColumn("_found", F.lit(True))
-    with_flight = candidates.filter(F.col("zbor_id").isNotNull()).join(lookup, "zbor_id", "left")
+    # A micro-batch is small and the flights table large: join with the
+    # batch broadcast (after a size check) so flights are scanned, not
+    # shuffled; bookings without a flight yet are the rest, by id.
+    with_id = candidates.filter(F.col("zbor_id").isNotNull())
+    small_batch = broadcast_if_small(with_id, BATCH_BROADCAST_ROWS)
+    matched = small_batch.join(flight_lookup(flights), "zbor_id", "inner").withColumn("_found", F.lit(True))
+    matched_ids = matched.select("rezervare_id")
+    if small_batch is not with_id:
+        # matched ids are a subset of the batch just measured small
+        matched_ids = F.broadcast(matched_ids)
+    unmatched = with_id.join(matched_ids, "rezervare_id", "left_anti")
     no_flight = candidates.filter(F.col("zbor_id").isNull())
     rows = (
-        with_flight.unionByName(no_flight, allowMissingColumns=True)
+        matched.unionByName(unmatched, allowMissingColumns=True)
+        .unionByName(no_flight, allowMissingColumns=True)
         .withColumn("data_rezervare_id", minute_key("data_rezervare"))
         .persist()
     )
@@ -165,6 +181,7 @@ def process_booking_batch(
         )
     finally:
         rows.unpersist()
+        candidates.unpersist()
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
