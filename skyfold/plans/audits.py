@@ -237,6 +237,37 @@ def new_row_orphans(
     return reduce(DataFrame.unionByName, frames)
 
 
+#: Which rows a constraint mode checks: (existing rows, newly added rows).
+MODE_CHECKS: dict[str, tuple[bool, bool]] = {
+    "ENABLE VALIDATE": (True, True),
+    "ENABLE NOVALIDATE": (False, True),
+    "DISABLE VALIDATE": (True, False),
+    "DISABLE NOVALIDATE": (False, False),
+    "RELY DISABLE NOVALIDATE": (False, False),
+}
+
+
+def enforce_foreign_keys(
+    history: DataFrame | None,
+    new_rows: DataFrame,
+    parents: dict[str, DataFrame],
+    constraints: list[ForeignKeyConstraint],
+) -> DataFrame:
+    """Foreign keys checked on the rows their mode covers, one row per
+    (rezervare_id, constraint_name) broken.  Rows a mode leaves unchecked are
+    never read."""
+    frames = []
+    for fk in constraints:
+        check_old, check_new = MODE_CHECKS[fk.mode]
+        targets = [df for df, wanted in ((history, check_old), (new_rows, check_new)) if wanted and df is not None]
+        for rows in targets:
+            frames.append(new_row_orphans(rows, parents, [fk]))
+    if not frames:
+        spark = new_rows.sparkSession
+        return spark.createDataFrame([], "rezervare_id bigint, constraint_name string")
+    return reduce(DataFrame.unionByName, frames)
+
+
 def time_orphans(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact time keys missing from ``calendar``: (constraint, orphan_time, rows),
     the three keys in one pass over the fact."""
@@ -413,9 +444,10 @@ def enforce_novalidate_constraints_job(spark: SparkSession, sf_dir: str) -> Data
         *BOOKINGS.fieldNames()
     )
     new_rows = booking_fact(feed, flights, keep_booking_id=True)
+    history = booking_fact(src.bookings, src.flights, keep_booking_id=True)
     parents = {n: src[n] for n in ("airports", "airlines", "cabin_classes", "payment_methods")}
     checked = [fk for fk in FACT_FOREIGN_KEYS if fk.mode == "ENABLE NOVALIDATE" and fk.parent_table != "flights"]
-    return new_row_orphans(new_rows, parents, checked)
+    return enforce_foreign_keys(history, new_rows, parents, checked)
 
 
 def _full_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,6 +52,17 @@ BOOKING_MEASURES = [
 ]
 
 
+#: Seed rows of the source system, numbered from 1 in this order.
+CABIN_CLASS_SEED = ("FIRST", "BUSINESS", "ECONOMY")
+PAYMENT_METHOD_SEED = ("CASH", "CARD", "TRANSFER BANCAR")
+
+
+def seed_dimension(spark: SparkSession, key: str, labels: Sequence[str], start: int = 1) -> DataFrame:
+    """A small lookup table numbering ``labels`` from ``start`` (``key``, ``denumire``)."""
+    rows = [(start + i, label) for i, label in enumerate(labels)]
+    return spark.createDataFrame(rows, f"{key} int, denumire string")
+
+
 def flight_dimension(flights: DataFrame) -> DataFrame:
     """The flight dimension: six of the eleven flight columns, unchanged."""
     return flights.select(*FLIGHT_DIMENSION_COLUMNS)

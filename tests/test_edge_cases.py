@@ -252,3 +252,27 @@ def test_fact_rows_are_never_deduplicated(spark):
     assert fact.schema == FACT
     dup = audits.check_fact_key_duplicates_job(spark, folder).collect()
     assert len(dup) == 1 and dup[0].rows == 2
+
+
+def test_seeded_dimensions(spark):
+    classes = warehouse.seed_dimension(spark, "clasa_zbor_id", warehouse.CABIN_CLASS_SEED)
+    assert [tuple(r) for r in classes.orderBy("clasa_zbor_id").collect()] == [(1, "FIRST"), (2, "BUSINESS"), (3, "ECONOMY")]
+    methods = warehouse.seed_dimension(spark, "metoda_plata_id", warehouse.PAYMENT_METHOD_SEED)
+    assert methods.count() == 3
+
+
+def test_constraint_modes_pick_the_rows_they_check(spark):
+    history = spark.createDataFrame([(1, "XX")], "rezervare_id bigint, operator_id string")
+    new = spark.createDataFrame([(2, "YY"), (3, "UA")], "rezervare_id bigint, operator_id string")
+    parents = {"airlines": spark.createDataFrame(AIRLINES, "operator_id string, nume string")}
+    fk = audits.FACT_FOREIGN_KEYS[2]
+    cases = {
+        "ENABLE VALIDATE": {(1, fk.name), (2, fk.name)},
+        "ENABLE NOVALIDATE": {(2, fk.name)},
+        "DISABLE VALIDATE": {(1, fk.name)},
+        "RELY DISABLE NOVALIDATE": set(),
+    }
+    for mode, expected in cases.items():
+        moded = audits.ForeignKeyConstraint(fk.name, fk.column, fk.parent_table, fk.parent_key, fk.parent_constraint, mode)
+        got = {tuple(r) for r in audits.enforce_foreign_keys(history, new, parents, [moded]).collect()}
+        assert got == expected, mode
