@@ -11,6 +11,7 @@ counts need no join.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,15 @@ def write_layout(fact: DataFrame, path: str, layout: str) -> None:
     write_partitioned(fact, path, LAYOUTS[layout], cluster_by=("data_plecare_id", "zbor_id"))
 
 
+def write_all_layouts(fact: DataFrame, out: str) -> dict[str, str]:
+    """Write the three partitioned copies of a written fact as concurrent jobs."""
+    paths = {layout: f"{out}/rezervare_{layout}" for layout in LAYOUTS}
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        for future in [pool.submit(write_layout, fact, path, layout) for layout, path in paths.items()]:
+            future.result()
+    return paths
+
+
 def _partition_columns(layout: str) -> list[str]:
     return [lv.partition_column for lv in LAYOUTS[layout]]
 
@@ -168,12 +178,11 @@ def partition_fact_by_departure_and_airline_job(spark: SparkSession, sf_dir: str
 def lay_out_fact_partitions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all three partitioned copies; rows per partition of each."""
     out = run_dir(spark, "fact-layouts")
-    fact = _source_fact_written(spark, sf_dir, out)
-    counts = []
-    for layout in LAYOUTS:
-        path = f"{out}/rezervare_{layout}"
-        write_layout(fact, path, layout)
-        counts.append(partition_counts(spark, path, layout).select(F.lit(layout).alias("layout"), "*"))
+    paths = write_all_layouts(_source_fact_written(spark, sf_dir, out), out)
+    counts = [
+        partition_counts(spark, path, layout).select(F.lit(layout).alias("layout"), "*")
+        for layout, path in paths.items()
+    ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
@@ -251,9 +260,7 @@ def layout_counts_agree_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = run_dir(spark, "fact-layouts")
     fact = _source_fact_written(spark, sf_dir, out)
     frames = [layout_counts(fact, "base")]
-    for layout in LAYOUTS:
-        path = f"{out}/rezervare_{layout}"
-        write_layout(fact, path, layout)
+    for layout, path in write_all_layouts(fact, out).items():
         frames.append(layout_counts(spark.read.parquet(path), layout))
     result = frames[0]
     for f in frames[1:]:

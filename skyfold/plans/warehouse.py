@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,13 @@ from skyfold.operators.dedupe import first_delivery
 from skyfold.operators.quality import Rule, between, not_null, passes
 from skyfold.schemas import BOOKINGS, FACT_COLUMNS, FLIGHT_DIMENSION_COLUMNS, FLIGHTS
 from skyfold.session import run_dir
-from skyfold.sources.sinks import new_snapshot_id, publish_snapshot, snapshot_dir, write_table
+from skyfold.sources.sinks import (
+    new_snapshot_id,
+    publish_snapshot,
+    snapshot_dir,
+    write_table,
+    write_tables,
+)
 from skyfold.sources.tables import Sources, read_sources
 
 #: Warehouse rules a booking must pass to enter the fact (check constraints
@@ -130,42 +137,31 @@ def booking_fact(
     return fact.select(*cols)
 
 
-def classified_bookings(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    """Every booking with its flight attributes and a ``reasons`` array.
+def booking_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Bookings kept out of the fact, one row per (rezervare_id, reason).
 
-    An empty array means the booking belongs to the fact.  Bookings with a
-    NULL flight skip the join (their key would pile into one shuffle
-    partition) and get ``null_flight``; a flight id with no flight gets
-    ``unknown_flight``; the warehouse rules add their constraint names.
+    Rule reasons come from the booking row alone.  Flight reasons need only
+    the booking and flight ids: NULL flights are picked by a filter (their
+    key would pile into one shuffle partition), unknown flights by an anti
+    join of the narrow id pairs.  Rejects are few, so the final distinct
+    is cheap.
     """
-    lookup = flight_lookup(flights).withColumn("_found", F.lit(True))
-    side = _booking_side(bookings, keep_booking_id=True)
-    with_flight = side.filter(F.col("zbor_id").isNotNull()).join(lookup, "zbor_id", "left")
-    without_flight = side.filter(F.col("zbor_id").isNull())
-    rows = with_flight.unionByName(without_flight, allowMissingColumns=True)
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("zbor_id").isNull(), F.lit("null_flight")),
-            F.when(F.col("zbor_id").isNotNull() & F.col("_found").isNull(), F.lit("unknown_flight")),
-            *[F.when(r.broken(), F.lit(r.name)) for r in FACT_RULES],
-        )
+    rules = bookings.select(
+        "rezervare_id",
+        F.explode(
+            F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in FACT_RULES]))
+        ).alias("reason"),
     )
-    return rows.withColumn("reasons", reasons).drop("_found")
-
-
-def fact_from_classified(classified: DataFrame, keep_booking_id: bool = False) -> DataFrame:
-    cols = (["rezervare_id"] if keep_booking_id else []) + FACT_COLUMNS
-    return classified.filter(F.size("reasons") == 0).select(*cols)
-
-
-def rejects_from_classified(classified: DataFrame) -> DataFrame:
-    """One row per (rezervare_id, reason); rejects are few, so the distinct is cheap."""
-    return classified.select("rezervare_id", F.explode("reasons").alias("reason")).distinct()
-
-
-def booking_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    """Bookings kept out of the fact, one row per (rezervare_id, reason)."""
-    return rejects_from_classified(classified_bookings(bookings, flights))
+    null_flight = bookings.filter(F.col("zbor_id").isNull()).select(
+        "rezervare_id", F.lit("null_flight").alias("reason")
+    )
+    unknown_flight = (
+        bookings.filter(F.col("zbor_id").isNotNull())
+        .select("rezervare_id", "zbor_id")
+        .join(flights.select("zbor_id"), "zbor_id", "left_anti")
+        .select("rezervare_id", F.lit("unknown_flight").alias("reason"))
+    )
+    return rules.unionByName(null_flight).unionByName(unknown_flight).distinct()
 
 
 def copy_dimensions(src: Sources) -> dict[str, DataFrame]:
@@ -248,15 +244,16 @@ def load_warehouse(spark: SparkSession, sf_dir: str, root: str) -> DataFrame:
     src = read_sources(spark, sf_dir)
     sid = new_snapshot_id()
     base = snapshot_dir(root, sid)
-    write_table(flight_dimension(src.flights), f"{base}/zbor")
-    classified = classified_bookings(src.bookings, src.flights).persist()
-    try:
-        fact = write_table(fact_from_classified(classified), f"{base}/rezervare")
-        write_table(rejects_from_classified(classified), f"{base}/rezervare_rejects")
-    finally:
-        classified.unpersist()
-    for name, df in copy_dimensions(src).items():
-        write_table(df.coalesce(1), f"{base}/{name}")
+    side_tables = {"zbor": (flight_dimension(src.flights), f"{base}/zbor")}
+    side_tables.update(
+        {name: (df.coalesce(1), f"{base}/{name}") for name, df in copy_dimensions(src).items()}
+    )
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # the small tables are written while the fact is built
+        side = pool.submit(write_tables, side_tables)
+        fact = write_table(booking_fact(src.bookings, src.flights), f"{base}/rezervare")
+        write_table(booking_rejects(src.bookings, src.flights), f"{base}/rezervare_rejects")
+        side.result()
     bulk, extra = warehouse_calendar(spark, fact)
     write_table(bulk.unionByName(extra), f"{base}/timp")
     manifest = publish_snapshot(spark, root, sid, WAREHOUSE_TABLES)
@@ -284,15 +281,11 @@ def build_flight_dimension_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_booking_fact_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the booking fact and its rejects (one join); return the fact."""
+    """Write the booking fact and its rejects; return the fact."""
     src = read_sources(spark, sf_dir)
     out = run_dir(spark, "booking-fact")
-    classified = classified_bookings(src.bookings, src.flights).persist()
-    try:
-        fact = write_table(fact_from_classified(classified), f"{out}/rezervare")
-        write_table(rejects_from_classified(classified), f"{out}/rezervare_rejects")
-    finally:
-        classified.unpersist()
+    fact = write_table(booking_fact(src.bookings, src.flights), f"{out}/rezervare")
+    write_table(booking_rejects(src.bookings, src.flights), f"{out}/rezervare_rejects")
     return fact
 
 

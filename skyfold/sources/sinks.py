@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: dict[str, tuple[DataFrame, str]], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return their reads.
+
+    Each write is its own job; submitting them from a few threads lets the
+    scheduler run small writes side by side instead of leaving most task
+    slots idle between them.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def new_snapshot_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
