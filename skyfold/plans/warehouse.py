@@ -235,11 +235,17 @@ WAREHOUSE_TABLES = [
 ]
 
 
-def load_warehouse(spark: SparkSession, sf_dir: str, root: str) -> DataFrame:
+class RejectedBookings(ValueError):
+    """A strict load found bookings that break the warehouse rules."""
+
+
+def load_warehouse(spark: SparkSession, sf_dir: str, root: str, strict: bool = False) -> DataFrame:
     """Full load of the source snapshot into a new, published warehouse snapshot.
 
     Writes the seven warehouse tables and the rejected bookings into a new
-    snapshot folder, then publishes it.  Returns (table_name, rows).
+    snapshot folder, then publishes it.  Returns (table_name, rows).  By
+    default rejected bookings are quarantined next to the fact; ``strict``
+    fails the load instead (before publishing) when there are any.
     """
     src = read_sources(spark, sf_dir)
     sid = new_snapshot_id()
@@ -252,8 +258,10 @@ def load_warehouse(spark: SparkSession, sf_dir: str, root: str) -> DataFrame:
         # the small tables are written while the fact is built
         side = pool.submit(write_tables, side_tables)
         fact = write_table(booking_fact(src.bookings, src.flights), f"{base}/rezervare")
-        write_table(booking_rejects(src.bookings, src.flights), f"{base}/rezervare_rejects")
+        rejects = write_table(booking_rejects(src.bookings, src.flights), f"{base}/rezervare_rejects")
         side.result()
+    if strict and not rejects.isEmpty():
+        raise RejectedBookings(f"bookings break the warehouse rules; see {base}/rezervare_rejects")
     bulk, extra = warehouse_calendar(spark, fact)
     write_table(bulk.unionByName(extra), f"{base}/timp")
     manifest = publish_snapshot(spark, root, sid, WAREHOUSE_TABLES)

@@ -89,3 +89,12 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if row is None:
         raise LookupError(f"no published table {table!r} under {root}")
     return spark.read.parquet(row["path"])
+
+
+def register_snapshot_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every table of the latest published snapshot as a temporary
+    view under its warehouse name, for SQL users; returns the names."""
+    rows = current_snapshot(spark, root).select("table_name", "path").collect()
+    for row in rows:
+        spark.read.parquet(row["path"]).createOrReplaceTempView(row["table_name"])
+    return sorted(row["table_name"] for row in rows)
