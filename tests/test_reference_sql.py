@@ -1,5 +1,7 @@
 """Every job against its reference SQL (run by DuckDB) on the smallest data set."""
 
+import os
+
 import pytest
 
 from skyfold.plans import audits, layouts, lookups, maintenance, reports, warehouse
@@ -84,3 +86,34 @@ def test_reports_have_rows(spark, small_dir):
                 reports.distance_extremes_job, reports.top_destination_job, reports.payment_share_job,
                 reports.cumulative_client_passengers_job):
         assert job(spark, small_dir).count() > 0
+
+
+ODD_CASES = [
+    "booking_fact_rejects",
+    "build_booking_fact",
+    "apply_booking_delta",
+    "dedupe_booking_feed",
+    "assign_booking_ids",
+    "check_primary_keys",
+    "check_source_rules",
+    "conform_source_types",
+    "check_fact_key_duplicates",
+    "check_foreign_keys",
+    "refund_exposure",
+    "distance_extremes",
+    "top_destination",
+    "stream_bookings_to_fact",
+    "stream_booking_quarantine",
+    "cascade_delete_airport",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """Tables with NULLs, repeated rows and repeated keys."""
+    odd_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd-rows data set next to the scale folders")
+    job, sql = CASES[name]
+    cols, expected = duckdb_rows(odd_dir, sql)
+    assert rows_of(job(spark, odd_dir)) == expected
