@@ -313,12 +313,6 @@ def copy_dimensions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dimension_rows(written)
 
 
-def build_calendar_2015_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every minute of 2015 with its calendar attributes."""
-    del sf_dir  # the bulk calendar depends on the year only
-    return year_calendar(spark, CALENDAR_YEAR)
-
-
 def extend_calendar_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calendar rows for fact minutes outside 2015; appended to the time dimension."""
     fact = source_fact(spark, sf_dir)

@@ -23,6 +23,7 @@ from skyfold.plans.warehouse import (
     keyed_fact_sql,
 )
 from skyfold.session import run_dir
+from skyfold.sources.sinks import write_table
 from skyfold.sources.tables import read_feed_stream, read_sources
 from skyfold.streaming.bookings import (
     BookingStreamTables,
@@ -42,10 +43,13 @@ def run_booking_stream(spark: SparkSession, sf_dir: str) -> BookingStreamTables:
     snapshot_fact = booking_fact(src.bookings, src.flights)
     bulk = year_calendar(spark, CALENDAR_YEAR)
     prepare_booking_tables(spark, tables, bulk.unionByName(extend_calendar(bulk, snapshot_fact, TIME_KEYS)))
+    # the flight lookup (snapshot plus each feed flight once) is written once
+    # rather than re-derived from the whole flight feed in every micro-batch
+    lookup = write_table(distinct_flights(src.flights, src.flight_feed), f"{tables.root}/flight_lookup")
     query = start_booking_stream(
         spark,
         read_feed_stream(spark, sf_dir, "booking_feed"),
-        lambda: distinct_flights(src.flights, src.flight_feed),
+        lambda: lookup,
         tables,
     )
     query.awaitTermination()

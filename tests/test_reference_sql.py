@@ -62,7 +62,6 @@ CASES = {
     "assign_booking_ids": (maintenance.assign_booking_ids_job, maintenance.ASSIGN_BOOKING_IDS_SQL),
     "assign_flight_ids": (maintenance.assign_flight_ids_job, maintenance.ASSIGN_FLIGHT_IDS_SQL),
     "refund_exposure_prejoined": (layouts.refund_exposure_prejoined_job, layouts.REFUND_EXPOSURE_PREJOINED_SQL),
-    "build_calendar_2015": (warehouse.build_calendar_2015_job, warehouse.BUILD_CALENDAR_2015_SQL),
     "stream_bookings_to_fact": (streams.stream_bookings_to_fact_job, streams.STREAM_BOOKINGS_TO_FACT_SQL),
     "stream_booking_quarantine": (streams.stream_booking_quarantine_job, streams.STREAM_BOOKING_QUARANTINE_SQL),
     "stream_calendar_extension": (streams.stream_calendar_extension_job, streams.STREAM_CALENDAR_EXTENSION_SQL),
@@ -117,3 +116,10 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     job, sql = CASES[name]
     cols, expected = duckdb_rows(odd_dir, sql)
     assert rows_of(job(spark, odd_dir)) == expected
+
+
+def test_bulk_calendar_matches_reference_sql(spark, small_dir):
+    from skyfold.operators.calendar import year_calendar
+
+    cols, expected = duckdb_rows(small_dir, warehouse.BUILD_CALENDAR_2015_SQL)
+    assert rows_of(year_calendar(spark, 2015)) == expected
