@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.time import minute_key, ts_literal
 from skyfold.operators.calendar import extend_calendar, year_calendar
 from skyfold.operators.dedupe import first_delivery
+from skyfold.operators.joins import broadcast_if_small
 from skyfold.operators.quality import Rule, between, not_null, passes
 from skyfold.schemas import BOOKINGS, FACT_COLUMNS, FLIGHT_DIMENSION_COLUMNS, FLIGHTS
 from skyfold.session import run_dir
@@ -331,15 +332,24 @@ def read_sources_typed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+#: Deltas up to this many bookings are broadcast to find the ids already applied.
+DELTA_BROADCAST_ROWS = 5_000_000
+
+
 def apply_booking_delta(
     fact_with_ids: DataFrame, delta_bookings: DataFrame, flights: DataFrame
 ) -> DataFrame:
     """Add the fact rows of ``delta_bookings`` not already present by booking id.
 
-    Re-applying the same delta adds nothing.
+    Re-applying the same delta adds nothing.  The delta is small next to the
+    fact: its ids are broadcast (after a size check) into a semi join that
+    scans the fact's id column without shuffling it, and only the delta rows
+    whose id was not found are added.
     """
     new_rows = booking_fact(delta_bookings, flights, keep_booking_id=True)
-    fresh = new_rows.join(fact_with_ids.select("rezervare_id"), "rezervare_id", "left_anti")
+    delta_ids = broadcast_if_small(new_rows.select("rezervare_id").distinct(), DELTA_BROADCAST_ROWS)
+    present = fact_with_ids.select("rezervare_id").join(delta_ids, "rezervare_id", "left_semi")
+    fresh = new_rows.join(present, "rezervare_id", "left_anti")
     return fact_with_ids.unionByName(fresh)
 
 

@@ -276,3 +276,14 @@ def test_constraint_modes_pick_the_rows_they_check(spark):
         moded = audits.ForeignKeyConstraint(fk.name, fk.column, fk.parent_table, fk.parent_key, fk.parent_constraint, mode)
         got = {tuple(r) for r in audits.enforce_foreign_keys(history, new, parents, [moded]).collect()}
         assert got == expected, mode
+
+
+def test_reapplying_a_delta_changes_nothing(spark):
+    folder = sources(spark, [flight(1)], [booking(1, 1)])
+    src = read_sources(spark, folder)
+    base = warehouse.booking_fact(src.bookings, src.flights, keep_booking_id=True)
+    delta = spark.createDataFrame([booking(2, 1, amount=5), booking(3, 1, client=None)], src.bookings.schema)
+    once = warehouse.apply_booking_delta(base, delta, src.flights)
+    twice = warehouse.apply_booking_delta(once, delta, src.flights)
+    assert sorted(r.rezervare_id for r in once.collect()) == [1, 2]
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
