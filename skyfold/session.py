@@ -54,10 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, naming a scratch one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  A local session without it gets a fresh scratch folder.
+    is; a cluster session without it is refused, since a machine-local
+    folder is not visible to every executor.  A local session without it
+    gets a fresh scratch folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         base = tempfile.mkdtemp(prefix="skyfold-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
