@@ -169,3 +169,33 @@ def test_fact_plan_pushes_rules_and_uses_no_python(spark, small_dir):
 
 def test_booking_schema_is_declared():
     assert BOOKINGS.fieldNames()[0] == "rezervare_id"
+
+
+def test_single_partition_steps_follow_an_aggregate(spark, small_dir):
+    """Global windows and totals run over aggregated rows, never raw fact rows."""
+    from skyfold.plans import lookups, reports
+
+    jobs = [
+        reports.refund_exposure_job, reports.centred_revenue_job, reports.centred_revenue_daily_job,
+        reports.passenger_change_job, reports.passenger_change_daily_job, reports.payment_share_job,
+        reports.top_destination_job, reports.distance_extremes_job, reports.cumulative_client_passengers_job,
+        reports.refund_exposure_by_month_job, reports.centred_revenue_all_airlines_job,
+        lookups.count_cancelled_card_bookings_job, lookups.count_ha_january_bookings_job,
+    ]
+    for job in jobs:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            job(spark, small_dir).explain()
+        lines = [x.strip() for x in out.getvalue().splitlines()]
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                below = lines[i + 1]
+                assert "HashAggregate" in below or "SortAggregate" in below, (job.__name__, below)
+
+
+def test_subpartition_read_prunes_both_levels(spark, small_dir):
+    _, path = layouts._copy(spark, small_dir, "range_list", "plan-check")
+    plan = _plan(layouts.read_subpartition(spark, path, "rezervari_jan2015", "ha"))
+    line = next(x for x in plan.splitlines() if "PartitionFilters" in x)
+    assert re.search(r"range_partition#\d+ = rezervari_jan2015\)", line), line
+    assert re.search(r"airline_subpartition#\d+ = ha\)", line), line
