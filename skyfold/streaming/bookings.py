@@ -38,6 +38,7 @@ from skyfold.operators.calendar import extend_calendar
 from skyfold.operators.joins import broadcast_if_small
 from skyfold.plans.warehouse import FACT_RULES, TIME_KEYS, flight_lookup
 from skyfold.schemas import BOOKINGS, CALENDAR, FACT, FACT_COLUMNS
+from skyfold.streaming.state import first_deliveries, new_keys
 
 FACT_WITH_ID = ["rezervare_id", *FACT_COLUMNS]
 
@@ -184,31 +185,7 @@ def process_booking_batch(
         candidates.unpersist()
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Per booking id: its earliest delivery so far and the timestamps of the
-    micro-batches that first and last saw it.
-
-    ``current_timestamp()`` is the micro-batch's timestamp, recorded in the
-    offset log, so a replayed batch sees the same value.
-    """
-    payload = [c for c in BOOKINGS.fieldNames() if c != "rezervare_id"]
-    return (
-        feed.withColumn("_batch_ts", F.current_timestamp())
-        .groupBy("rezervare_id")
-        .agg(
-            F.min(F.struct("received_at", "batch_id", *payload)).alias("_first"),
-            F.min("_batch_ts").alias("_first_seen"),
-            F.max("_batch_ts").alias("_last_seen"),
-        )
-    )
-
-
-def new_bookings(updates: DataFrame) -> DataFrame:
-    """Bookings whose id the current micro-batch sees for the first time."""
-    payload = [c for c in BOOKINGS.fieldNames() if c != "rezervare_id"]
-    return updates.filter(F.col("_first_seen") == F.col("_last_seen")).select(
-        "rezervare_id", *[F.col(f"_first.{c}").alias(c) for c in payload]
-    )
+_PAYLOAD = [c for c in BOOKINGS.fieldNames() if c != "rezervare_id"]
 
 
 def start_booking_stream(
@@ -222,10 +199,10 @@ def start_booking_stream(
     (snapshot plus arrived feed flights) and is re-read every micro-batch."""
 
     def handle(updates: DataFrame, epoch: int) -> None:
-        process_booking_batch(spark, new_bookings(updates), epoch, flights(), tables)
+        process_booking_batch(spark, new_keys(updates, "rezervare_id", _PAYLOAD), epoch, flights(), tables)
 
     writer = (
-        first_deliveries(feed)
+        first_deliveries(feed, "rezervare_id", _PAYLOAD)
         .writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", tables.checkpoint)

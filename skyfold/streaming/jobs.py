@@ -23,7 +23,6 @@ from skyfold.plans.warehouse import (
     keyed_fact_sql,
 )
 from skyfold.session import run_dir
-from skyfold.sources.sinks import write_table
 from skyfold.sources.tables import read_feed_stream, read_sources
 from skyfold.streaming.bookings import (
     BookingStreamTables,
@@ -33,7 +32,12 @@ from skyfold.streaming.bookings import (
     stream_fact,
     stream_quarantine,
 )
-from skyfold.streaming.dimensions import read_sink, start_flight_stream
+from skyfold.streaming.dimensions import (
+    current_flights,
+    read_sink,
+    start_flight_lookup_stream,
+    start_flight_stream,
+)
 
 
 def run_booking_stream(spark: SparkSession, sf_dir: str) -> BookingStreamTables:
@@ -43,13 +47,20 @@ def run_booking_stream(spark: SparkSession, sf_dir: str) -> BookingStreamTables:
     snapshot_fact = booking_fact(src.bookings, src.flights)
     bulk = year_calendar(spark, CALENDAR_YEAR)
     prepare_booking_tables(spark, tables, bulk.unionByName(extend_calendar(bulk, snapshot_fact, TIME_KEYS)))
-    # the flight lookup (snapshot plus each feed flight once) is written once
-    # rather than re-derived from the whole flight feed in every micro-batch
-    lookup = write_table(distinct_flights(src.flights, src.flight_feed), f"{tables.root}/flight_lookup")
+    # the flight stream keeps the flight lookup (snapshot flights plus feed
+    # flights as they arrive); the booking stream re-reads it every batch
+    lookup_path = f"{tables.root}/flight_lookup"
+    flights_query = start_flight_lookup_stream(
+        read_feed_stream(spark, sf_dir, "flight_feed"),
+        f"{tables.root}/zbor_added",
+        lookup_path,
+        f"{tables.root}/_checkpoints/flights",
+    )
+    flights_query.awaitTermination()
     query = start_booking_stream(
         spark,
         read_feed_stream(spark, sf_dir, "booking_feed"),
-        lambda: lookup,
+        lambda: current_flights(spark, src.flights, lookup_path),
         tables,
     )
     query.awaitTermination()

@@ -1,0 +1,40 @@
+"""First delivery per key across micro-batches.
+
+A stateful streaming aggregate keeps, per key, its earliest delivery (by
+``received_at``, then ``batch_id``) and the timestamps of the micro-batches
+that first and last saw the key.  ``current_timestamp()`` is the
+micro-batch's timestamp, recorded in the offset log, so a replayed batch
+sees the same value; a key is new in a micro-batch exactly when both
+timestamps equal that batch's.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_deliveries(feed: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """Per key: its earliest delivery so far and first/last micro-batch seen.
+
+    Run with output mode ``update``: each micro-batch emits the keys it
+    touched.
+    """
+    return (
+        feed.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.min(F.struct("received_at", "batch_id", *payload)).alias("_first"),
+            F.min("_batch_ts").alias("_first_seen"),
+            F.max("_batch_ts").alias("_last_seen"),
+        )
+    )
+
+
+def new_keys(updates: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """The keys a micro-batch sees for the first time, with their first delivery."""
+    return updates.filter(F.col("_first_seen") == F.col("_last_seen")).select(
+        key, *[F.col(f"_first.{c}").alias(c) for c in payload]
+    )

@@ -132,3 +132,36 @@ def test_flight_stream_appends_each_flight_once(spark):
     query = start_flight_stream(read_feed_stream(spark, f"{root}/inbox", "flight_feed"), f"{root}/zbor", f"{root}/ck")
     query.awaitTermination()
     assert sorted(r.zbor_id for r in read_sink(spark, f"{root}/zbor").collect()) == [7, 8]
+
+
+def test_booking_waits_for_a_flight_that_arrives_through_the_flight_stream(spark):
+    from skyfold.streaming.dimensions import current_flights, start_flight_lookup_stream
+
+    root = tempfile.mkdtemp(prefix="skyfold-stream-")
+    inbox = f"{root}/inbox"
+    os.makedirs(inbox)
+    tables = BookingStreamTables(f"{root}/warehouse")
+    prepare_booking_tables(spark, tables, year_calendar(spark, 2015))
+    snapshot = spark.createDataFrame([flight(1)], FLIGHTS)
+    lookup = f"{root}/flight_lookup"
+
+    def run_both():
+        start_flight_lookup_stream(
+            read_feed_stream(spark, inbox, "flight_feed"), f"{root}/zbor", lookup, f"{root}/ck_flights"
+        ).awaitTermination()
+        start_booking_stream(
+            spark, read_feed_stream(spark, inbox, "booking_feed"),
+            lambda: current_flights(spark, snapshot, lookup), tables,
+        ).awaitTermination()
+
+    write_file(f"{inbox}/flight_feed_0001.parquet", FLIGHT_FEED, [])
+    write_file(f"{inbox}/booking_feed_0001.parquet", BOOKING_FEED, [feed_booking(1, 30, 200), feed_booking(1, 31, 1)])
+    run_both()
+    assert {r.rezervare_id for r in stream_fact(spark, tables).collect()} == {31}
+
+    write_file(f"{inbox}/flight_feed_0002.parquet", FLIGHT_FEED, [(2, T0, *flight(200)), (2, T0, *flight(200))])
+    write_file(f"{inbox}/booking_feed_0002.parquet", BOOKING_FEED, [feed_booking(2, 32, 200, minutes=5)])
+    run_both()
+    assert sorted(r.rezervare_id for r in stream_fact(spark, tables).collect()) == [30, 31, 32]
+    assert stream_quarantine(spark, tables).count() == 0
+    assert spark.read.parquet(f"{root}/zbor").count() == 1
