@@ -19,10 +19,14 @@ def minute_key(col: str | Column) -> Column:
     """Truncate a timestamp to its minute; the warehouse's time key.
 
     Booking, departure and arrival times are stored at minute grain so that
-    every key finds its calendar row whatever its seconds.
+    every key finds its calendar row whatever its seconds.  The key is built
+    from the wall-clock fields, so no session time zone (and no
+    daylight-saving gap) can shift it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("minute", c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0)
+    )
 
 
 def day_of_week(col: Column, week_start: str = "sunday") -> Column:

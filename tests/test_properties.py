@@ -82,3 +82,19 @@ def test_minute_key_is_monotonic_for_range_hints(spark):
     keys = [r.k for r in df.select(minute_key("t").alias("k")).orderBy("t").collect()]
     assert keys == [dt.datetime(2015, 2, 28, 23, 59), dt.datetime(2015, 3, 1, 0, 0)]
     assert df.filter(F.col("t") < dt.datetime(2015, 3, 1)).count() == 1
+
+
+def test_minute_keys_and_calendar_ignore_the_session_time_zone(spark):
+    from skyfold.operators.calendar import calendar
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = dt.datetime(2015, 3, 8, 2, 30, 45)  # inside the spring-forward gap there
+        df = spark.createDataFrame([(gap,)], "t timestamp_ntz")
+        assert df.select(minute_key("t").alias("k")).first().k == dt.datetime(2015, 3, 8, 2, 30)
+        cal = calendar(spark, dt.datetime(2015, 3, 8, 1, 0), dt.datetime(2015, 3, 8, 3, 59))
+        minutes = [r.timp_id for r in cal.orderBy("timp_id").collect()]
+        assert len(minutes) == 180 and dt.datetime(2015, 3, 8, 2, 30) in minutes
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
