@@ -68,7 +68,8 @@ def column_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> Da
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), _as_text(F.col(c), dtypes[c]).alias("value"))
+                    # a plain cast is exact (microseconds kept) and cheaper than formatting
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                     for c in cols
                 ]
             )
