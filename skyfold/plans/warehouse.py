@@ -259,12 +259,17 @@ def load_warehouse(spark: SparkSession, sf_dir: str, root: str, strict: bool = F
         # the small tables are written while the fact is built
         side = pool.submit(write_tables, side_tables)
         fact = write_table(booking_fact(src.bookings, src.flights), f"{base}/rezervare")
-        rejects = write_table(booking_rejects(src.bookings, src.flights), f"{base}/rezervare_rejects")
+        bulk, extra = warehouse_calendar(spark, fact)
+        # rejects and the calendar depend on the sources and the written fact only
+        after_fact = write_tables(
+            {
+                "rezervare_rejects": (booking_rejects(src.bookings, src.flights), f"{base}/rezervare_rejects"),
+                "timp": (bulk.unionByName(extra), f"{base}/timp"),
+            }
+        )
         side.result()
-    if strict and not rejects.isEmpty():
+    if strict and not after_fact["rezervare_rejects"].isEmpty():
         raise RejectedBookings(f"bookings break the warehouse rules; see {base}/rezervare_rejects")
-    bulk, extra = warehouse_calendar(spark, fact)
-    write_table(bulk.unionByName(extra), f"{base}/timp")
     manifest = publish_snapshot(spark, root, sid, WAREHOUSE_TABLES)
     return manifest.select("table_name", "rows")
 

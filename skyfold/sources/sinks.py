@@ -65,10 +65,9 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables: l
     """
     base = snapshot_dir(root, snapshot_id)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [
-        (snapshot_id, name, f"{base}/{name}", spark.read.parquet(f"{base}/{name}").count(), now)
-        for name in tables
-    ]
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        counts = list(pool.map(lambda name: spark.read.parquet(f"{base}/{name}").count(), tables))
+    rows = [(snapshot_id, name, f"{base}/{name}", n, now) for name, n in zip(tables, counts)]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/manifest")
     return manifest
