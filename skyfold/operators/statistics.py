@@ -7,8 +7,6 @@ Statistics are gathered with aggregates over the data (the equivalent of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
@@ -137,6 +135,3 @@ def partition_statistics(
     """Statistics per partition: ``rows`` plus the given aggregates."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *aggregates)
 
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

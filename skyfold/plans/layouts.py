@@ -24,7 +24,11 @@ from skyfold.operators.layout import (
     with_partitions,
     write_partitioned,
 )
-from skyfold.operators.statistics import approx_column_statistics, column_statistics
+from skyfold.operators.statistics import (
+    approx_column_statistics,
+    column_statistics,
+    partition_statistics,
+)
 from skyfold.plans.reports import REFUND_EXPOSURE_SQL, refund_exposure
 from skyfold.plans.warehouse import FACT_CTE_SQL, booking_fact, january_2015
 from skyfold.schemas import FACT_COLUMNS
@@ -67,8 +71,15 @@ def partition_name(layout: str) -> Column:
 
 
 def write_layout(fact: DataFrame, path: str, layout: str) -> None:
-    """Write one partitioned copy, files clustered by departure then flight."""
-    write_partitioned(fact, path, LAYOUTS[layout], cluster_by=("data_plecare_id", "zbor_id"))
+    """Write one partitioned copy, files clustered by departure then flight.
+
+    Booking time and client close the range keys, so even a single flight
+    holding a large share of all bookings is cut into several tasks.
+    """
+    write_partitioned(
+        fact, path, LAYOUTS[layout],
+        cluster_by=("data_plecare_id", "zbor_id", "data_rezervare_id", "client_id"),
+    )
 
 
 def write_all_layouts(fact: DataFrame, out: str) -> dict[str, str]:
@@ -288,7 +299,9 @@ def write_prejoined(fact_with_flag: DataFrame, path: str, num_partitions: int |
     spark = fact_with_flag.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        fact_with_flag.repartitionByRange(n, "anulat", "metoda_plata_id", "zbor_id", "data_rezervare_id")
+        fact_with_flag.repartitionByRange(
+            n, "anulat", "metoda_plata_id", "zbor_id", "data_rezervare_id", "client_id"
+        )
         .sortWithinPartitions("anulat", "metoda_plata_id")
         .write.mode("overwrite")
         .parquet(path)
@@ -344,13 +357,16 @@ def approx_table_statistics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def partition_statistics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics per subpartition of the range-list copy."""
     _, path = _copy(spark, sf_dir, "range_list", "fact-range-list")
-    copy = spark.read.parquet(path)
-    return copy.groupBy(partition_name("range_list").alias("partition_name")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("client_id").alias("clients"),
-        F.min("data_plecare_id").alias("first_departure"),
-        F.max("data_plecare_id").alias("last_departure"),
-        F.sum("suma_totala").cast("long").alias("amount"),
+    copy = spark.read.parquet(path).withColumn("partition_name", partition_name("range_list"))
+    return partition_statistics(
+        copy,
+        ["partition_name"],
+        [
+            F.count_distinct("client_id").alias("clients"),
+            F.min("data_plecare_id").alias("first_departure"),
+            F.max("data_plecare_id").alias("last_departure"),
+            F.sum("suma_totala").cast("long").alias("amount"),
+        ],
     )
 
 
