@@ -97,3 +97,12 @@ def register_snapshot_views(spark: SparkSession, root: str) -> list[str]:
     for row in rows:
         spark.read.parquet(row["path"]).createOrReplaceTempView(row["table_name"])
     return sorted(row["table_name"] for row in rows)
+
+
+def save_as_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> DataFrame:
+    """Create (``overwrite``) or extend (``append``) a named table stored at
+    ``path``: the create-table-as-select and insert-select sinks.  The table
+    is registered in the session catalog as an external table, so its data
+    outlives the catalog entry."""
+    df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -48,3 +48,14 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, data_root):
     exact = {r.column_name: r.distinct_count for r in column_statistics(fact, FACT_COLUMNS).collect()}
     for row in approx_column_statistics(fact, FACT_COLUMNS).collect():
         assert abs(row.approx_distinct - exact[row.column_name]) <= 0.05 * exact[row.column_name]
+
+
+def test_named_table_sinks(spark):
+    from skyfold.sources.sinks import save_as_table
+
+    path = f"{run_dir(spark, 'named-table')}/dims"
+    rows = spark.createDataFrame([(1, "FIRST"), (2, "BUSINESS")], "clasa_zbor_id int, denumire string")
+    assert save_as_table(rows, "clasa_zbor_copy", path).count() == 2
+    assert save_as_table(rows.limit(1), "clasa_zbor_copy", path, mode="append").count() == 3
+    assert save_as_table(rows, "clasa_zbor_copy", path).count() == 2
+    spark.sql("DROP TABLE clasa_zbor_copy")
