@@ -92,6 +92,20 @@ def stream_flights_to_dimension_job(spark: SparkSession, sf_dir: str) -> DataFra
     return read_sink(spark, f"{out}/zbor")
 
 
+def stream_flight_lookup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed flights, with every source column, as the flight lookup stream adds
+    them for the booking stream: each flight once, its earliest delivery."""
+    out = run_dir(spark, "flight-lookup-stream")
+    query = start_flight_lookup_stream(
+        read_feed_stream(spark, sf_dir, "flight_feed"),
+        f"{out}/zbor",
+        f"{out}/flight_lookup",
+        f"{out}/_checkpoints/flights",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/flight_lookup").drop("epoch")
+
+
 def incremental_matches_full_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshot load plus streamed feed against one full load of all rows;
     returns the booking ids that differ (none when the two agree)."""
@@ -147,6 +161,14 @@ WHERE ts IS NOT NULL
   AND ts NOT IN (SELECT ts FROM snapshot_minutes WHERE ts IS NOT NULL)
 """
 
+STREAM_FLIGHT_LOOKUP_SQL = """
+SELECT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
+       data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id
+FROM (SELECT *, row_number() OVER (PARTITION BY zbor_id ORDER BY received_at, batch_id) AS rn
+      FROM flight_feed)
+WHERE rn = 1
+"""
+
 STREAM_FLIGHTS_TO_DIMENSION_SQL = """
 SELECT DISTINCT zbor_id, aeronava_id, durata, distanta, total_locuri, anulat FROM flight_feed
 """

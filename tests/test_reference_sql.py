@@ -66,6 +66,7 @@ CASES = {
     "stream_booking_quarantine": (streams.stream_booking_quarantine_job, streams.STREAM_BOOKING_QUARANTINE_SQL),
     "stream_calendar_extension": (streams.stream_calendar_extension_job, streams.STREAM_CALENDAR_EXTENSION_SQL),
     "stream_flights_to_dimension": (streams.stream_flights_to_dimension_job, streams.STREAM_FLIGHTS_TO_DIMENSION_SQL),
+    "stream_flight_lookup": (streams.stream_flight_lookup_job, streams.STREAM_FLIGHT_LOOKUP_SQL),
     "incremental_matches_full_load": (streams.incremental_matches_full_load_job, streams.INCREMENTAL_MATCHES_FULL_LOAD_SQL),
 }
 
@@ -103,6 +104,7 @@ ODD_CASES = [
     "top_destination",
     "stream_bookings_to_fact",
     "stream_booking_quarantine",
+    "stream_flight_lookup",
     "cascade_delete_airport",
 ]
 
