@@ -106,3 +106,18 @@ def save_as_table(df: DataFrame, name: str, path: str, mode: str = "overwrite")
     outlives the catalog entry."""
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def analyze_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Compute and store catalog statistics of a named table (row count, size
+    and, per column, min, max, NULLs and distinct values), which the
+    cost-based optimizer uses for join order and build sides.  Returns the
+    table's column statistics as (column_name, statistic, value) rows."""
+    cols = columns or spark.table(name).columns
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
+    rows = []
+    for column in cols:
+        for info in spark.sql(f"DESCRIBE EXTENDED {name} {column}").collect():
+            if info.info_name not in ("col_name", "data_type", "comment"):
+                rows.append((column, info.info_name, info.info_value))
+    return spark.createDataFrame(rows, "column_name string, statistic string, value string")

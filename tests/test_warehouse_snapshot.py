@@ -59,3 +59,14 @@ def test_named_table_sinks(spark):
     assert save_as_table(rows.limit(1), "clasa_zbor_copy", path, mode="append").count() == 3
     assert save_as_table(rows, "clasa_zbor_copy", path).count() == 2
     spark.sql("DROP TABLE clasa_zbor_copy")
+
+
+def test_catalog_statistics(spark):
+    from skyfold.sources.sinks import analyze_table, save_as_table
+
+    rows = spark.createDataFrame([(1, "a"), (2, None), (2, "b")], "k int, s string")
+    save_as_table(rows, "stats_probe", f"{run_dir(spark, 'stats')}/t")
+    stats = {(r.column_name, r.statistic): r.value for r in analyze_table(spark, "stats_probe").collect()}
+    assert stats[("k", "distinct_count")] == "2" and stats[("s", "num_nulls")] == "1"
+    assert (stats[("k", "min")], stats[("k", "max")]) == ("1", "2")
+    spark.sql("DROP TABLE stats_probe")
