@@ -288,9 +288,20 @@ def constraint_report(
         v = key_violations(all_tables[table], key).agg(F.sum("rows").alias("violations"))
         frames.append(v.select(F.lit(name).alias("constraint_name"), "violations"))
     fks = FACT_FOREIGN_KEYS + TIME_FOREIGN_KEYS
-    checks = [(fk.name, fk.column, all_tables[fk.parent_table], fk.parent_key) for fk in fks]
-    orphan_rows = orphans_by_constraint(fact, checks).groupBy("constraint_name").agg(
-        F.sum("rows").alias("violations")
+
+    def checks(group):
+        return [(fk.name, fk.column, all_tables[fk.parent_table], fk.parent_key) for fk in group]
+
+    # codes and ids compare as text; time keys keep their type (no per-row casts)
+    orphan_rows = (
+        orphans_by_constraint(fact, checks(FACT_FOREIGN_KEYS)).select("constraint_name", "rows")
+        .unionByName(
+            orphans_by_constraint(fact, checks(TIME_FOREIGN_KEYS), value_type="timestamp_ntz").select(
+                "constraint_name", "rows"
+            )
+        )
+        .groupBy("constraint_name")
+        .agg(F.sum("rows").alias("violations"))
     )
     measured = reduce(DataFrame.unionByName, frames).unionByName(orphan_rows)
     spark = fact.sparkSession
@@ -431,9 +442,11 @@ def check_time_orphans_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def constraint_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Warehouse key constraints with mode and measured violations after a full load."""
     src = read_sources(spark, sf_dir)
-    fact = _written_fact(spark, sf_dir, "constraint-report")
+    out = run_dir(spark, "constraint-report")
+    fact = write_table(booking_fact(src.bookings, src.flights), f"{out}/rezervare")
+    calendar = write_table(full_load_calendar(spark, fact), f"{out}/timp")
     tables = {n: src[n] for n in ("airports", "airlines", "flights", "cabin_classes", "payment_methods")}
-    return constraint_report(fact, full_load_calendar(spark, fact), tables)
+    return constraint_report(fact, calendar, tables)
 
 
 def enforce_novalidate_constraints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
