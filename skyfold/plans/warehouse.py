@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.time import minute_key, ts_literal
-from skyfold.operators.calendar import extend_calendar, year_calendar
+from skyfold.operators.calendar import used_minutes, with_calendar_attributes, year_calendar
 from skyfold.operators.dedupe import first_delivery
 from skyfold.operators.joins import broadcast_if_small
 from skyfold.operators.quality import Rule, between, not_null, passes
@@ -203,10 +203,18 @@ def dimension_rows(dimensions: dict[str, DataFrame]) -> DataFrame:
 def warehouse_calendar(
     spark: SparkSession, fact: DataFrame, year: int = CALENDAR_YEAR
 ) -> tuple[DataFrame, DataFrame]:
-    """(bulk calendar of ``year``, rows for other minutes the fact uses)."""
+    """(bulk calendar of ``year``, rows for other minutes the fact uses).
+
+    The bulk calendar holds every minute of the year, so the minutes it
+    lacks are exactly those outside the year: a range filter on the fact's
+    distinct minutes, with no join against the generated rows.
+    """
     bulk = year_calendar(spark, year)
-    extra = extend_calendar(bulk, fact, TIME_KEYS)
-    return bulk, extra
+    minutes = used_minutes(fact, TIME_KEYS)
+    outside = (F.col("timp_id") < ts_literal(dt.datetime(year, 1, 1))) | (
+        F.col("timp_id") >= ts_literal(dt.datetime(year + 1, 1, 1))
+    )
+    return bulk, with_calendar_attributes(minutes.filter(outside))
 
 
 def distinct_flights(flights: DataFrame, flight_feed: DataFrame) -> DataFrame:
@@ -326,7 +334,10 @@ def extend_calendar_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'calendar')}/timp"
     bulk.write.mode("overwrite").parquet(out)
     extra.write.mode("append").parquet(out)
-    return spark.read.parquet(out).join(bulk.select("timp_id"), "timp_id", "left_anti")
+    added = (F.col("timp_id") < ts_literal(dt.datetime(CALENDAR_YEAR, 1, 1))) | (
+        F.col("timp_id") >= ts_literal(dt.datetime(CALENDAR_YEAR + 1, 1, 1))
+    )
+    return spark.read.parquet(out).filter(added)
 
 
 def read_sources_typed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
