@@ -24,8 +24,11 @@ from skyfold.operators.quality import Rule, between, not_null, passes
 from skyfold.schemas import BOOKINGS, FACT_COLUMNS, FLIGHT_DIMENSION_COLUMNS, FLIGHTS
 from skyfold.session import run_dir
 from skyfold.sources.sinks import (
+    current_snapshot,
     new_snapshot_id,
     publish_snapshot,
+    read_published,
+    save_bucketed_table,
     snapshot_dir,
     write_table,
     write_tables,
@@ -282,6 +285,26 @@ def load_warehouse(spark: SparkSession, sf_dir: str, root: str, strict: bool = F
     return manifest.select("table_name", "rows")
 
 
+def bucketed_warehouse(
+    spark: SparkSession, root: str, buckets: int, prefix: str = ""
+) -> dict[str, DataFrame]:
+    """Catalog copies of the published fact and flight dimension, both
+    bucketed and sorted on ``zbor_id`` into ``buckets`` buckets, so reports
+    that join them (cancelled flights, distances) shuffle neither side.
+
+    The tables are named ``<prefix>rezervare`` and ``<prefix>zbor`` and
+    stored under the snapshot root.
+    """
+    snapshot = current_snapshot(spark, root).select("snapshot_id").first()["snapshot_id"]
+    base = f"{root.rstrip('/')}/bucketed/{snapshot}"
+    return {
+        name: save_bucketed_table(
+            read_published(spark, root, name), f"{prefix}{name}", f"{base}/{name}", "zbor_id", buckets
+        )
+        for name in ("rezervare", "zbor")
+    }
+
+
 # Jobs over a source folder.
 
 

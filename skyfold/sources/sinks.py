@@ -121,3 +121,23 @@ def analyze_table(spark: SparkSession, name: str, columns: list[str] | None = No
             if info.info_name not in ("col_name", "data_type", "comment"):
                 rows.append((column, info.info_name, info.info_value))
     return spark.createDataFrame(rows, "column_name string, statistic string, value string")
+
+
+def save_bucketed_table(
+    df: DataFrame, name: str, path: str, key: str, buckets: int, mode: str = "overwrite"
+) -> DataFrame:
+    """Write a named table hash-bucketed and sorted on ``key``.
+
+    Two tables bucketed on their join key into the same number of buckets
+    join without shuffling either side (each task reads one bucket of
+    each), e.g. the booking fact and the flight dimension on ``zbor_id``.
+    """
+    (
+        df.write.mode(mode)
+        .format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.table(name)

@@ -70,3 +70,42 @@ def test_catalog_statistics(spark):
     assert stats[("k", "distinct_count")] == "2" and stats[("s", "num_nulls")] == "1"
     assert (stats[("k", "min")], stats[("k", "max")]) == ("1", "2")
     spark.sql("DROP TABLE stats_probe")
+
+
+def test_bucketed_fact_and_flights_join_without_a_shuffle(spark, small_dir):
+    import contextlib
+    import io
+
+    from skyfold.plans.warehouse import booking_fact, flight_dimension
+    from skyfold.sources.sinks import save_bucketed_table
+
+    src = read_sources(spark, small_dir)
+    base = run_dir(spark, "bucketed")
+    fact = save_bucketed_table(booking_fact(src.bookings, src.flights), "rezervare_b", f"{base}/rezervare", "zbor_id", 8)
+    zbor = save_bucketed_table(flight_dimension(src.flights), "zbor_b", f"{base}/zbor", "zbor_id", 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(zbor, "zbor_id")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        plan = out.getvalue()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
+        assert joined.count() == fact.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.sql("DROP TABLE rezervare_b")
+        spark.sql("DROP TABLE zbor_b")
+
+
+def test_reports_on_the_bucketed_warehouse(spark, small_dir):
+    root = run_dir(spark, "bucketed-warehouse")
+    warehouse.load_warehouse(spark, small_dir, root)
+    tables = warehouse.bucketed_warehouse(spark, root, 8, prefix="b_")
+    try:
+        got = reports.refund_exposure(tables["rezervare"], tables["zbor"], read_published(spark, root, "clasa_zbor"))
+        assert rows_of(got) == rows_of(reports.refund_exposure_job(spark, small_dir))
+    finally:
+        spark.sql("DROP TABLE b_rezervare")
+        spark.sql("DROP TABLE b_zbor")
