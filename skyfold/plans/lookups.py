@@ -58,9 +58,11 @@ def count_ha_january_bookings_job(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def count_cancelled_card_bookings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Card-paid bookings on cancelled flights."""
+    """Card-paid bookings on cancelled flights; the fact carries each flight's
+    cancelled flag from its one flight join."""
     src = read_sources(spark, sf_dir)
-    return count_cancelled(booking_fact(src.bookings, src.flights), src.flights)
+    fact = booking_fact(src.bookings, src.flights, flight_columns=["anulat"])
+    return count_bookings(fact, (F.col("metoda_plata_id") == 2) & (F.col("anulat") == 1))
 
 
 # Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
