@@ -34,8 +34,6 @@ from skyfold.llm.tokens import text_encoder, tokenizer_file
 CLASSES = 256
 #: Leftovers are cut while padding stays above this share of all packed tokens.
 PADDING_GOAL = 0.01
-#: No head shorter than this is cut off.
-SHORTEST_HEAD = 64
 #: Documents of one class are ranked in this many independent groups.
 RANK_GROUPS = 256
 
@@ -74,25 +72,35 @@ def column_generation(
     cannot cycle.
     """
     demand = demand + 1e-4 * (1 + np.modf(np.arange(1, len(sizes) + 1) * 0.6180339887)[0])
-    basis, left = np.zeros((len(sizes), len(sizes))), demand.copy()
-    for j in range(len(sizes)):
+    basis = np.diag(capacity // sizes).astype(float)
+    inverse, left = np.diag(1 / np.diag(basis)), demand.copy()
+
+    def times(pattern: np.ndarray) -> np.ndarray:
+        # einsum, not @: the driver's process has been forked, where threaded matrix routines may hang
+        return np.einsum("ij,j->i", inverse, pattern)
+
+    def enter(pattern: np.ndarray, direction: np.ndarray, leaving: int) -> np.ndarray:
+        basis[:, leaving] = pattern
+        row = inverse[leaving] / direction[leaving]
+        updated = inverse - np.outer(direction, row)
+        updated[leaving] = row
+        return updated
+
+    for _ in sizes:
         _, pattern = _best_pattern(sizes, np.where(left > 0, sizes * (1 + 0.1 * sizes / capacity), 0), capacity)
-        times = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
-        left = left - times.min() * pattern
-        left[times.argmin()] = 0
-        basis[:, j] = pattern
-    inverse = np.linalg.inv(basis)
-    used = np.maximum(inverse @ demand, 0)
-    for step in range(5 * len(sizes)):
-        if step % 100 == 99:  # rounding errors add up in the updated inverse
-            inverse = np.linalg.inv(basis)
-            used = np.maximum(inverse @ demand, 0)
+        uses = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        out = int(uses.argmin())
+        left = left - uses[out] * pattern
+        left[out] = 0
+        inverse = enter(pattern, times(pattern), out)
+    used = np.maximum(times(demand), 0)
+    for _ in range(5 * len(sizes)):
         if used.sum() <= (1 + gap) * (demand @ sizes) / capacity:
             break
         value, pattern = _best_pattern(sizes, np.maximum(inverse.sum(axis=0), 0), capacity)
         if value <= 1 + gap:
             break
-        direction = inverse @ pattern
+        direction = times(pattern)
         grows = direction > 1e-9
         if not grows.any():
             break
@@ -101,10 +109,7 @@ def column_generation(
         used = used - ratios[leaving] * direction
         used[leaving] = ratios[leaving]
         used = np.maximum(used, 0)
-        basis[:, leaving] = pattern
-        row = inverse[leaving] / direction[leaving]
-        inverse = inverse - np.outer(direction, row)
-        inverse[leaving] = row
+        inverse = enter(pattern, direction, leaving)
     return basis, used
 
 
@@ -168,7 +173,7 @@ def plan_packing(lengths: dict[int, int], sequence_tokens: int = 2048) -> Packin
         padding = sum(n for _, n in patterns) * sequence_tokens - int(counts @ rest)
         slack = [CLASSES - p @ sizes for p, _ in patterns]
         loose = {int(c) for (p, _), s in zip(patterns, slack) if s > 0.02 * CLASSES for c in sizes[p > 0]}
-        cut = np.isin(classes, list(loose)) & (rest >= SHORTEST_HEAD) & (counts > 0)
+        cut = np.isin(classes, list(loose)) & (rest > 0) & (counts > 0)
         if padding <= goal or not cut.any():
             break
         heads = heads + cut

@@ -14,7 +14,7 @@ from skyfold.session import run_dir
 from skyfold.sources.tables import table_path
 
 #: A word: a run of characters other than blank, tab, line feed, vertical tab, form feed, carriage return.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09\x0A\x0B\x0C\x0D]+"
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
