@@ -9,8 +9,9 @@ candidates.
 Documents with equal sets are one class from the start.  Within a band's
 bucket not all pairs are compared: each member meets the bucket's hub, the
 member that shares most buckets with others, which for copies of one
-original is close to that original.  What is still apart afterwards is
-compared member by member, but only across groups.  Every link is confirmed
+original is close to that original.  Buckets that stay in many groups get
+further hubs.  What is still apart afterwards is compared member by member,
+but only across groups.  Every link is confirmed
 on the full sets.
 """
 
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85
 #: At a similarity of 0.85, all bands differ for one pair in a hundred thousand.
 BANDS, ROWS = 20, 5
+#: A bucket whose members are still in several groups gets another hub up to this often before all of them meet.
+HUB_TURNS = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -174,10 +177,7 @@ def near_duplicate_groups(
     shared = entries.groupBy("band", "value").agg(F.count("*").alias("members")).filter("members > 1")
     members = stored(entries.join(shared, ["band", "value"]), "bucket-members")
     weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
-    members = stored(members.join(weight, "id"), "weighted-members")
-    hubs = members.groupBy("band", "value").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("hub")).select(
-        "band", "value", (-F.col("hub.minus")).alias("hub")
-    )
+    members = stored(members.join(weight, "id").withColumn("component", F.col("id")).drop("members"), "weighted-members")
     texts = rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(map_batches(texts, _sets, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
@@ -188,14 +188,27 @@ def near_duplicate_groups(
         )
         return stored(map_batches(both, _confirm(similarity), "a bigint, b bigint"), "confirmed-links")
 
-    links = confirmed(members.join(hubs, ["band", "value"]).filter("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    grouped = connected_components(links)
-    members = stored(
-        members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("members", "weight"),
-        "grouped-members",
-    )
+    links, total = None, members.count()
+    for turn in range(HUB_TURNS):
+        # the first hub is the best connected member, later ones are drawn anew
+        priority = F.col("weight") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        hubs = members.groupBy("band", "value").agg(
+            F.max(F.struct(priority.alias("priority"), (-F.col("id")).alias("minus"), F.col("component"))).alias("hub")
+        )
+        pairs = members.join(hubs, ["band", "value"]).filter(F.col("component") != F.col("hub.component"))
+        found = confirmed(pairs.select(F.col("id").alias("a"), (-F.col("hub.minus")).alias("b")))
+        links = found if links is None else links.union(found)
+        grouped = connected_components(links)
+        members = stored(
+            members.drop("component").join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")),
+            "grouped-members",
+        )
+        parts = members.groupBy("band", "value", "component").count()
+        sizes = parts.groupBy("band", "value").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
+        left = sizes.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("own")), F.lit(0))).first()[0]
+        if left <= 2 * total:
+            break
     # the largest group of a bucket need not meet itself again: the others meet all of the bucket outside their own group
-    parts = members.groupBy("band", "value", "component").count()
     buckets = parts.groupBy("band", "value").agg(
         F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("largest")
     ).filter("groups > 1").select("band", "value", F.col("largest.component").alias("largest"))
