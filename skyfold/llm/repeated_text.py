@@ -40,7 +40,7 @@ _PLACE_BITS = 24
 #: Windows of a very long text that are looked at together.
 _STRETCH = 1 << 22
 #: Contexts are merged in groups of about this many; an anchor's contexts stay together.
-MERGED_TOGETHER = 2000
+MERGED_TOGETHER = 300
 
 
 def contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,35 +91,40 @@ _CONTEXT_SCHEMA = "doc_id bigint, anchor bigint, content bigint, first bigint, c
 
 
 def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """Suffixes of a shard, sorted by their first ``depth`` symbols or more (by doubling)."""
-    rank, step = text.astype(np.int64), 1
-    order = np.argsort(text, kind="stable")
-    while step < depth:
-        key = rank * (len(text) + 257) + np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)])[: len(rank)]
+    """Suffixes of a shard, sorted by their first ``depth`` symbols or more (by doubling, from four on)."""
+    ahead = np.append(text, np.zeros(3, np.uint8)).astype(np.int64)
+    n, step = len(text), 4
+    key = ahead[:n] << 24 | ahead[1 : n + 1] << 16 | ahead[2 : n + 2] << 8 | ahead[3 : n + 3]
+    while True:
         order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        if step >= depth:
+            return order
+        ordered, rank = key[order], np.zeros(n + step, dtype=np.int64)
+        rank[order] = np.concatenate([[1], 1 + np.cumsum(ordered[1:] != ordered[:-1])])
+        key = rank[:n] * (n + 1) + rank[step:]
         step *= 2
-    return order
 
 
 def merge_transforms(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Interleave two shards' suffixes by their transforms.
 
-    ``shards`` are texts of symbols; returns the positions of all suffixes
-    (the second shard's count on from the first's) in merged order, and for
-    each a block number: suffixes in one block share ``depth`` symbols.
+    ``shards`` are texts of bytes; returns the positions of all suffixes (the
+    second shard's count on from the first's) in merged order, and for each a
+    block number: suffixes in one block share ``depth`` bytes, which must be
+    even, as the transforms hold the two bytes before each suffix and so sort
+    two bytes a round.
     """
     orders = [suffix_order(text, depth) for text in shards]
-    transforms = [text[order - 1] for text, order in zip(shards, orders)]
+    transforms = [text[order - 2].astype(np.uint16) << 8 | text[order - 1] for text, order in zip(shards, orders)]
     second = np.repeat([False, True], [len(t) for t in shards])
     block = np.zeros(len(second), dtype=np.int32)
-    symbols = np.empty(len(second), dtype=np.uint16)
-    for _ in range(depth):
+    symbols, changed = np.empty(len(second), dtype=np.uint16), np.zeros(len(second), dtype=bool)
+    for _ in range(depth // 2):
         symbols[~second], symbols[second] = transforms
         before = np.argsort(symbols, kind="stable")
         second, symbol, block = second[before], symbols[before], block[before]
-        block = np.concatenate([[0], np.cumsum((symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1]), dtype=np.int32)])
+        changed[1:] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
+        block = np.cumsum(changed, dtype=np.int32)
     positions = np.empty(len(second), dtype=np.int64)
     positions[~second], positions[second] = orders[0], orders[1] + len(shards[0])
     return positions, block
@@ -130,9 +135,9 @@ def repeats_among(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int
     half = (len(rows) + 1) // 2
     shards, owner = [], []
     for part in (rows[:half], rows[half:]):
-        joined = [np.append(np.frombuffer(text, np.uint8).astype(np.uint16) + 1, np.uint16(0)) for _, _, text in part]
-        shards.append(np.concatenate(joined) if joined else np.zeros(1, np.uint16))
-        owner.append([len(x) for x in joined] or [1])
+        # 0xFF stands in no UTF-8 text
+        shards.append(np.frombuffer(b"".join(text + b"\xff" for _, _, text in part) or b"\xff", np.uint8))
+        owner.append([len(text) + 1 for _, _, text in part] or [1])
     sizes = np.concatenate(owner)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     positions, block = merge_transforms(shards)
