@@ -24,7 +24,9 @@ from skyfold.llm.sources import map_batches, read_documents
 #: The scorer is fitted on about this many documents.
 SAMPLE = 4000
 #: Documents that score less are not kept.
-KEEP_FROM = 0.5
+KEEP_FROM = 0.2
+#: The labellers' limits are set so that a good text crosses one at most this often.
+FALSE_ALARMS = 0.003
 #: Texts below this many bytes are too short for the labellers.
 SHORTEST = 80
 
@@ -71,7 +73,9 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
 
     Starts from texts of which most are good, and labellers that seldom fault
     a good text but each see only some of the bad ones, since a bad text
-    rarely has every fault.  A silent labeller says nothing.
+    rarely has every fault.  Without the limit on false alarms, the most
+    common kind of fault would take the bad class for itself and the others
+    would pass as good.  A silent labeller says nothing.
     """
     right = np.array([[0.3], [0.99]]) * np.ones(patterns.shape[1])  # of bad texts, of good texts
     prior = 0.8
@@ -83,7 +87,7 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
         share = 1 / (1 + np.exp(of_bad.sum(axis=1) - of_good.sum(axis=1)) * (1 - prior) / prior)
         for k, (weight, hit, miss) in enumerate(((counts * (1 - share), bad, good), (counts * share, good, bad))):
             hits, misses = (weight[:, None] * hit).sum(axis=0), (weight[:, None] * miss).sum(axis=0)
-            right[k] = np.clip((hits + 1) / (hits + misses + 2), 0.02, 0.9995)
+            right[k] = np.clip((hits + 1) / (hits + misses + 2), (0.02, 1 - FALSE_ALARMS)[k], 0.9995)
         prior = float(np.clip((counts * share).sum() / max(1, counts.sum()), 0.05, 0.95))
     return share
 
