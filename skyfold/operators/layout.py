@@ -96,23 +96,21 @@ def write_partitioned(
     path: str,
     layouts: Sequence[RangeLayout | ListLayout],
     cluster_by: Sequence[str] = (),
-    num_partitions: int | None = None,
     mode: str = "overwrite",
 ) -> None:
     """Write ``df`` partitioned by the layouts' partition names.
 
-    Rows are range-partitioned on (partition names, ``cluster_by``) before
-    the write.  Sampled range bounds size every task alike: a partition
-    holding a fifth of all rows (one airline, the open-ended last range) is
-    cut into many tasks, each task writes one or two partition folders (few
-    files), and rows inside a file are clustered by ``cluster_by`` so
-    Parquet min/max statistics skip row groups.
+    Rows are rebalanced on the partition names before the write: small
+    partitions share a task, and one that holds a fifth of all rows (one
+    airline, the open-ended last range) is cut into many by its measured
+    size.  So each folder gets few files, without a pass to sample the rows
+    first.  Rows inside a file are sorted by ``cluster_by``, so Parquet
+    min/max statistics skip row groups.
     """
     parts = [layout.partition_column for layout in layouts]
     tagged = with_partitions(df, layouts)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        tagged.repartitionByRange(n, *parts, *cluster_by)
+        tagged.hint("rebalance", *map(F.col, parts))
         .sortWithinPartitions(*parts, *cluster_by)
         .write.mode(mode)
         .partitionBy(*parts)

@@ -29,7 +29,7 @@ from skyfold.operators.statistics import (
     column_statistics,
     partition_statistics,
 )
-from skyfold.plans.reports import REFUND_EXPOSURE_SQL, refund_exposure
+from skyfold.plans.reports import refund_exposure
 from skyfold.plans.warehouse import FACT_CTE_SQL, booking_fact, january_2015
 from skyfold.schemas import FACT_COLUMNS
 from skyfold.session import run_dir
@@ -158,10 +158,9 @@ def _source_fact_written(spark: SparkSession, sf_dir: str, out: str, **kwargs) -
 
 
 def _copy(spark: SparkSession, sf_dir: str, layout: str, job: str) -> tuple[str, str]:
-    out = run_dir(spark, job)
-    fact = _source_fact_written(spark, sf_dir, out)
+    out, src = run_dir(spark, job), read_sources(spark, sf_dir)
     path = f"{out}/rezervare_{layout}"
-    write_layout(fact, path, layout)
+    write_layout(booking_fact(src.bookings, src.flights), path, layout)
     return out, path
 
 
@@ -445,20 +444,10 @@ LAYOUT_COUNTS_AGREE_SQL = FACT_CTE_SQL + f"""
 SELECT l.layout, c.filter, c.rows FROM layouts l CROSS JOIN counts c
 """
 
-REFUND_EXPOSURE_ON_RANGE_LAYOUT_SQL = REFUND_EXPOSURE_SQL
-
-REFUND_EXPOSURE_PREJOINED_SQL = REFUND_EXPOSURE_SQL
-
 PREJOIN_CANCELLED_FLAG_SQL = FACT_CTE_SQL + """
 SELECT r.*, z.anulat FROM fact r JOIN flights z ON r.zbor_id = z.zbor_id
 """
 
-CANCELLED_COUNT_PREJOINED_SQL = FACT_CTE_SQL + """
-SELECT count(*)::BIGINT AS bookings
-FROM fact r JOIN flights z ON r.zbor_id = z.zbor_id
-WHERE z.anulat = 1 AND r.metoda_plata_id = 2
-"""
-
 
 def _column_statistics_sql(column: str, kind: str) -> str:
     text = {

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from skyfold.functions.time import minute_key, ts_literal
 from skyfold.operators.calendar import used_minutes, with_calendar_attributes, year_calendar
 from skyfold.operators.dedupe import first_delivery
-from skyfold.operators.joins import broadcast_if_small
 from skyfold.operators.quality import Rule, between, not_null, passes
 from skyfold.schemas import BOOKINGS, FACT_COLUMNS, FLIGHT_DIMENSION_COLUMNS, FLIGHTS
 from skyfold.session import run_dir
@@ -371,36 +370,28 @@ def read_sources_typed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-#: Deltas up to this many bookings are broadcast to find the ids already applied.
-DELTA_BROADCAST_ROWS = 5_000_000
-
-
 def apply_booking_delta(
     fact_with_ids: DataFrame, delta_bookings: DataFrame, flights: DataFrame
 ) -> DataFrame:
     """Add the fact rows of ``delta_bookings`` not already present by booking id.
 
-    Re-applying the same delta adds nothing.  The delta is small next to the
-    fact: its ids are broadcast (after a size check) into a semi join that
-    scans the fact's id column without shuffling it, and only the delta rows
-    whose id was not found are added.
+    Re-applying the same delta adds nothing: ids that the fact holds are
+    dropped from the delta first, and only the rest looks its flights up.
     """
-    new_rows = booking_fact(delta_bookings, flights, keep_booking_id=True)
-    delta_ids = broadcast_if_small(new_rows.select("rezervare_id").distinct(), DELTA_BROADCAST_ROWS)
-    present = fact_with_ids.select("rezervare_id").join(delta_ids, "rezervare_id", "left_semi")
-    fresh = new_rows.join(present, "rezervare_id", "left_anti")
-    return fact_with_ids.unionByName(fresh)
+    fresh = delta_bookings.join(fact_with_ids.select("rezervare_id"), "rezervare_id", "left_anti")
+    return fact_with_ids.unionByName(booking_fact(fresh, flights, keep_booking_id=True))
 
 
 def apply_booking_delta_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact over snapshot plus de-duplicated feed bookings, keyed by booking id."""
     src = read_sources(spark, sf_dir)
     flights = distinct_flights(src.flights, src.flight_feed)
-    base = booking_fact(src.bookings, flights, keep_booking_id=True)
     delta = first_delivery(src.booking_feed, "rezervare_id", ["received_at", "batch_id"]).select(
         *BOOKINGS.fieldNames()
     )
-    return apply_booking_delta(base, delta, flights)
+    # no fact is written yet: add the new bookings to the old ones and look all flights up at once
+    fresh = delta.join(src.bookings.select("rezervare_id"), "rezervare_id", "left_anti")
+    return booking_fact(src.bookings.unionByName(fresh), flights, keep_booking_id=True)
 
 
 def january_2015() -> tuple[dt.datetime, dt.datetime]:

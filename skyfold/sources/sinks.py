@@ -131,9 +131,11 @@ def save_bucketed_table(
     Two tables bucketed on their join key into the same number of buckets
     join without shuffling either side (each task reads one bucket of
     each), e.g. the booking fact and the flight dimension on ``zbor_id``.
+    Rows are brought together by bucket first, so each bucket is one file.
     """
     (
-        df.write.mode(mode)
+        df.repartition(buckets, key)
+        .write.mode(mode)
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)

@@ -7,6 +7,7 @@ differs from the declared one fails the read instead of being converted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,9 +40,16 @@ def _check_stored_schema(stored: StructType, declared: StructType, where: str) -
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with a declared schema, failing on any type change.
 
-    The stored schema comes from file footers only (no data is scanned).
+    The stored schema comes from the footers of all part files (no data is
+    scanned), so one file that stores another type fails the read too.
     """
-    _check_stored_schema(spark.read.parquet(path).schema, schema, path)
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: its part files store different types") from error
+    _check_stored_schema(stored, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -79,13 +87,21 @@ def read_feed_stream(
     """Read an insert feed as a stream with its declared schema.
 
     ``source_dir`` is the folder new feed files land in; only files named
-    ``<name>*.parquet`` are picked up, so a feed may share a folder with
-    other tables.
+    ``<name>*.parquet``, and part files in folders of such a name, are picked
+    up, so a feed may share a folder with other tables.
     """
-    reader = (
-        spark.readStream.schema(ALL_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(ALL_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table lies at ``path``; any other trouble in reading it is an error."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

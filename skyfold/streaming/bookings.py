@@ -35,15 +35,12 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyfold.functions.time import minute_key
 from skyfold.operators.calendar import extend_calendar
-from skyfold.operators.joins import broadcast_if_small
 from skyfold.plans.warehouse import FACT_RULES, TIME_KEYS, flight_lookup
 from skyfold.schemas import BOOKINGS, CALENDAR, FACT, FACT_COLUMNS
+from skyfold.sources.tables import table_exists
 from skyfold.streaming.state import first_deliveries, new_keys
 
 FACT_WITH_ID = ["rezervare_id", *FACT_COLUMNS]
-
-#: Micro-batches up to this many bookings are broadcast to the flight lookup.
-BATCH_BROADCAST_ROWS = 2_000_000
 _REASONS = StructType(
     [StructField("rezervare_id", BOOKINGS["rezervare_id"].dataType), StructField("reason", StringType())]
 )
@@ -97,9 +94,7 @@ def prepare_booking_tables(
     Existing tables are kept, so preparing again before a restart is safe.
     """
     def init(table: str, df: DataFrame) -> None:
-        try:
-            spark.read.parquet(table).limit(0).collect()
-        except Exception:
+        if not table_exists(spark, table):
             _write_epoch(df, table, -1)
 
     init(tables.calendar, calendar.select(*CALENDAR.fieldNames()))
@@ -130,17 +125,12 @@ def process_booking_batch(
         .unionByName(waiting.withColumn("_new", F.lit(False)))
         .persist()
     )
-    # A micro-batch is small and the flights table large: join with the
-    # batch broadcast (after a size check) so flights are scanned, not
-    # shuffled; bookings without a flight yet are the rest, by id.
+    # The cached batch has a measured size, so Spark broadcasts a small one
+    # and flights are scanned, not shuffled; bookings without a flight yet
+    # are the rest, by id.
     with_id = candidates.filter(F.col("zbor_id").isNotNull())
-    small_batch = broadcast_if_small(with_id, BATCH_BROADCAST_ROWS)
-    matched = small_batch.join(flight_lookup(flights), "zbor_id", "inner").withColumn("_found", F.lit(True))
-    matched_ids = matched.select("rezervare_id")
-    if small_batch is not with_id:
-        # matched ids are a subset of the batch just measured small
-        matched_ids = F.broadcast(matched_ids)
-    unmatched = with_id.join(matched_ids, "rezervare_id", "left_anti")
+    matched = with_id.join(flight_lookup(flights), "zbor_id", "inner").withColumn("_found", F.lit(True))
+    unmatched = with_id.join(matched.select("rezervare_id"), "rezervare_id", "left_anti")
     no_flight = candidates.filter(F.col("zbor_id").isNull())
     rows = (
         matched.unionByName(unmatched, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.schemas import FLIGHT_DIMENSION_COLUMNS, FLIGHTS
+from skyfold.sources.tables import table_exists
 from skyfold.streaming.state import first_deliveries, new_keys
 
 _FLIGHT_PAYLOAD = [c for c in FLIGHTS.fieldNames() if c != "zbor_id"]
@@ -102,8 +103,7 @@ def start_flight_lookup_stream(
 
 def current_flights(spark: SparkSession, snapshot_flights: DataFrame, lookup_path: str) -> DataFrame:
     """Snapshot flights plus the flights the flight stream has added so far."""
-    try:
-        added = spark.read.parquet(lookup_path).drop("epoch")
-    except Exception:
+    if not table_exists(spark, lookup_path):
         return snapshot_flights
+    added = spark.read.parquet(lookup_path).drop("epoch")
     return snapshot_flights.unionByName(added.select(*FLIGHTS.fieldNames()))

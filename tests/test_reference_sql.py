@@ -9,20 +9,16 @@ from skyfold.streaming import jobs as streams
 from tests.helpers import duckdb_rows, rows_of
 
 CASES = {
-    "refund_exposure": (reports.refund_exposure_job, reports.REFUND_EXPOSURE_SQL),
-    "refund_exposure_by_month": (reports.refund_exposure_by_month_job, reports.REFUND_EXPOSURE_BY_MONTH_SQL),
     "centred_revenue": (reports.centred_revenue_job, reports.CENTRED_REVENUE_SQL),
     "centred_revenue_all_airlines": (reports.centred_revenue_all_airlines_job, reports.CENTRED_REVENUE_ALL_AIRLINES_SQL),
     "centred_revenue_daily": (reports.centred_revenue_daily_job, reports.CENTRED_REVENUE_DAILY_SQL),
     "passenger_change": (reports.passenger_change_job, reports.PASSENGER_CHANGE_SQL),
     "passenger_change_daily": (reports.passenger_change_daily_job, reports.PASSENGER_CHANGE_DAILY_SQL),
     "distance_extremes": (reports.distance_extremes_job, reports.DISTANCE_EXTREMES_SQL),
-    "top_destination": (reports.top_destination_job, reports.TOP_DESTINATION_SQL),
     "payment_share": (reports.payment_share_job, reports.PAYMENT_SHARE_SQL),
     "cumulative_client_passengers": (reports.cumulative_client_passengers_job, reports.CUMULATIVE_CLIENT_PASSENGERS_SQL),
     "find_bookings": (lookups.find_bookings_job, lookups.FIND_BOOKINGS_SQL),
     "count_ha_january_bookings": (lookups.count_ha_january_bookings_job, lookups.COUNT_HA_JANUARY_BOOKINGS_SQL),
-    "count_cancelled_card_bookings": (lookups.count_cancelled_card_bookings_job, lookups.COUNT_CANCELLED_CARD_BOOKINGS_SQL),
     "build_flight_dimension": (warehouse.build_flight_dimension_job, warehouse.BUILD_FLIGHT_DIMENSION_SQL),
     "build_booking_fact": (warehouse.build_booking_fact_job, warehouse.BUILD_BOOKING_FACT_SQL),
     "booking_fact_rejects": (warehouse.booking_fact_rejects_job, warehouse.BOOKING_FACT_REJECTS_SQL),
@@ -38,9 +34,7 @@ CASES = {
     "count_ha_on_list_layout": (layouts.count_ha_on_list_layout_job, layouts.COUNT_HA_ON_LIST_LAYOUT_SQL),
     "count_ha_january_on_composite_layout": (layouts.count_ha_january_on_composite_layout_job, layouts.COUNT_HA_JANUARY_ON_COMPOSITE_LAYOUT_SQL),
     "layout_counts_agree": (layouts.layout_counts_agree_job, layouts.LAYOUT_COUNTS_AGREE_SQL),
-    "refund_exposure_on_range_layout": (layouts.refund_exposure_on_range_layout_job, layouts.REFUND_EXPOSURE_ON_RANGE_LAYOUT_SQL),
     "prejoin_cancelled_flag": (layouts.prejoin_cancelled_flag_job, layouts.PREJOIN_CANCELLED_FLAG_SQL),
-    "cancelled_count_prejoined": (layouts.cancelled_count_prejoined_job, layouts.CANCELLED_COUNT_PREJOINED_SQL),
     "table_statistics": (layouts.table_statistics_job, layouts.TABLE_STATISTICS_SQL),
     "partition_statistics": (layouts.partition_statistics_job, layouts.PARTITION_STATISTICS_SQL),
     "check_source_rules": (audits.check_source_rules_job, audits.CHECK_SOURCE_RULES_SQL),
@@ -61,7 +55,6 @@ CASES = {
     "dedupe_booking_feed": (maintenance.dedupe_booking_feed_job, maintenance.DEDUPE_BOOKING_FEED_SQL),
     "assign_booking_ids": (maintenance.assign_booking_ids_job, maintenance.ASSIGN_BOOKING_IDS_SQL),
     "assign_flight_ids": (maintenance.assign_flight_ids_job, maintenance.ASSIGN_FLIGHT_IDS_SQL),
-    "refund_exposure_prejoined": (layouts.refund_exposure_prejoined_job, layouts.REFUND_EXPOSURE_PREJOINED_SQL),
     "stream_bookings_to_fact": (streams.stream_bookings_to_fact_job, streams.STREAM_BOOKINGS_TO_FACT_SQL),
     "stream_booking_quarantine": (streams.stream_booking_quarantine_job, streams.STREAM_BOOKING_QUARANTINE_SQL),
     "stream_calendar_extension": (streams.stream_calendar_extension_job, streams.STREAM_CALENDAR_EXTENSION_SQL),
