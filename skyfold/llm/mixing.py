@@ -71,7 +71,7 @@ def schedule_slots(spark: SparkSession, targets: DataFrame, slots: int = SLOTS)
     covered = F.filter("ladder", lambda step: step["upper"] > F.col("point"))
     filled = (
         spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"), ladder.alias("ladder"))
-        .select("slot", F.coalesce(F.get(covered, F.lit(0)), F.element_at("ladder", -1))["turn"].alias("turn"))
+        .select("slot", F.coalesce(F.get(covered, F.lit(0)), F.try_element_at("ladder", F.lit(-1)))["turn"].alias("turn"))
         .filter("turn is not null")
     )
     return filled.withColumn("rank", F.row_number().over(Window.partitionBy("turn").orderBy("slot")) - 1)
@@ -159,10 +159,10 @@ def keep_mixed_documents(documents: DataFrame) -> DataFrame:
     """
     mixed = mix_documents(documents).groupBy("doc_id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
     times = mixed.select(
-        F.col("doc_id").alias("_id"), F.round(F.col("_taken") / F.col("_size")).cast("int").alias("_times")
+        F.col("doc_id").alias("_id"), F.round(F.try_divide("_taken", "_size")).cast("int").alias("_times")
     ).filter("_times > 0")
     return (
         documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-        .select(*[documents[c] for c in documents.columns])
+        .select(*[documents[f"`{c}`"] for c in documents.columns])
     )

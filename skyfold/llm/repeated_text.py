@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skyfold.llm.features import each_text
 from skyfold.llm.near_duplicates import _BYTE_VALUES, _ring, _scatter
@@ -255,10 +256,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     spans = repeated_spans(rows.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     joined = rows.join(spans, "doc_id", "left").select("row", "text", "spans")
-    kind = joined.schema["row"].dataType.simpleString()
-    return map_batches(
-        joined, _remove, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
-    )
+    numbers = ["n_bytes", "n_removed", "n_spans"]
+    schema = StructType([joined.schema["row"], *[StructField(c, LongType()) for c in numbers]])
+    return map_batches(joined, _remove, schema.add("kept_sha256", StringType()).add("kept_text", StringType()))
 
 
 def repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:

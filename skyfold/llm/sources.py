@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import skyfold
 from skyfold.session import run_dir
@@ -36,7 +37,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 _SENT_TO: set[str] = set()
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package sent to the executors once an application.
 
     The function may then come from a module that is not installed there.
