@@ -10,9 +10,10 @@ Documents with equal sets are one class from the start.  Within a band's
 bucket not all pairs are compared: each member meets the bucket's hub, the
 member that shares most buckets with others, which for copies of one
 original is close to that original.  Buckets that stay in many groups get
-further hubs.  What is still apart afterwards is compared member by member,
-but only across groups.  Every link is confirmed
-on the full sets.
+another hub.  What is still apart afterwards is compared member by member,
+but only across groups, and only where the shingles that no other such
+document holds leave enough to share.  Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85
 #: At a similarity of 0.85, all bands differ for one pair in a hundred thousand.
 BANDS, ROWS = 20, 5
-#: A bucket whose members are still in several groups gets another hub up to this often before all of them meet.
-HUB_TURNS = 8
+#: Buckets get up to this many hubs; later ones link few members that the first ones did not.
+HUB_TURNS = 2
+#: Shingles of a text whose coordinates are computed together.
+_TOGETHER = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -92,13 +95,16 @@ def shingle_set(data: np.ndarray) -> np.ndarray:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Circulant MinHash: coordinate k is the least second permutation of (shingle + k)."""
     places = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.empty(BANDS * ROWS, dtype=np.uint32)
-    for k in range(len(out)):
-        x = (places + np.uint32(k)) * np.uint32(0x85EBCA6B)
+    turns = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
+    least = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(places), _TOGETHER):
+        x = places[start : start + _TOGETHER] + turns
+        x *= np.uint32(0x85EBCA6B)
         x ^= x >> np.uint32(15)
         x *= np.uint32(0xC2B2AE35)
-        out[k] = (x ^ (x >> np.uint32(16))).min()
-    return out
+        x ^= x >> np.uint32(16)
+        least = np.minimum(least, x.min(axis=1))
+    return least
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +140,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, shingles in zip(batch.column("doc_id"), batch.column("shingles")):
+            hashes = np.frombuffer(shingles.as_buffer(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc_id.as_py())), pa.array(hashes)], names=["id", "shingle"])
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``id, own``: how many shingles of each set are in no other set."""
+    listed = map_batches(sets, _each_shingle, "id bigint, shingle bigint")
+    single = listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def _confirm(similarity: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,11 +233,21 @@ def near_duplicate_groups(
         F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("largest")
     ).filter("groups > 1").select("band", "value", F.col("largest.component").alias("largest"))
     apart = members.join(buckets, ["band", "value"])
-    near_size = (100 * F.least("x.size", "y.size")) >= similarity * F.greatest("x.size", "y.size")
+    own = _own_shingles(sets.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    details = classes.select(F.col("first_id").alias("id"), "bands").join(own, "id", "left")
+    apart = stored(
+        apart.join(details, "id").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own", "weight"), "apart"
+    )
+    most_shared = F.least("x.common", "y.common")
+    same_band = F.zip_with("x.bands", "y.bands", lambda a, b: a == b)
     across = apart.filter("component != largest").alias("x").join(
         apart.alias("y"),
         (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value"))
-        & (F.col("x.component") != F.col("y.component")) & near_size,
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
+        & (100 * most_shared >= similarity * (F.col("x.size") + F.col("y.size") - most_shared))
+        # a pair meets in the first band that it shares
+        & (F.array_position(same_band, True) == F.col("x.band") + 1),
     )
     more = confirmed(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     grouped = connected_components(links.union(more))
@@ -236,6 +266,6 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns."""
-    kept = near_duplicate_groups(documents).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One document of each near-duplicate group, with its own columns; documents without an id stay."""
+    kept = near_duplicate_groups(documents).filter("coalesce(kept, true)").select(F.col("doc_id").alias("kept_id")).distinct()
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
