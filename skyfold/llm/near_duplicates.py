@@ -154,6 +154,23 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return single.groupBy("id").agg(F.count("*").alias("own"))
 
 
+def _linkable(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``id, own`` of the members whose own shingles leave enough to share with another.
+
+    Without the members that cannot link, more shingles of the others are
+    their own, so a second look excludes more.
+    """
+    left = members.select("id", "size").distinct()
+    for _ in range(2):
+        own = _own_shingles(sets.join(left.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"))
+        left = stored(
+            left.select("id", "size").join(own, "id", "left").fillna(0, ["own"])
+            .filter(100 * (F.col("size") - F.col("own")) >= similarity * F.col("size")),
+            "linkable-members",
+        )
+    return left.select("id", "own")
+
+
 def _confirm(similarity: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,11 +250,8 @@ def near_duplicate_groups(
         F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("largest")
     ).filter("groups > 1").select("band", "value", F.col("largest.component").alias("largest"))
     apart = members.join(buckets, ["band", "value"])
-    own = _own_shingles(sets.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    details = classes.select(F.col("first_id").alias("id"), "bands").join(own, "id", "left")
-    apart = stored(
-        apart.join(details, "id").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own", "weight"), "apart"
-    )
+    details = classes.select(F.col("first_id").alias("id"), "bands").join(_linkable(apart, sets, similarity), "id")
+    apart = stored(apart.join(details, "id").withColumn("common", F.col("size") - F.col("own")).drop("own", "weight"), "apart")
     most_shared = F.least("x.common", "y.common")
     same_band = F.zip_with("x.bands", "y.bands", lambda a, b: a == b)
     across = apart.filter("component != largest").alias("x").join(
