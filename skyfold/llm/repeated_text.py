@@ -15,12 +15,18 @@ into its transform, and the transforms are merged: the interleaving of the
 two starts as one after the other and is refined symbol by symbol.  After 100
 rounds, suffixes still in one block share 100 bytes; these blocks are the
 repeated intervals, without a sort of all suffixes together.
+
+A passage that very many documents share has a different rim in each, too
+many to merge in one place.  Such contexts are cut into pieces of fewer
+windows.  The bytes that all windows of a piece have in common are a longer
+anchor, and the pieces go through the same steps as the contexts before them,
+down to pieces of a single window, which are equal or not.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +46,24 @@ _SPAN = LENGTH - ANCHOR + 1
 _PLACE_BITS = 24
 #: Windows of a very long text that are looked at together.
 _STRETCH = 1 << 22
-#: Contexts are merged in groups of about this many; an anchor's contexts stay together.
+#: Contexts are merged in groups of about this many; an anchor with more differing contexts has them cut into pieces.
 MERGED_TOGETHER = 300
+#: Windows of a piece, from step to step.
+PIECES = (8, 1)
+
 
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums before each byte, and what brings a difference of two to the hash of the bytes between."""
+    powers, inverse = _ring(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)]), inverse
 
-def contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's contexts: anchor hash, content hash, first window and number of windows."""
+
+def contexts(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A text's contexts: anchor hash, content hash, first window, number of windows and the anchor's place in the first."""
     found = []
     for base in range(0, max(0, len(data) - LENGTH + 1), _STRETCH):
         part = data[base : base + _STRETCH + LENGTH - 1]
-        powers, inverse = _ring(len(part) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[part] * powers[: len(part)], dtype=np.uint64)])
+        sums, inverse = _running_sums(part)
         n = len(part) - ANCHOR + 1
         hashes = _scatter((sums[ANCHOR:] - sums[:n]) * inverse[:n])
         low = np.uint64((1 << _PLACE_BITS) - 1)
@@ -64,31 +77,64 @@ def contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         count = np.diff(np.concatenate([first, [len(anchor)]]))
         end = first + count + LENGTH - 1
         content = _scatter((sums[end] - sums[first]) * inverse[first] + (anchor[first] - first).astype(np.uint64))
-        found.append((hashes[anchor[first]].view(np.int64), content.view(np.int64), first + base, count))
+        found.append((hashes[anchor[first]].view(np.int64), content.view(np.int64), first + base, count, anchor[first] - first))
     if not found:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All contexts; one that its own document holds before has the flag ``again``."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            rows, columns = batch.slice(start, 1000), []
-            for doc_id, data in zip(rows.column("doc_id").to_pylist(), each_text(rows)):
-                anchor, content, first, count = contexts(data)
-                again = np.ones(len(first), dtype=bool)
-                again[np.unique(content ^ (anchor * 3), return_index=True)[1]] = False
-                columns.append((np.full(len(first), doc_id), anchor, content, first, count, again))
-            if columns:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c), t) for c, t in zip(zip(*columns), _CONTEXT_TYPES)], names=_CONTEXT_NAMES
-                )
+def pieces(data: np.ndarray, wanted: list[dict], width: int) -> tuple[np.ndarray, ...]:
+    """Contexts of a text cut into pieces of up to ``width`` windows, in the form of ``contexts``.
 
-
-_CONTEXT_NAMES = ["doc_id", "anchor", "content", "first", "count", "again"]
-_CONTEXT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
-_CONTEXT_SCHEMA = "doc_id bigint, anchor bigint, content bigint, first bigint, count bigint, again boolean"
+    Cuts follow the anchor's place in a window, so equal windows come into
+    pieces that start and end alike.
+    """
+    first, count, place = np.array(sorted((w["first"], w["count"], w["place"]) for w in wanted), dtype=np.int64).T
+    at, least = first + place, place - count + 1
+    steps = place // width - least // width + 1
+    context = np.repeat(np.arange(len(first)), steps)
+    # from the last windows of a text to the first, the anchor's place rises; so steps fall
+    step = np.repeat(place // width + np.cumsum(steps) - steps, steps) - np.arange(len(context))
+    most = np.minimum(place[context], step * width + width - 1)
+    count = most - np.maximum(least[context], step * width) + 1
+    first = at[context] - most
+    # the bytes that lie in every window of a full piece
+    core = at[context] - step * width
+    anchor, content = np.empty(len(first), np.uint64), np.empty(len(first), np.uint64)
+    for stretch in np.unique(first // _STRETCH):
+        some, base = first // _STRETCH == stretch, stretch * _STRETCH
+        part = data[base : base + _STRETCH + 2 * LENGTH]
+        sums, inverse = _running_sums(part)
+        for out, start, size, mark in ((anchor, core, LENGTH - width + 1, step), (content, first, count + LENGTH - 1, most)):
+            start, end = start[some] - base, (start + size)[some] - base
+            out[some] = _scatter((sums[end] - sums[start]) * inverse[start] + mark[some].astype(np.uint64))
+    return anchor.view(np.int64), content.view(np.int64), first, count, most
+
+
+def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """List all contexts, or pieces of the wanted ones; one that its own document holds before has the flag ``again``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows, columns = batch.slice(start, 1000), []
+                wanted = rows.column("wanted").to_pylist() if width else [None] * rows.num_rows
+                for doc_id, some, data in zip(rows.column("doc_id").to_pylist(), wanted, each_text(rows)):
+                    anchor, content, *place = pieces(data, some, width) if width else contexts(data)
+                    again = np.ones(len(anchor), dtype=bool)
+                    again[np.unique(content ^ (anchor * 3), return_index=True)[1]] = False
+                    columns.append((np.full(len(anchor), doc_id), anchor, content, *place, again))
+                if columns:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(c), t) for c, t in zip(zip(*columns), _CONTEXT_TYPES)], names=_CONTEXT_NAMES
+                    )
+
+    return listed
+
+
+_CONTEXT_NAMES = ["doc_id", "anchor", "content", "first", "count", "place", "again"]
+_CONTEXT_TYPES = [pa.int64()] * 6 + [pa.bool_()]
+_CONTEXT_SCHEMA = "doc_id bigint, anchor bigint, content bigint, first bigint, count bigint, place bigint, again boolean"
 
 
 def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -213,26 +259,43 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _REMOVED = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Byte ranges ``doc_id, from, to`` (which may overlap) of ``doc_id, text`` rows that repeat earlier text."""
-    listed = map_batches(documents.filter("text is not null and doc_id is not null"), _list_contexts, _CONTEXT_SCHEMA)
+def _shared_places(listed: DataFrame) -> DataFrame:
+    """Contexts that repeat an earlier one as a whole, and those whose anchor has differing contexts (``variants``)."""
     once = listed.filter("not again")
     contents = once.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
     groups = contents.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("variants")).filter("total > 1")
     contents = stored(contents.join(groups, "anchor").select("anchor", "content", "first_doc", "variants"), "repeated-contexts")
-    seen = stored(
+    return stored(
         listed.join(contents, ["anchor", "content"], "left")
         .filter("again or first_doc is not null")
         .select(
-            "doc_id", "anchor", "first", "count", (F.col("again") | (F.col("doc_id") > F.col("first_doc"))).alias("repeat"), "variants"
+            "doc_id", "anchor", "first", "count", "place",
+            (F.col("again") | (F.col("doc_id") > F.col("first_doc"))).alias("repeat"), "variants",
         )
         .filter("repeat or variants > 1"),
         "context-places",
     )
-    whole = seen.filter("repeat").select("doc_id", F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
-    rims = seen.filter("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("wanted"))
+
+
+def _with_wanted(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """Documents that have some of these contexts, with a list of them."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count", "place")).alias("wanted"))
+    return documents.select("doc_id", "text").join(wanted, "doc_id")
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Byte ranges ``doc_id, from, to`` (which may overlap) of ``doc_id, text`` rows that repeat earlier text."""
+    seen = _shared_places(map_batches(documents.filter("text is not null and doc_id is not null"), _list_contexts(), _CONTEXT_SCHEMA))
+    places = seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER))
+    for width in PIECES:
+        crowded = seen.filter(~F.col("repeat") & (F.col("variants") > MERGED_TOGETHER))
+        if crowded.isEmpty():
+            break
+        seen = _shared_places(map_batches(_with_wanted(documents, crowded), _list_contexts(width), _CONTEXT_SCHEMA))
+        places = places.union(seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER)))
+    whole = places.filter("repeat").select("doc_id", F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
     cut = map_batches(
-        documents.select("doc_id", "text").join(rims, "doc_id"), _cut_out, "anchor bigint, doc_id bigint, first bigint, bytes binary"
+        _with_wanted(documents, places.filter("not repeat")), _cut_out, "anchor bigint, doc_id bigint, first bigint, bytes binary"
     )
     merged = map_batches(
         cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first"), _merge_groups, "doc_id bigint, from bigint, to bigint"

@@ -1,8 +1,10 @@
 import hashlib
+from collections import Counter
 
 import pytest
 
-from skyfold.llm.repeated_text import keep_new_text, remove_repeats
+from skyfold.llm import repeated_text
+from skyfold.llm.repeated_text import MERGED_TOGETHER, keep_new_text, remove_repeats
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -36,6 +38,21 @@ def test_removed_bytes_equal_brute_force(spark, rows):
     assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
 
 
+def test_merges_stay_small_when_many_documents_share_a_passage(spark, monkeypatch):
+    shared, merge = prose(50, 40), repeated_text._merge_groups
+    rows = [(i, prose(i, 12)[i % 7 :] + shared[i % 3 * 9 :] + prose(-i, 12)) for i in range(1, 4 * MERGED_TOGETHER)]
+
+    def merge_small_groups(batches):
+        batches = list(batches)
+        sizes = Counter(anchor for batch in batches for anchor in batch.column("anchor").to_pylist())
+        assert max(sizes.values(), default=0) <= MERGED_TOGETHER
+        return merge(batches)
+
+    monkeypatch.setattr(repeated_text, "_merge_groups", merge_small_groups)
+    found = remove_repeats(documents(spark, rows)).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
+
+
 def test_kept_documents_have_only_new_text(spark):
     docs = documents(spark, odd_rows())
     kept = keep_new_text(docs)
