@@ -119,11 +119,11 @@ def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatc
             for start in range(0, batch.num_rows, 1000):
                 rows, columns = batch.slice(start, 1000), []
                 wanted = rows.column("wanted").to_pylist() if width else [None] * rows.num_rows
-                for doc_id, some, data in zip(rows.column("doc_id").to_pylist(), wanted, each_text(rows)):
+                for doc_id, version, some, data in zip(*(rows.column(c).to_pylist() for c in _ROW), wanted, each_text(rows)):
                     anchor, content, *place = pieces(data, some, width) if width else contexts(data)
                     again = np.ones(len(anchor), dtype=bool)
                     again[np.unique(content ^ (anchor * 3), return_index=True)[1]] = False
-                    columns.append((np.full(len(anchor), doc_id), anchor, content, *place, again))
+                    columns.append((np.full(len(anchor), doc_id), np.full(len(anchor), version), anchor, content, *place, again))
                 if columns:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(c), t) for c, t in zip(zip(*columns), _CONTEXT_TYPES)], names=_CONTEXT_NAMES
@@ -132,9 +132,13 @@ def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatc
     return listed
 
 
-_CONTEXT_NAMES = ["doc_id", "anchor", "content", "first", "count", "place", "again"]
-_CONTEXT_TYPES = [pa.int64()] * 6 + [pa.bool_()]
-_CONTEXT_SCHEMA = "doc_id bigint, anchor bigint, content bigint, first bigint, count bigint, place bigint, again boolean"
+#: What tells rows apart: rows that share an id have versions by their texts.
+_ROW = ["doc_id", "version"]
+_CONTEXT_NAMES = [*_ROW, "anchor", "content", "first", "count", "place", "again"]
+_CONTEXT_TYPES = [pa.int64()] * 7 + [pa.bool_()]
+_CONTEXT_SCHEMA = (
+    "doc_id bigint, version bigint, anchor bigint, content bigint, first bigint, count bigint, place bigint, again boolean"
+)
 
 
 def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -177,14 +181,17 @@ def merge_transforms(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.
     return positions, block
 
 
-def repeats_among(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Byte ranges (document, start, end) of windows of these contexts that start earlier in another."""
+def repeats_among(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int, int]]:
+    """Byte ranges (document, version, start, end) of windows of these contexts that start earlier in another.
+
+    Versions of a document do not count as earlier than each other.
+    """
     half = (len(rows) + 1) // 2
     shards, owner = [], []
     for part in (rows[:half], rows[half:]):
         # 0xFF stands in no UTF-8 text
-        shards.append(np.frombuffer(b"".join(text + b"\xff" for _, _, text in part) or b"\xff", np.uint8))
-        owner.append([len(text) + 1 for _, _, text in part] or [1])
+        shards.append(np.frombuffer(b"".join(text + b"\xff" for *_, text in part) or b"\xff", np.uint8))
+        owner.append([len(text) + 1 for *_, text in part] or [1])
     sizes = np.concatenate(owner)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     positions, block = merge_transforms(shards)
@@ -192,18 +199,24 @@ def repeats_among(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int
     offset = positions - starts[context]
     whole = (offset + LENGTH < sizes[context]) & (context < len(rows))
     context, offset, block = context[whole], offset[whole], block[whole]
-    doc = np.array([r[0] for r in rows], dtype=np.int64)[context]
-    start = np.array([r[1] for r in rows], dtype=np.int64)[context] + offset
-    order = np.lexsort((start, doc, block))
-    later = np.concatenate([[False], block[order][1:] == block[order][:-1]])
+    doc, version, start = (np.array([r[i] for r in rows], dtype=np.int64)[context] for i in range(3))
+    start += offset
+    order = np.lexsort((start, version, doc, block))
+    doc, version, start, block = doc[order], version[order], start[order], block[order]
+    new_block = np.concatenate([[True], block[1:] != block[:-1]])[: len(block)]
+    new_row = new_block | np.concatenate([[True], (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])])[: len(block)]
+    of_block, of_row = (np.flatnonzero(new)[np.cumsum(new) - 1] for new in (new_block, new_row))
+    later = (doc > doc[of_block]) | (start > start[of_row])
     # in rows of one document, neighbouring windows join into one range
-    doc, start = doc[order][later], start[order][later]
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
+    doc, version, start = doc[later], version[later], start[later]
+    order = np.lexsort((start, version, doc))
+    doc, version, start = doc[order], version[order], start[order]
     if len(doc):
-        new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)]))
+        new = np.flatnonzero(
+            np.concatenate([[True], (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]) | (start[1:] > start[:-1] + 1)])
+        )
         last = np.concatenate([new[1:] - 1, [len(doc) - 1]])
-        yield from zip(doc[new].tolist(), start[new].tolist(), (start[last] + LENGTH).tolist())
+        yield from zip(doc[new].tolist(), version[new].tolist(), start[new].tolist(), (start[last] + LENGTH).tolist())
 
 
 def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,17 +224,19 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def merged(rows: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in zip(*repeats_among(rows))] or [pa.array([], pa.int64())] * 3,
-            names=["doc_id", "from", "to"],
+            [pa.array(c, pa.int64()) for c in zip(*repeats_among(rows))] or [pa.array([], pa.int64())] * 4,
+            names=[*_ROW, "from", "to"],
         )
 
     rows, last = [], None
     for batch in batches:
-        for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc_id", "first", "bytes"))):
+        for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", *_ROW, "first", "bytes"))):
             if anchor != last and len(rows) >= MERGED_TOGETHER:
                 yield merged(rows)
                 rows = []
-            rows.append(tuple(row))
+            # equal rows list the same contexts; once is enough
+            if anchor != last or row != rows[-1]:
+                rows.append(row)
             last = anchor
     if rows:
         yield merged(rows)
@@ -230,13 +245,13 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (anchor, doc_id, first, data[first : first + count + LENGTH - 1].tobytes())
-            for doc_id, wanted, data in zip(batch.column("doc_id").to_pylist(), batch.column("wanted").to_pylist(), each_text(batch))
+            (anchor, doc_id, version, first, data[first : first + count + LENGTH - 1].tobytes())
+            for doc_id, version, wanted, data in zip(*(batch.column(c).to_pylist() for c in (*_ROW, "wanted")), each_text(batch))
             for anchor, first, count in ((w["anchor"], w["first"], w["count"]) for w in wanted)
         ]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        columns = zip(*rows) if rows else [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "doc_id", "first", "bytes"])
+        types = [pa.int64()] * 4 + [pa.binary()]
+        columns = zip(*rows) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", *_ROW, "first", "bytes"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +284,7 @@ def _shared_places(listed: DataFrame) -> DataFrame:
         listed.join(contents, ["anchor", "content"], "left")
         .filter("again or first_doc is not null")
         .select(
-            "doc_id", "anchor", "first", "count", "place",
+            *_ROW, "anchor", "first", "count", "place",
             (F.col("again") | (F.col("doc_id") > F.col("first_doc"))).alias("repeat"), "variants",
         )
         .filter("repeat or variants > 1"),
@@ -279,12 +294,12 @@ def _shared_places(listed: DataFrame) -> DataFrame:
 
 def _with_wanted(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Documents that have some of these contexts, with a list of them."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count", "place")).alias("wanted"))
-    return documents.select("doc_id", "text").join(wanted, "doc_id")
+    wanted = places.groupBy(*_ROW).agg(F.collect_set(F.struct("anchor", "first", "count", "place")).alias("wanted"))
+    return documents.select(*_ROW, "text").join(wanted, _ROW)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Byte ranges ``doc_id, from, to`` (which may overlap) of ``doc_id, text`` rows that repeat earlier text."""
+    """Byte ranges ``doc_id, version, from, to`` (which may overlap) of ``doc_id, version, text`` rows that repeat earlier text."""
     seen = _shared_places(map_batches(documents.filter("text is not null and doc_id is not null"), _list_contexts(), _CONTEXT_SCHEMA))
     places = seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER))
     for width in PIECES:
@@ -293,12 +308,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             break
         seen = _shared_places(map_batches(_with_wanted(documents, crowded), _list_contexts(width), _CONTEXT_SCHEMA))
         places = places.union(seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER)))
-    whole = places.filter("repeat").select("doc_id", F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
+    whole = places.filter("repeat").select(*_ROW, F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
     cut = map_batches(
-        _with_wanted(documents, places.filter("not repeat")), _cut_out, "anchor bigint, doc_id bigint, first bigint, bytes binary"
+        _with_wanted(documents, places.filter("not repeat")), _cut_out,
+        "anchor bigint, doc_id bigint, version bigint, first bigint, bytes binary",
     )
     merged = map_batches(
-        cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first"), _merge_groups, "doc_id bigint, from bigint, to bigint"
+        cut.repartition("anchor").sortWithinPartitions("anchor", *_ROW, "first"), _merge_groups,
+        "doc_id bigint, version bigint, from bigint, to bigint",
     )
     return whole.union(merged)
 
@@ -315,10 +332,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_column]).alias("row"),
-        F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"),
+        F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"),
     )
-    spans = repeated_spans(rows.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    joined = rows.join(spans, "doc_id", "left").select("row", "text", "spans")
+    spans = repeated_spans(rows.select(*_ROW, "text")).groupBy(*_ROW).agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    joined = rows.join(spans, _ROW, "left").select("row", "text", "spans")
     numbers = ["n_bytes", "n_removed", "n_spans"]
     schema = StructType([joined.schema["row"], *[StructField(c, LongType()) for c in numbers]])
     return map_batches(joined, _remove, schema.add("kept_sha256", StringType()).add("kept_text", StringType()))

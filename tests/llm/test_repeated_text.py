@@ -53,6 +53,15 @@ def test_merges_stay_small_when_many_documents_share_a_passage(spark, monkeypatc
     assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
 
 
+def test_rows_that_share_an_id_keep_text_that_stands_nowhere_else(spark):
+    passage = prose(60, 6)[:40]
+    one, other = prose(61) + passage + prose(62), prose(63) + passage + prose(64)
+    version = prose(65) + one[200:500] + prose(66)
+    rows = [(7, one), (7, one), (8, other), (7, version), (9, prose(67) + one[150:400])]
+    kept = sorted((r["doc_id"], r["text"]) for r in keep_new_text(documents(spark, rows)).collect())
+    assert kept == sorted([*rows[:4], (9, prose(67))])
+
+
 def test_kept_documents_have_only_new_text(spark):
     docs = documents(spark, odd_rows())
     kept = keep_new_text(docs)
