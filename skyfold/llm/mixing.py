@@ -6,7 +6,9 @@ covers that point fills it.  The points spread so evenly that every stretch
 of the schedule, not only the whole, comes close to the weights.  Each
 source lines up its documents in a shuffled order that depends on the data
 alone; the r-th of its slots takes the r-th block of tokens of that line,
-which starts over when it ends.
+which starts over when it ends.  A source gives exactly its target, however
+large the blocks are: its last block may be short, and the few blocks for
+which it got no slot follow at the end of the schedule.
 
 Counting words is the only work on texts.  Everything after it runs on one
 small row a document; running totals are taken within hash ranges of a
@@ -110,12 +112,17 @@ def mix_documents(
     schedule = stored(schedule_slots(spark, targets, slots), "mix-schedule")
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, -(-total // slots))
-    # each source takes as many blocks as it has slots, so with one word a slot a small corpus goes round the schedule short
-    used = F.col("slot") < -(-total // block)
-    taken = schedule.filter(used).groupBy("turn").agg((F.count("*") * block).alias("blocks"))
-    plan = targets.join(taken, "turn", "left").withColumn(
-        "taken_from_source", F.least(F.coalesce("blocks", F.lit(0)), MOST_REPEATS * F.col("source_size"))
-    ).drop("blocks")
+    length = -(-total // block)
+    schedule = schedule.filter(F.col("slot") < length)
+    given = schedule.groupBy("turn").agg(F.count("*").alias("given"))
+    plan = targets.join(given, "turn", "left").withColumn(
+        "taken_from_source", F.least(F.round("target").cast("bigint"), MOST_REPEATS * F.col("source_size"))
+    )
+    plan = stored(plan.withColumn("given", F.coalesce("given", F.lit(0))), "mix-plan")
+    blocks = F.ceil(F.col("taken_from_source") / block)
+    late = plan.filter(blocks > F.col("given")).select("turn", F.explode(F.sequence("given", blocks - 1)).alias("rank"))
+    late = late.select((length - 1 + F.row_number().over(Window.orderBy("rank", "turn"))).alias("slot"), "turn", "rank")
+    schedule = schedule.unionByName(late)
 
     ranged = sized.withColumn("range", F.shiftrightunsigned("place", 64 - RANGES.bit_length() + 1))
     ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -140,7 +147,7 @@ def mix_documents(
             F.floor(start / block).alias("rank"),
         )
     )
-    return mixed.join(schedule.filter(used), ["turn", "rank"], "left").select(
+    return mixed.join(schedule, ["turn", "rank"], "left").select(
         "doc_id", "source", "place", "size", "source_size", "target", "taken",
         F.when(F.col("taken") > 0, F.col("slot")).alias("first_slot"),
     )

@@ -35,6 +35,19 @@ def test_sources_meet_their_targets_and_reruns_agree(spark):
     assert again == {r["doc_id"]: r["taken"] for r in mixed}
 
 
+def test_small_sources_meet_their_targets_when_blocks_are_large(spark):
+    rows = [(i, prose(i, 100), "en", "books" if i % 2 else "code") for i in range(200)]
+    rows += [(500, prose(500, 30), "en", None), (501, prose(501, 20), "en", None), (502, prose(502, 70), "en", "web")]
+    mixed = mix_documents(documents(spark, rows), slots=16).collect()
+    taken, targets = defaultdict(int), {}
+    for r in mixed:
+        taken[r["source"]] += r["taken"]
+        targets[r["source"]] = r["target"]
+        assert (r["first_slot"] is not None) == (r["taken"] > 0)
+    assert taken == {source: round(target) for source, target in targets.items()}
+    assert taken[None] == 150 and taken["web"] == 210
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = documents(spark, odd_rows())
     kept = keep_mixed_documents(docs)
