@@ -59,7 +59,8 @@ FAMILIES = [
     ("ofl", "font", ["sil? open font license"], ["1.0", "1.1"]),
     ("osl", "open", ["open software license"], ["1.0", "2.0", "2.1", "3.0"]),
     ("afl", "academic", ["academic free license"], ["1.1", "1.2", "2.0", "2.1", "3.0"]),
-    ("psf", "python", ["python software foundation license", "psf license"], ["2.0"]),
+    ("psf", "python", ["python software foundation license"], ["2.0"]),
+    ("psf", "psf", ["psf license"], ["2.0"]),
     ("php", "php", ["php license"], ["3.0", "3.01"]),
     ("zpl", "zope", ["zope public license"], ["1.1", "2.0", "2.1"]),
     ("lppl", "latex", ["latex project public license"], ["1.0", "1.1", "1.2", "1.3"]),
@@ -68,7 +69,8 @@ FAMILIES = [
     ("cecill", "cecill", ["cecill"], ["1.0", "1.1", "2.0", "2.1"]),
     ("odbl", "database", ["open database license"], ["1.0"]),
     ("odc-by", "attribution", ["open data commons attribution license"], ["1.0"]),
-    ("bsd-2-clause", "bsd", ["bsd 2 clause", "simplified bsd", "freebsd license"], []),
+    ("bsd-2-clause", "bsd", ["bsd 2 clause", "simplified bsd"], []),
+    ("bsd-2-clause", "freebsd", ["freebsd license"], []),
     ("bsd-3-clause", "bsd", ["bsd 3 clause", "new bsd", "modified bsd"], []),
     ("bsd-4-clause", "bsd", ["bsd 4 clause", "original bsd"], []),
     ("bsd", "bsd", ["bsd license", "bsd style license"], []),

@@ -1,6 +1,6 @@
 import re
 
-from skyfold.llm.license_scan import BASE_PHRASES, scan_licenses
+from skyfold.llm.license_scan import BASE_PHRASES, license_rules, scan_licenses
 from tests.llm.rows import documents, odd_rows, prose
 
 TEXTS = {
@@ -11,6 +11,8 @@ TEXTS = {
     24: ("limit license, apaches license, cc bypass", "", set()),
     25: ("mit license mit license", "mit", {"mit"}),
     26: ("under the 3-clause terms: BSD 3-Clause", "", {"bsd-3-clause"}),
+    27: ("FreeBSD License", "", {"bsd-2-clause"}),
+    28: ("PSF License 2.0", "", {"psf-2.0"}),
 }
 
 
@@ -30,3 +32,9 @@ def test_base_places_equal_a_plain_search_and_labels_are_the_most_specific(spark
     for doc_id, (_, base, labels) in TEXTS.items():
         assert found[doc_id]["base_labels"] == base
         assert set(filter(None, found[doc_id]["labels"].split(","))) == labels, doc_id
+
+
+def test_every_rule_needs_its_keyword():
+    for keyword, expression, label in license_rules():
+        required = re.sub(r"\(\?:[^()]*\)\??", "", expression)
+        assert rf"\d+:{keyword} " in required, (label, expression)
