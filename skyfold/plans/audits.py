@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators.calendar import year_calendar
@@ -47,7 +47,7 @@ from skyfold.plans.warehouse import (
 )
 from skyfold.schemas import BOOKINGS, FACT_KEY, PRIMARY_KEYS
 from skyfold.session import run_dir
-from skyfold.sources.sinks import write_table
+from skyfold.sources.sinks import write_table, write_tables
 from skyfold.sources.tables import read_sources
 
 # Source system rules (NOT NULL and CHECK constraints of the source tables).
@@ -221,20 +221,25 @@ def foreign_key_orphans(
     )
 
 
-def new_row_orphans(
-    new_rows: DataFrame, parents: dict[str, DataFrame], constraints: list[ForeignKeyConstraint]
+def row_orphans(
+    rows: DataFrame, parents: dict[str, DataFrame], constraints: list[ForeignKeyConstraint]
 ) -> DataFrame:
-    """One row per (rezervare_id, constraint) for new fact rows whose non-NULL
-    foreign key has no parent; history is not read."""
-    frames = []
-    for fk in constraints:
-        keys = parents[fk.parent_table].select(F.col(fk.parent_key).alias(fk.column))
-        frames.append(
-            new_rows.filter(F.col(fk.column).isNotNull())
-            .join(keys, fk.column, "left_anti")
-            .select("rezervare_id", F.lit(fk.name).alias("constraint_name"))
-        )
-    return reduce(DataFrame.unionByName, frames)
+    """One row per (rezervare_id, constraint) for rows whose non-NULL foreign
+    key has no parent.
+
+    All keys are checked in one pass: each row lists its key values, and
+    those among the parents' keys are taken out by one anti join.  Values
+    compare as text, which is exact for ids and codes.
+    """
+    def value(name: str, column: Column) -> Column:
+        return F.struct(F.lit(name).alias("constraint_name"), column.cast("string").alias("value"))
+
+    listed = rows.select("rezervare_id", F.inline(F.array(*[value(fk.name, F.col(fk.column)) for fk in constraints])))
+    keys = [parents[fk.parent_table].select(F.inline(F.array(value(fk.name, F.col(fk.parent_key))))) for fk in constraints]
+    orphans = listed.filter(F.col("value").isNotNull()).join(
+        reduce(DataFrame.unionByName, keys), ["constraint_name", "value"], "left_anti"
+    )
+    return orphans.select("rezervare_id", "constraint_name")
 
 
 #: Which rows a constraint mode checks: (existing rows, newly added rows).
@@ -257,11 +262,10 @@ def enforce_foreign_keys(
     (rezervare_id, constraint_name) broken.  Rows a mode leaves unchecked are
     never read."""
     frames = []
-    for fk in constraints:
-        check_old, check_new = MODE_CHECKS[fk.mode]
-        targets = [df for df, wanted in ((history, check_old), (new_rows, check_new)) if wanted and df is not None]
-        for rows in targets:
-            frames.append(new_row_orphans(rows, parents, [fk]))
+    for rows, age in ((history, 0), (new_rows, 1)):
+        checked = [fk for fk in constraints if MODE_CHECKS[fk.mode][age]]
+        if rows is not None and checked:
+            frames.append(row_orphans(rows, parents, checked))
     if not frames:
         spark = new_rows.sparkSession
         return spark.createDataFrame([], "rezervare_id bigint, constraint_name string")
@@ -380,9 +384,16 @@ def check_source_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_warehouse_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bookings on existing flights breaking the warehouse CHECK constraints."""
+    """Bookings on existing flights breaking the warehouse CHECK constraints.
+
+    Both halves are written: the valid bookings, and the quarantined ones
+    with the names of the constraints they break, from which the report is read.
+    """
     src = read_sources(spark, sf_dir)
-    return warehouse_rule_violations(src.bookings, src.flights)
+    out = run_dir(spark, "warehouse-rules")
+    halves = dict(zip(("valid", "quarantined"), warehouse_rule_split(src.bookings, src.flights)))
+    written = write_tables({name: (rows, f"{out}/{name}") for name, rows in halves.items()})
+    return written["quarantined"].select("rezervare_id", F.explode("errors").alias("constraint_name"))
 
 
 def conform_source_types_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from skyfold.operators.cascade import ForeignKey, cascade_delete
 from skyfold.operators.dedupe import first_delivery
 from skyfold.operators.keys import assign_keys
+from skyfold.plans.warehouse import load_warehouse, table_rows_sql
 from skyfold.session import run_dir
+from skyfold.sources.sinks import compare_snapshots, current_snapshot, write_table, write_tables
 from skyfold.sources.tables import read_sources
 
 #: Cascading foreign keys of the source system (ON DELETE CASCADE).
@@ -52,13 +54,14 @@ def delete_with_cascade(
     return spark.read.parquet(f"{out}/removed")
 
 
-def busiest_departure_airport(flights: DataFrame) -> Column:
-    """The airport that is the departure of most flights (ties: smallest code),
-    as a literal; a one-row aggregate."""
+def busiest_departure_airport(flights: DataFrame, airports: DataFrame) -> Column:
+    """The airport in ``airports`` that is the departure of most flights (ties:
+    smallest code), as a literal; a one-row aggregate."""
+    known = airports.select(F.col("destinatie_id").alias("locatie_plecare_id"))
     row = (
-        flights.filter(F.col("locatie_plecare_id").isNotNull())
-        .groupBy("locatie_plecare_id")
+        flights.groupBy("locatie_plecare_id")
         .agg(F.count(F.lit(1)).alias("n"))
+        .join(known, "locatie_plecare_id", "left_semi")
         .orderBy(F.desc("n"), F.asc("locatie_plecare_id"))
         .first()
     )
@@ -67,7 +70,8 @@ def busiest_departure_airport(flights: DataFrame) -> Column:
 
 def cascade_delete_airport_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete the busiest departure airport, its flights and their bookings."""
-    airport = busiest_departure_airport(read_sources(spark, sf_dir).flights)
+    src = read_sources(spark, sf_dir)
+    airport = busiest_departure_airport(src.flights, src.airports)
     return delete_with_cascade(
         spark, sf_dir, "airports", F.col("destinatie_id") == airport,
         ["airports", "flights", "bookings"], run_dir(spark, "delete-airport"),
@@ -98,6 +102,65 @@ def cascade_delete_payment_method_job(spark: SparkSession, sf_dir: str) -> DataF
     )
 
 
+def withdraw_cabin_class(spark: SparkSession, sf_dir: str, cabin_class: int, root: str) -> DataFrame:
+    """Delete a cabin class and its bookings, and reload the warehouse without them.
+
+    The remaining source rows are written under ``root`` and loaded into a
+    new published snapshot.  Returns its table counts next to those of the
+    snapshot before.
+    """
+    src = read_sources(spark, sf_dir)
+    load_warehouse(spark, src, root)
+    before = current_snapshot(spark, root).select("snapshot_id").first()[0]
+    tables = {name: src[name] for name in ("cabin_classes", "bookings")}
+    left = cascade_delete(tables, "cabin_classes", F.col("clasa_zbor_id") == cabin_class, SOURCE_FOREIGN_KEYS).remaining
+    written = write_tables({name: (rows, f"{root}/source/{name}.parquet") for name, rows in left.items()})
+    load_warehouse(spark, src.replaced(written), root)
+    after = current_snapshot(spark, root).select("snapshot_id").first()[0]
+    return compare_snapshots(spark, root, before, after)
+
+
+def withdraw_cabin_class_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Withdraw cabin class 1 (first class); rows of each warehouse table before and after."""
+    return withdraw_cabin_class(spark, sf_dir, 1, run_dir(spark, "withdraw-class"))
+
+
+def duplicate_travellers(travellers: DataFrame) -> DataFrame:
+    """``client_id, kept_client_id`` of travellers registered again under a larger id.
+
+    People are the same if names and e-mail agree but for case and outer spaces.
+    """
+    person = [F.lower(F.trim(c)).alias(c) for c in ("nume", "prenume", "email")]
+    people = travellers.select("client_id", F.xxhash64(*person).alias("bucket"), F.struct(*person).alias("person"))
+    kept = people.groupBy("bucket", "person").agg(F.min("client_id").alias("kept_client_id"), F.count("*").alias("n")).filter("n > 1")
+    return people.join(kept, ["bucket", "person"]).filter("client_id > kept_client_id").select("client_id", "kept_client_id")
+
+
+def merge_duplicate_travellers(travellers: DataFrame, bookings: DataFrame, out: str) -> DataFrame:
+    """Write travellers without the repeated ones, and all bookings with the ids that stay.
+
+    Returns ``client_id, kept_client_id, moved_bookings`` of each traveller
+    merged away.  Only bookings of those travellers change; an account with
+    very many bookings meets at most one row of the merged ids, so its part
+    of the join can be split.
+    """
+    merged = write_table(duplicate_travellers(travellers), f"{out}/merged")
+    gone = merged.select("client_id").distinct()
+    moved = bookings.join(merged.distinct(), "client_id", "left").withColumn("client_id", F.coalesce("kept_client_id", "client_id"))
+    write_tables({
+        "travellers": (travellers.join(gone, "client_id", "left_anti").select(*travellers.columns), f"{out}/travellers.parquet"),
+        "bookings": (moved.select(*bookings.columns), f"{out}/bookings.parquet"),
+    })
+    counts = bookings.groupBy("client_id").agg(F.count("*").alias("moved_bookings"))
+    return merged.join(counts, "client_id", "left").fillna(0, ["moved_bookings"])
+
+
+def merge_duplicate_travellers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge travellers registered more than once and move their bookings."""
+    src = read_sources(spark, sf_dir)
+    return merge_duplicate_travellers(src.travellers, src.bookings, run_dir(spark, "merge-travellers"))
+
+
 def dedupe_booking_feed(feed: DataFrame) -> DataFrame:
     """One row per booking id: its earliest delivery, with the delivery count."""
     first = first_delivery(feed, "rezervare_id", ["received_at", "batch_id"], count_column="deliveries")
@@ -147,7 +210,7 @@ def assign_booking_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CASCADE_DELETE_AIRPORT_SQL = """
 WITH target AS (
-    SELECT locatie_plecare_id AS airport FROM flights WHERE locatie_plecare_id IS NOT NULL
+    SELECT locatie_plecare_id AS airport FROM flights WHERE locatie_plecare_id IN (SELECT destinatie_id FROM airports)
     GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
 ), gone_flights AS (
     SELECT zbor_id FROM flights
@@ -211,3 +274,19 @@ SELECT zbor_id,
         + row_number() OVER (ORDER BY first_received, zbor_id))::BIGINT AS new_id
 FROM first_seen
 """
+
+MERGE_DUPLICATE_TRAVELLERS_SQL = """
+WITH people AS (
+    SELECT client_id, min(client_id) OVER (PARTITION BY lower(trim(nume, ' ')), lower(trim(prenume, ' ')), lower(trim(email, ' '))) AS kept_client_id
+    FROM travellers
+)
+SELECT client_id, kept_client_id, (SELECT count(*) FROM bookings b WHERE b.client_id = people.client_id) AS moved_bookings
+FROM people WHERE client_id > kept_client_id
+"""
+
+WITHDRAW_CABIN_CLASS_SQL = f"""
+WITH left_classes AS (SELECT * FROM cabin_classes WHERE clasa_zbor_id <> 1),
+left_bookings AS (SELECT * FROM bookings WHERE clasa_zbor_id IS DISTINCT FROM 1)
+SELECT table_name, b.rows AS rows_before, a.rows AS rows_after
+FROM ({table_rows_sql("bookings", "flights")}) b JOIN ({table_rows_sql("left_bookings", "flights", "left_classes")}) a USING (table_name)
+"""

@@ -167,6 +167,12 @@ def booking_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     return rules.unionByName(null_flight).unionByName(unknown_flight).distinct()
 
 
+def waiting_bookings(bookings: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The bookings that were rejected because their flight is unknown."""
+    unknown = rejects.filter(F.col("reason") == "unknown_flight").select("rezervare_id")
+    return bookings.join(unknown, "rezervare_id", "left_semi")
+
+
 def copy_dimensions(src: Sources) -> dict[str, DataFrame]:
     """The four dimensions copied unchanged, under their warehouse names."""
     return {
@@ -219,20 +225,20 @@ def warehouse_calendar(
     return bulk, with_calendar_attributes(minutes.filter(outside))
 
 
+def _with_feed(loaded: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+    """Loaded rows plus each new id of the feed, as its first delivery; a loaded id keeps its row."""
+    new = first_delivery(feed, key, ["received_at", "batch_id"]).select(*loaded.columns)
+    return loaded.unionByName(new.join(loaded.select(key), key, "left_anti").select(*loaded.columns))
+
+
 def distinct_flights(flights: DataFrame, flight_feed: DataFrame) -> DataFrame:
-    """Snapshot flights plus feed flights, each feed flight once."""
-    feed = first_delivery(
-        flight_feed, "zbor_id", ["received_at", "batch_id"]
-    ).select(*FLIGHTS.fieldNames())
-    return flights.unionByName(feed)
+    """Snapshot flights plus feed flights, each flight once."""
+    return _with_feed(flights.select(*FLIGHTS.fieldNames()), flight_feed, "zbor_id")
 
 
 def distinct_bookings(bookings: DataFrame, booking_feed: DataFrame) -> DataFrame:
-    """Snapshot bookings plus feed bookings, each feed booking once."""
-    feed = first_delivery(
-        booking_feed, "rezervare_id", ["received_at", "batch_id"]
-    ).select(*BOOKINGS.fieldNames())
-    return bookings.unionByName(feed)
+    """Snapshot bookings plus feed bookings, each new booking once."""
+    return _with_feed(bookings.select(*BOOKINGS.fieldNames()), booking_feed, "rezervare_id")
 
 
 WAREHOUSE_TABLES = [
@@ -250,18 +256,23 @@ class RejectedBookings(ValueError):
     """A strict load found bookings that break the warehouse rules."""
 
 
-def load_warehouse(spark: SparkSession, sf_dir: str, root: str, strict: bool = False) -> DataFrame:
+def load_warehouse(spark: SparkSession, source: str | Sources, root: str, strict: bool = False) -> DataFrame:
     """Full load of the source snapshot into a new, published warehouse snapshot.
 
     Writes the seven warehouse tables and the rejected bookings into a new
-    snapshot folder, then publishes it.  Returns (table_name, rows).  By
+    snapshot folder, then publishes it.  Next to the fact, which has no
+    booking ids, lie the ids of all source bookings, and the bookings whose
+    flight may still arrive in the flight feed.  Returns (table_name, rows).  By
     default rejected bookings are quarantined next to the fact; ``strict``
     fails the load instead (before publishing) when there are any.
     """
-    src = read_sources(spark, sf_dir)
+    src = read_sources(spark, source) if isinstance(source, str) else source
     sid = new_snapshot_id()
     base = snapshot_dir(root, sid)
-    side_tables = {"zbor": (flight_dimension(src.flights), f"{base}/zbor")}
+    side_tables = {
+        "zbor": (flight_dimension(src.flights), f"{base}/zbor"),
+        "rezervare_ids": (src.bookings.select("rezervare_id"), f"{base}/rezervare_ids"),
+    }
     side_tables.update(
         {name: (df.coalesce(1), f"{base}/{name}") for name, df in copy_dimensions(src).items()}
     )
@@ -278,6 +289,7 @@ def load_warehouse(spark: SparkSession, sf_dir: str, root: str, strict: bool = F
             }
         )
         side.result()
+    write_table(waiting_bookings(src.bookings, after_fact["rezervare_rejects"]), f"{base}/rezervare_waiting")
     if strict and not after_fact["rezervare_rejects"].isEmpty():
         raise RejectedBookings(f"bookings break the warehouse rules; see {base}/rezervare_rejects")
     manifest = publish_snapshot(spark, root, sid, WAREHOUSE_TABLES)
@@ -386,12 +398,8 @@ def apply_booking_delta_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact over snapshot plus de-duplicated feed bookings, keyed by booking id."""
     src = read_sources(spark, sf_dir)
     flights = distinct_flights(src.flights, src.flight_feed)
-    delta = first_delivery(src.booking_feed, "rezervare_id", ["received_at", "batch_id"]).select(
-        *BOOKINGS.fieldNames()
-    )
     # no fact is written yet: add the new bookings to the old ones and look all flights up at once
-    fresh = delta.join(src.bookings.select("rezervare_id"), "rezervare_id", "left_anti")
-    return booking_fact(src.bookings.unionByName(fresh), flights, keep_booking_id=True)
+    return booking_fact(distinct_bookings(src.bookings, src.booking_feed), flights, keep_booking_id=True)
 
 
 def january_2015() -> tuple[dt.datetime, dt.datetime]:
@@ -526,18 +534,20 @@ WITH all_flights AS (
     SELECT zbor_id, operator_id, aeronava_id, durata, distanta, total_locuri, anulat,
            data_plecare, data_sosire, locatie_plecare_id, locatie_sosire_id
     FROM (SELECT *, row_number() OVER (PARTITION BY zbor_id ORDER BY received_at, batch_id) AS rn
-          FROM flight_feed)
-    WHERE rn = 1
+          FROM flight_feed) AS flight_feed
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM flights f WHERE f.zbor_id = flight_feed.zbor_id)
 ), feed_bookings AS (
     SELECT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
            suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id
     FROM (SELECT *, row_number() OVER (PARTITION BY rezervare_id ORDER BY received_at, batch_id) AS rn
           FROM booking_feed)
     WHERE rn = 1
+), new_bookings AS (
+    SELECT * FROM feed_bookings n WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.rezervare_id = n.rezervare_id)
 ), all_bookings AS (
     SELECT rezervare_id, nr_pasageri, nr_pasageri_femei, nr_pasageri_barbati, data_rezervare,
            suma_totala, client_id, zbor_id, clasa_zbor_id, metoda_plata_id FROM bookings
-    UNION ALL SELECT * FROM feed_bookings
+    UNION ALL SELECT * FROM new_bookings
 )
 """
 
@@ -559,4 +569,15 @@ def keyed_fact_sql(bookings: str, flights: str) -> str:
     """
 
 
+def table_rows_sql(bookings: str, flights: str, cabin_classes: str = "cabin_classes") -> str:
+    """Rows of each warehouse table after a full load of the named relations."""
+    fact = keyed_fact_sql(bookings, flights)
+    minutes = " UNION ".join(f"SELECT {key} AS t FROM ({fact})" for key in TIME_KEYS)
+    copied = {"operator_zbor": "airlines", "destinatie": "airports", "clasa_zbor": cabin_classes, "metoda_plata": "payment_methods"}
+    rows = [f"SELECT '{name}' AS table_name, count(*) AS rows FROM {table}" for name, table in {**copied, "zbor": flights}.items()]
+    rows.append(f"SELECT 'rezervare', count(*) FROM ({fact})")
+    rows.append(f"SELECT 'timp', 365 * 24 * 60 + count(*) FROM ({minutes}) WHERE year(t) <> 2015")
+    return " UNION ALL ".join(rows)
+
+
 APPLY_BOOKING_DELTA_SQL = ALL_SOURCES_CTE_SQL + keyed_fact_sql("all_bookings", "all_flights")

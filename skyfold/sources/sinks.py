@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -24,6 +24,9 @@ MANIFEST_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("rows", LongType(), False),
         StructField("published_at", TimestampNTZType(), False),
+        # the full load that the snapshot builds on, and the last micro-batch it holds of each stream
+        StructField("loaded_snapshot_id", StringType(), False),
+        StructField("stream_batches", MapType(StringType(), LongType()), False),
     ]
 )
 
@@ -57,17 +60,27 @@ def snapshot_dir(root: str, snapshot_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{snapshot_id}"
 
 
-def publish_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables: list[str]) -> DataFrame:
+def publish_snapshot(
+    spark: SparkSession,
+    root: str,
+    snapshot_id: str,
+    tables: list[str],
+    loaded_snapshot_id: str | None = None,
+    stream_batches: dict[str, int] | None = None,
+) -> DataFrame:
     """Publish a fully written snapshot; returns its manifest rows.
 
     Row counts come from the written files' footers.  The manifest rows of
-    one snapshot go into one file, appended in one commit.
+    one snapshot go into one file, appended in one commit.  A snapshot that
+    adds streamed rows to a full load names that load and the last
+    micro-batch it holds of each stream.
     """
     base = snapshot_dir(root, snapshot_id)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
         counts = list(pool.map(lambda name: spark.read.parquet(f"{base}/{name}").count(), tables))
-    rows = [(snapshot_id, name, f"{base}/{name}", n, now) for name, n in zip(tables, counts)]
+    origin = (loaded_snapshot_id or snapshot_id, stream_batches or {})
+    rows = [(snapshot_id, name, f"{base}/{name}", n, now, *origin) for name, n in zip(tables, counts)]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/manifest")
     return manifest
@@ -82,6 +95,16 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return manifest.join(latest, "snapshot_id", "left_semi")
 
 
+def compare_snapshots(spark: SparkSession, root: str, before: str, after: str) -> DataFrame:
+    """``table_name, rows_before, rows_after`` of the tables of two published snapshots."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/manifest")
+
+    def counts(snapshot_id: str, name: str) -> DataFrame:
+        return manifest.filter(F.col("snapshot_id") == snapshot_id).select("table_name", F.col("rows").alias(name))
+
+    return counts(before, "rows_before").join(counts(after, "rows_after"), "table_name", "full")
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one table of the latest published snapshot."""
     row = current_snapshot(spark, root).filter(F.col("table_name") == table).select("path").first()

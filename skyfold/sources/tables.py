@@ -76,6 +76,12 @@ class Sources:
             raise AttributeError(name)
         return self[name]
 
+    def replaced(self, tables: dict[str, DataFrame]) -> Sources:
+        """The same tables but for those given."""
+        out = Sources(self.spark, self.base_dir)
+        out._cache = {**self._cache, **tables}
+        return out
+
 
 def read_sources(spark: SparkSession, base_dir: str) -> Sources:
     return Sources(spark, base_dir)

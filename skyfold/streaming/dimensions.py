@@ -4,8 +4,7 @@ The dimension streams append the rows they have not seen before through
 the Parquet file sink, whose commit log makes every micro-batch visible
 exactly once: a replayed batch rewrites nothing, and a restart continues
 from the checkpoint.  Repeated deliveries are dropped by a stateful
-``dropDuplicates`` on the row's key.  The flight lookup stream also keeps
-the table of flights the booking stream looks bookings up in.
+``dropDuplicates`` on the row's key.
 """
 
 from __future__ import annotations
@@ -15,11 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyfold.schemas import FLIGHT_DIMENSION_COLUMNS, FLIGHTS
-from skyfold.sources.tables import table_exists
-from skyfold.streaming.state import first_deliveries, new_keys
-
-_FLIGHT_PAYLOAD = [c for c in FLIGHTS.fieldNames() if c != "zbor_id"]
+from skyfold.schemas import FLIGHT_DIMENSION_COLUMNS
 
 
 def append_new_rows(
@@ -66,44 +61,3 @@ def start_dimension_stream(
 def read_sink(spark: SparkSession, table_path: str) -> DataFrame:
     """Rows committed to a file-sink table (uncommitted files are ignored)."""
     return spark.read.parquet(table_path)
-
-
-def start_flight_lookup_stream(
-    flight_feed: DataFrame,
-    dimension_path: str,
-    lookup_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """New flights into the flight dimension (six columns) and into the
-    flight lookup the booking stream reads (all source columns).
-
-    Each flight counts once, with its earliest delivery.  Both tables are
-    partitioned by ``epoch`` and a micro-batch overwrites only its own
-    partition, so a replayed batch changes nothing.
-    """
-
-    def handle(updates: DataFrame, epoch: int) -> None:
-        new = new_keys(updates, "zbor_id", _FLIGHT_PAYLOAD).persist()
-        try:
-            new.select(*FLIGHT_DIMENSION_COLUMNS).write.mode("overwrite").parquet(f"{dimension_path}/epoch={epoch}")
-            new.select(*FLIGHTS.fieldNames()).write.mode("overwrite").parquet(f"{lookup_path}/epoch={epoch}")
-        finally:
-            new.unpersist()
-
-    writer = (
-        first_deliveries(flight_feed, "zbor_id", _FLIGHT_PAYLOAD)
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def current_flights(spark: SparkSession, snapshot_flights: DataFrame, lookup_path: str) -> DataFrame:
-    """Snapshot flights plus the flights the flight stream has added so far."""
-    if not table_exists(spark, lookup_path):
-        return snapshot_flights
-    added = spark.read.parquet(lookup_path).drop("epoch")
-    return snapshot_flights.unionByName(added.select(*FLIGHTS.fieldNames()))

@@ -18,52 +18,50 @@ from skyfold.plans.warehouse import (
     CALENDAR_YEAR,
     TIME_KEYS,
     booking_fact,
+    booking_rejects,
     distinct_bookings,
     distinct_flights,
     keyed_fact_sql,
+    waiting_bookings,
 )
+from skyfold.schemas import BOOKINGS
 from skyfold.session import run_dir
+from skyfold.sources.sinks import write_table
 from skyfold.sources.tables import read_feed_stream, read_sources
 from skyfold.streaming.bookings import (
     BookingStreamTables,
     prepare_booking_tables,
     start_booking_stream,
+    start_delivery_log,
     stream_calendar_rows,
     stream_fact,
+    stream_flights,
     stream_quarantine,
+    with_loaded,
 )
-from skyfold.streaming.dimensions import (
-    current_flights,
-    read_sink,
-    start_flight_lookup_stream,
-    start_flight_stream,
-)
-
-
-def run_booking_stream(spark: SparkSession, sf_dir: str) -> BookingStreamTables:
-    """Full-load calendar of the snapshot, then the booking feed as a stream."""
-    src = read_sources(spark, sf_dir)
+from skyfold.streaming.dimensions import read_sink, start_flight_stream
+
+
+def run_booking_stream(
+    spark: SparkSession, sf_dir: str, calendar: DataFrame | None = None, waiting: str | None = None
+) -> BookingStreamTables:
+    """Both feeds as streams, read to their end.
+
+    ``calendar`` is the time dimension that they extend, by default the one
+    of a full load of the snapshot; ``waiting`` is the folder of the bookings
+    that the full load found no flight for.
+    """
+    if calendar is None:
+        src = read_sources(spark, sf_dir)
+        bulk = year_calendar(spark, CALENDAR_YEAR)
+        calendar = bulk.unionByName(extend_calendar(bulk, booking_fact(src.bookings, src.flights), TIME_KEYS))
     tables = BookingStreamTables(run_dir(spark, "booking-stream"))
-    snapshot_fact = booking_fact(src.bookings, src.flights)
-    bulk = year_calendar(spark, CALENDAR_YEAR)
-    prepare_booking_tables(spark, tables, bulk.unionByName(extend_calendar(bulk, snapshot_fact, TIME_KEYS)))
-    # the flight stream keeps the flight lookup (snapshot flights plus feed
-    # flights as they arrive); the booking stream re-reads it every batch
-    lookup_path = f"{tables.root}/flight_lookup"
-    flights_query = start_flight_lookup_stream(
-        read_feed_stream(spark, sf_dir, "flight_feed"),
-        f"{tables.root}/zbor_added",
-        lookup_path,
-        f"{tables.root}/_checkpoints/flights",
-    )
-    flights_query.awaitTermination()
-    query = start_booking_stream(
-        spark,
-        read_feed_stream(spark, sf_dir, "booking_feed"),
-        lambda: current_flights(spark, src.flights, lookup_path),
-        tables,
-    )
-    query.awaitTermination()
+    prepare_booking_tables(spark, tables, calendar)
+    bookings, *flights = [read_feed_stream(spark, sf_dir, name) for name in ("booking_feed", "flight_feed", "flights")]
+    if waiting:
+        bookings = with_loaded(spark.readStream.schema(BOOKINGS).parquet(waiting), bookings)
+    for query in start_booking_stream(spark, bookings, *flights, tables):
+        query.awaitTermination()
     return tables
 
 
@@ -93,17 +91,12 @@ def stream_flights_to_dimension_job(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def stream_flight_lookup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Feed flights, with every source column, as the flight lookup stream adds
-    them for the booking stream: each flight once, its earliest delivery."""
-    out = run_dir(spark, "flight-lookup-stream")
-    query = start_flight_lookup_stream(
-        read_feed_stream(spark, sf_dir, "flight_feed"),
-        f"{out}/zbor",
-        f"{out}/flight_lookup",
-        f"{out}/_checkpoints/flights",
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/flight_lookup").drop("epoch")
+    """Feed flights with every source column, as the booking stream keeps them:
+    each flight once, its earliest delivery."""
+    tables = BookingStreamTables(run_dir(spark, "flight-log-stream"))
+    prepare_booking_tables(spark, tables, year_calendar(spark, CALENDAR_YEAR).limit(0))
+    start_delivery_log(spark, read_feed_stream(spark, sf_dir, "flight_feed"), tables, "flights").awaitTermination()
+    return stream_flights(spark, tables)
 
 
 def incremental_matches_full_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,8 +104,13 @@ def incremental_matches_full_load_job(spark: SparkSession, sf_dir: str) -> DataF
     returns the booking ids that differ (none when the two agree)."""
     src = read_sources(spark, sf_dir)
     flights = distinct_flights(src.flights, src.flight_feed)
+    rejects = booking_rejects(src.bookings, src.flights)
+    path = f"{run_dir(spark, 'incremental')}/rezervare_waiting"
+    waiting = write_table(waiting_bookings(src.bookings, rejects), path).select("rezervare_id")
+    streamed = stream_fact(spark, run_booking_stream(spark, sf_dir, waiting=path))
+    loaded = src.bookings.select("rezervare_id").join(waiting, "rezervare_id", "left_anti")
     incremental = booking_fact(src.bookings, src.flights, keep_booking_id=True).unionByName(
-        stream_fact(spark, run_booking_stream(spark, sf_dir))
+        streamed.join(loaded, "rezervare_id", "left_anti")
     )
     full = booking_fact(distinct_bookings(src.bookings, src.booking_feed), flights, keep_booking_id=True)
     return keyed_differences(incremental, full, "rezervare_id", "only_incremental", "only_full")
@@ -181,9 +179,9 @@ _COMPARED = [
 
 INCREMENTAL_MATCHES_FULL_LOAD_SQL = ALL_SOURCES_CTE_SQL + f"""
 , incremental AS (
-    {keyed_fact_sql("bookings", "flights")}
+    {keyed_fact_sql("bookings", "all_flights")}
     UNION ALL
-    {keyed_fact_sql("feed_bookings", "all_flights")}
+    {keyed_fact_sql("new_bookings", "all_flights")}
 ), full_load AS ({keyed_fact_sql("all_bookings", "all_flights")})
 SELECT coalesce(a.rezervare_id, b.rezervare_id) AS rezervare_id,
        CASE WHEN b.rezervare_id IS NULL THEN 'only_incremental'

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from skyfold.plans import audits, layouts, lookups, maintenance, reports, warehouse
+from skyfold.plans import audits, enforcement, layouts, lookups, maintenance, reports, seats, warehouse
+from skyfold.streaming import compaction
 from skyfold.streaming import jobs as streams
 from tests.helpers import duckdb_rows, rows_of
 
@@ -60,6 +61,13 @@ CASES = {
     "stream_calendar_extension": (streams.stream_calendar_extension_job, streams.STREAM_CALENDAR_EXTENSION_SQL),
     "stream_flights_to_dimension": (streams.stream_flights_to_dimension_job, streams.STREAM_FLIGHTS_TO_DIMENSION_SQL),
     "stream_flight_lookup": (streams.stream_flight_lookup_job, streams.STREAM_FLIGHT_LOOKUP_SQL),
+    "compact_streamed_warehouse": (compaction.compact_streamed_warehouse_job, compaction.COMPACT_STREAMED_WAREHOUSE_SQL),
+    "report_current_revenue": (compaction.report_current_revenue_job, compaction.REPORT_CURRENT_REVENUE_SQL),
+    "enforce_fact_constraints": (enforcement.enforce_fact_constraints_job, enforcement.ENFORCE_FACT_CONSTRAINTS_SQL),
+    "rebook_cancelled_flights": (seats.rebook_cancelled_flights_job, seats.REBOOK_CANCELLED_FLIGHTS_SQL),
+    "seat_occupancy": (seats.seat_occupancy_job, seats.SEAT_OCCUPANCY_SQL),
+    "merge_duplicate_travellers": (maintenance.merge_duplicate_travellers_job, maintenance.MERGE_DUPLICATE_TRAVELLERS_SQL),
+    "withdraw_cabin_class": (maintenance.withdraw_cabin_class_job, maintenance.WITHDRAW_CABIN_CLASS_SQL),
     "incremental_matches_full_load": (streams.incremental_matches_full_load_job, streams.INCREMENTAL_MATCHES_FULL_LOAD_SQL),
 }
 
@@ -92,9 +100,10 @@ ODD_CASES = [
     "conform_source_types",
     "check_fact_key_duplicates",
     "check_foreign_keys",
-    "refund_exposure",
     "distance_extremes",
-    "top_destination",
+    "compact_streamed_warehouse",
+    "enforce_fact_constraints",
+    "rebook_cancelled_flights",
     "stream_bookings_to_fact",
     "stream_booking_quarantine",
     "stream_flight_lookup",
