@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators.calendar import extend_calendar
+from skyfold.operators.sketches import add_statistics, partial_statistics, refresh_statistics, statistics_report
 from skyfold.plans.warehouse import (
     ALL_SOURCES_CTE_SQL,
     TIME_KEYS,
@@ -138,6 +139,20 @@ def report_current_revenue_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue_by_airline(current_fact(spark, root, tables))
 
 
+def refresh_fact_statistics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Column statistics per departure month and for the whole fact, kept with
+    the load and refreshed from the rows streamed since."""
+    root, tables = streamed_warehouse(spark, sf_dir)
+    loaded = snapshot_dir(root, _manifest_row(spark, root)["snapshot_id"])
+    month = F.trunc(F.col("data_plecare_id").cast("date"), "month")
+    stored = write_table(partial_statistics(read_published(spark, root, "rezervare"), FACT_COLUMNS, month), f"{loaded}/rezervare_statistics")
+    out = run_dir(spark, "fact-statistics")
+    added = _streamed_fact(spark, tables, complete_batches(spark, tables), loaded, f"{out}/rezervare")
+    months = write_table(refresh_statistics(stored, added, FACT_COLUMNS, month), f"{out}/rezervare_statistics")
+    whole = add_statistics(months, FACT_COLUMNS, by_part=False)
+    return statistics_report(months.unionByName(whole), FACT_COLUMNS).withColumnRenamed("part", "month")
+
+
 # Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
 
 REPORT_CURRENT_REVENUE_SQL = ALL_SOURCES_CTE_SQL + f"""
@@ -151,3 +166,13 @@ COMPACT_STREAMED_WAREHOUSE_SQL = ALL_SOURCES_CTE_SQL + f"""
 SELECT table_name, a.rows, a.rows - b.rows AS streamed_rows
 FROM ({table_rows_sql("all_bookings", "all_flights")}) a JOIN ({table_rows_sql("bookings", "flights")}) b USING (table_name)
 """
+
+#: Statistics of the fact by month and column, and by column alone, with exact distinct counts.
+FACT_STATISTICS_SQL = ALL_SOURCES_CTE_SQL + f"""
+, facts AS (SELECT *, CAST(date_trunc('month', data_plecare_id) AS DATE) AS month FROM ({keyed_fact_sql("all_bookings", "all_flights")}))
+""" + " UNION ALL ".join(
+    f"""SELECT month, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count,
+    count(DISTINCT {c})::DOUBLE AS approx_distinct, min({c})::VARCHAR AS min_value, max({c})::VARCHAR AS max_value
+    FROM facts GROUP BY GROUPING SETS ((month), ())"""
+    for c in FACT_COLUMNS
+)

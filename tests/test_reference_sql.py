@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from skyfold.plans import audits, enforcement, layouts, lookups, maintenance, reports, seats, warehouse
+from skyfold.plans import audits, enforcement, exports, layouts, lookups, maintenance, reports, seats, warehouse
 from skyfold.streaming import compaction
 from skyfold.streaming import jobs as streams
 from tests.helpers import duckdb_rows, rows_of
@@ -68,6 +68,8 @@ CASES = {
     "seat_occupancy": (seats.seat_occupancy_job, seats.SEAT_OCCUPANCY_SQL),
     "merge_duplicate_travellers": (maintenance.merge_duplicate_travellers_job, maintenance.MERGE_DUPLICATE_TRAVELLERS_SQL),
     "withdraw_cabin_class": (maintenance.withdraw_cabin_class_job, maintenance.WITHDRAW_CABIN_CLASS_SQL),
+    "export_airline_bookings": (exports.export_airline_bookings_job, exports.EXPORT_AIRLINE_BOOKINGS_SQL),
+    "trace_aircraft_rotations": (exports.trace_aircraft_rotations_job, exports.TRACE_AIRCRAFT_ROTATIONS_SQL),
     "incremental_matches_full_load": (streams.incremental_matches_full_load_job, streams.INCREMENTAL_MATCHES_FULL_LOAD_SQL),
 }
 

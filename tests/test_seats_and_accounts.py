@@ -1,9 +1,14 @@
 """Rebooking, seat occupancy, staged constraints, merged accounts and a withdrawn class."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 
-from skyfold.plans import enforcement, maintenance, reports, seats
+from pyspark.sql import functions as F
+
+from skyfold.operators import sketches
+from skyfold.plans import enforcement, exports, maintenance, reports, seats
 from skyfold.session import run_dir
 from skyfold.sources.tables import read_sources
 from tests.helpers import rows_of
@@ -122,6 +127,45 @@ def test_withdrawn_class_leaves_the_warehouse(spark):
     assert all(before == after for _, before, after in rows_of(maintenance.withdraw_cabin_class(spark, left, 1, run_dir(spark, "withdraw-test"))))
 
 
+def test_rotations_and_an_export_that_reads_only_its_airline(spark):
+    def leg(fid, dep, to, frm="AAA", **more):
+        return flight(fid, dep=f"2015-02-01 {dep}", frm=frm, to=to, **more)
+
+    folder = sources(
+        spark, airlines=[("UA", "Kestrel Regional"), ("Z7", "Kestrel Regional"), ("HA", "Palm Air")],
+        flights=[
+            leg(1, "10:00", "BBB"), leg(2, "10:30", "CCC"), leg(3, "12:00", "AAA", frm="BBB", op="Z7"), leg(4, "14:00", None, op="HA"),
+            leg(5, "16:00", "DDD", frm="CCC"), leg(6, "16:30", "DDD", cancelled=1),
+        ],
+        bookings=[booking(1, 1), booking(1, 1), booking(2, 3, cls=9), booking(3, 4), booking(4, 5, client=None)],
+    )
+    assert rows_of(exports.trace_aircraft_rotations_job(spark, folder)) == [
+        (1, "N1", None, None), (2, "N1", 1, "overlap"), (3, "N1", 2, "elsewhere"), (4, "N1", 3, None), (5, "N1", 4, None),
+    ]
+    export = exports.export_airline_bookings_job(spark, folder)
+    assert [(r[0], r[1], r[5], r[6], r[7]) for r in rows_of(export)] == [
+        ("UA", 1, "Alpha", "Beta", "ECONOMY"), ("UA", 1, "Alpha", "Beta", "ECONOMY"), ("Z7", 3, "Beta", "Alpha", None),
+    ]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        export.explain()
+    assert "dynamicpruning" in plan.getvalue()
+
+
+def test_statistics_of_parts_add_up(spark):
+    part = F.col("id") % 3
+    rows = spark.range(30_000).select("id", (F.col("id") % 7000).alias("v"), F.when(F.col("id") % 5 > 0, F.col("id").cast("string")).alias("s"))
+    old, new = rows.filter("id < 20000"), rows.filter("id >= 20000")
+    added = sketches.refresh_statistics(sketches.partial_statistics(old, ["v", "s"], part), new, ["v", "s"], part)
+    parts = sketches.statistics_report(added, ["v", "s"])
+    assert rows_of(parts.drop("approx_distinct")) == rows_of(
+        sketches.statistics_report(sketches.partial_statistics(rows, ["v", "s"], part), ["v", "s"]).drop("approx_distinct")
+    )
+    whole = {r.column_name: r for r in sketches.statistics_report(sketches.add_statistics(added, ["v", "s"], by_part=False), ["v", "s"]).collect()}
+    assert (whole["v"].row_count, whole["v"].min_value, whole["v"].max_value, whole["s"].null_count) == (30_000, "0", "6999", 6000)
+    assert abs(whole["v"].approx_distinct - 7000) < 350 and abs(whole["s"].approx_distinct - 24_000) < 1200
+
+
 def test_reports_on_rows_with_nulls_and_repeats(spark):
     folder = sources(
         spark,

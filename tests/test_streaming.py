@@ -1,5 +1,6 @@
 """Streaming maintenance: late flights, repeated and reordered deliveries, restarts, replays and compaction."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold.operators.calendar import year_calendar
+from skyfold.operators.calendar import calendar
 from skyfold.plans import audits, warehouse
 from skyfold.schemas import BOOKING_FEED, FLIGHT_FEED, FLIGHTS
 from skyfold.session import run_dir
@@ -41,6 +42,15 @@ def write_file(path, schema, rows):
     pq.write_table(pa.table([pa.array(c, type=t.type) for c, t in zip(cols, arrow)], schema=arrow), path)
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """State stores cost time for each partition; the rows here need no more than two."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 class Feeds:
     """A folder that feed files land in, and the tables of the stream that reads it."""
 
@@ -51,7 +61,7 @@ class Feeds:
 
     def fresh(self):
         tables = BookingStreamTables(run_dir(self.spark, "stream-test"))
-        prepare_booking_tables(self.spark, tables, year_calendar(self.spark, 2015))
+        prepare_booking_tables(self.spark, tables, calendar(self.spark, dt.datetime(2015, 12, 1), dt.datetime(2015, 12, 31, 23, 59)))
         return tables
 
     def deliver(self, bookings=(), flights=()):
@@ -86,9 +96,9 @@ def test_late_flights_release_their_bookings_and_redeliveries_add_nothing(spark)
     assert feeds.amounts().keys() == {10, 11}
     assert rows_of(stream_quarantine(spark, feeds.tables)) == [(12, "null_flight"), (13, "ck_rezervare_client_id")]
     # every fact time key has a calendar row (2015 plus what the stream added)
-    calendar = spark.read.parquet(feeds.tables.calendar).select("timp_id")
+    minutes = spark.read.parquet(feeds.tables.calendar).select("timp_id")
     for key in warehouse.TIME_KEYS:
-        assert fact.join(calendar, fact[key] == calendar["timp_id"], "left_anti").count() == 0
+        assert fact.join(minutes, fact[key] == minutes["timp_id"], "left_anti").count() == 0
     assert stream_calendar_rows(spark, feeds.tables).filter(F.year("timp_id") == 2016).count() == 4
 
 
@@ -196,8 +206,8 @@ def test_compaction_takes_each_delivery_once_and_readers_see_the_same(spark):
     assert read_published(spark, root, "rezervare").count() == 3
     compaction.compact_warehouse(spark, root, feeds.tables)
     assert snapshot() != first and revenue() == before and rows()["rezervare"] == (4, 3)
-    calendar = read_published(spark, root, "timp")
-    assert calendar.count() == calendar.select("timp_id").distinct().count() == rows()["timp"][0]
+    minutes = read_published(spark, root, "timp")
+    assert minutes.count() == minutes.select("timp_id").distinct().count() == rows()["timp"][0]
 
 
 @pytest.mark.parametrize("made_up", [True, False])
