@@ -255,9 +255,10 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int
     counts = phrases.select("lang", "words", "a").union(frequent.select("lang", F.array("word"), "n"))
     scored = _weakest_cut(_not_inside(phrases), counts)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    ranked = scored.withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(order))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.filter(F.col("rank") <= best).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # each task keeps only its best phrases of a language before they meet
+    return ranked.filter(F.col("rank") <= best).join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
