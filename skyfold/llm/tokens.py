@@ -39,14 +39,13 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
         self.cache_size = cache_size
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text (null: none), without special tokens."""
+        """Ids of each text (null: none), without added special tokens; those in the text keep their ids."""
         pieces = [_CHUNK.findall(text) if text else [] for text in texts]
         unseen = list(set().union(*pieces).difference(self.cache))
         if unseen:
