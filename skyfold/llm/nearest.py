@@ -108,11 +108,14 @@ def top_neighbours(
 ) -> DataFrame:
     """The ``k`` rows of highest inner product with each query, ties to the smaller id.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of integers, all of one
-    length.  A query's own id is no candidate.  Returns ``query_id, rank,
-    vec_id, score``; with fewer than ``k`` candidates, all of them.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of integers; shorter
+    and empty ones count as filled up with zeros.  A query's own id is no
+    candidate.  Returns ``query_id, rank, vec_id, score``; with fewer than
+    ``k`` candidates, all of them.
     """
-    total = vectors.count()
+    total, width = vectors.agg(F.count("*"), F.greatest(F.lit(1), F.max(F.size("vector")))).first()
+    filling = F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size("vector"))
+    vectors = vectors.withColumn("vector", F.concat("vector", filling))
     share = min(1.0, sample / max(1, total))
     drawn = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000)).select("vector")
     points = [r["vector"] for r in drawn.orderBy("vector").collect()]

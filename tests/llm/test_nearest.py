@@ -28,3 +28,13 @@ def test_few_and_no_vectors(spark):
     found = top_neighbours(quantised(few), F.col("vec_id") % 20 == 0)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2048), (0, 2, 2, 2048)]
     assert top_neighbours(quantised(few.limit(0)), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_short_and_empty_vectors_count_as_filled_up(spark):
+    schema = "vec_id bigint, embedding array<float>"
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, []), (2, [3.0]), (20, []), (3, [-1.0, 0.0])], schema)
+    found = top_neighbours(quantised(rows), F.col("vec_id") % 20 == 0)
+    assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == [
+        (0, 1, 2, 3 * 4096), (0, 2, 1, 0), (0, 3, 20, 0), (0, 4, 3, -4096), (20, 1, 0, 0), (20, 2, 1, 0), (20, 3, 2, 0), (20, 4, 3, 0),
+    ]
+    assert top_neighbours(quantised(rows.filter("vec_id = 1")), F.col("vec_id") == 1).count() == 0
