@@ -23,6 +23,9 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, "documents"))
 
 
+_STORED: list[str] = []
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
@@ -30,10 +33,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     executor costs only its own tasks.
     """
     path = run_dir(df.sparkSession, job)
+    _STORED.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_stored() -> None:
+    """Let the tables that ``stored`` has written so far stay, whoever reads them."""
+    _STORED.clear()
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Remove the tables that ``stored`` has written since the last call of this or of ``keep_stored``.
+
+    For jobs of several stages: once a stage's result is written, nothing
+    reads its intermediate tables any more.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _STORED:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 _SENT_TO: set[str] = set()
 
 
