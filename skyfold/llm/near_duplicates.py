@@ -38,6 +38,8 @@ BANDS, ROWS = 20, 5
 HUB_TURNS = 2
 #: Shingles of a text whose coordinates are computed together.
 _TOGETHER = 2048
+#: Shingles of a very long text that are hashed together.
+_STRETCH = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -87,9 +89,15 @@ def shingle_set(data: np.ndarray) -> np.ndarray:
     first, end = np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(text)]])
     n = max(1, len(first) - SHINGLE_WORDS + 1)
     first, end = first[:n], end[len(first) - n :]
-    powers, inverse = _ring(len(text) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[text] * powers[: len(text)], dtype=np.uint64)])
-    return np.unique(_scatter((sums[end] - sums[first]) * inverse[first]))
+    found = []
+    for start in range(0, n, _STRETCH):
+        some = slice(start, start + _STRETCH)
+        base, last = first[start], end[some][-1]
+        part = text[base:last]
+        powers, inverse = _ring(len(part) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[part] * powers[: len(part)], dtype=np.uint64)])
+        found.append(np.unique(_scatter((sums[end[some] - base] - sums[first[some] - base]) * inverse[first[some] - base])))
+    return found[0] if len(found) == 1 else np.unique(np.concatenate(found))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -215,7 +223,8 @@ def near_duplicate_groups(
     members = stored(entries.join(shared, ["band", "value"]), "bucket-members")
     weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
     members = stored(members.join(weight, "id").withColumn("component", F.col("id")).drop("members"), "weighted-members")
-    texts = rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # the members grow with the documents, so they are never broadcast, however few they are
+    texts = rows.join(members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
     sets = stored(map_batches(texts, _sets, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ window names one short anchor inside it by content alone, so equal windows
 name equal anchors.  Neighbouring windows with one anchor form a context.
 Contexts that occur once by anchor cannot repeat and are done; of contexts
 equal as a whole, all but the first are repeats.  What is left are anchors in
-differing contexts, the rims of shared passages.  For those, the contexts of
-an anchor group are split into two shards, each shard's suffixes are sorted
+differing contexts, the rims of shared passages.  Those that differ from all
+others on both sides of the anchor are done too.  The contexts left of an
+anchor group are split into two shards, each shard's suffixes are sorted
 into its transform, and the transforms are merged: the interleaving of the
 two starts as one after the other and is refined symbol by symbol.  After 100
 rounds, suffixes still in one block share 100 bytes; these blocks are the
@@ -26,6 +27,7 @@ down to pieces of a single window, which are equal or not.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,11 +43,13 @@ from skyfold.llm.sources import map_batches, read_documents, stored
 #: Strings of this many bytes count as repeats.
 LENGTH = 100
 #: Bytes of an anchor; of all anchors in a window the one with the least hash is named.
-ANCHOR = 32
+ANCHOR = 64
 _SPAN = LENGTH - ANCHOR + 1
 _PLACE_BITS = 24
+#: A shared window has at least this many bytes before its anchor or after it.
+_SIDE = (LENGTH - ANCHOR) // 2
 #: Windows of a very long text that are looked at together.
-_STRETCH = 1 << 22
+_STRETCH = 1 << 19
 #: Contexts are merged in groups of about this many; an anchor with more differing contexts has them cut into pieces.
 MERGED_TOGETHER = 300
 #: Windows of a piece, from step to step.
@@ -219,6 +223,13 @@ def repeats_among(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int
         yield from zip(doc[new].tolist(), version[new].tolist(), start[new].tolist(), (start[last] + LENGTH).tolist())
 
 
+def _alike(group: list[tuple[int, list]]) -> list[list]:
+    """Contexts of an anchor that have the bytes before it or after it in common with another; no others can share a window."""
+    sides = [(row[-1][max(0, place - _SIDE) : place + ANCHOR], row[-1][place : place + ANCHOR + _SIDE]) for place, row in group]
+    before, after = (Counter(side) for side in zip(*sides))
+    return [row for (_, row), (left, right) in zip(group, sides) if before[left] > 1 or after[right] > 1]
+
+
 def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the contexts of a partition, sorted by anchor, some whole anchor groups at a time."""
 
@@ -228,16 +239,26 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=[*_ROW, "from", "to"],
         )
 
-    rows, last = [], None
-    for batch in batches:
-        for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", *_ROW, "first", "bytes"))):
-            if anchor != last and len(rows) >= MERGED_TOGETHER:
-                yield merged(rows)
-                rows = []
-            # equal rows list the same contexts; once is enough
-            if anchor != last or row != rows[-1]:
-                rows.append(row)
-            last = anchor
+    def anchor_groups() -> Iterator[list[tuple[int, list]]]:
+        group, last = [], None
+        for batch in batches:
+            for anchor, place, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "place", *_ROW, "first", "bytes"))):
+                if anchor != last and group:
+                    yield group
+                    group = []
+                # equal rows list the same contexts; once is enough
+                if not group or row != group[-1][1]:
+                    group.append((place, row))
+                last = anchor
+        if group:
+            yield group
+
+    rows = []
+    for group in anchor_groups():
+        rows += _alike(group)
+        if len(rows) >= MERGED_TOGETHER:
+            yield merged(rows)
+            rows = []
     if rows:
         yield merged(rows)
 
@@ -245,13 +266,13 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (anchor, doc_id, version, first, data[first : first + count + LENGTH - 1].tobytes())
+            (anchor, place, doc_id, version, first, data[first : first + count + LENGTH - 1].tobytes())
             for doc_id, version, wanted, data in zip(*(batch.column(c).to_pylist() for c in (*_ROW, "wanted")), each_text(batch))
-            for anchor, first, count in ((w["anchor"], w["first"], w["count"]) for w in wanted)
+            for anchor, place, first, count in ((w[c] for c in ("anchor", "place", "first", "count")) for w in wanted)
         ]
-        types = [pa.int64()] * 4 + [pa.binary()]
-        columns = zip(*rows) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", *_ROW, "first", "bytes"])
+        types = [pa.int64()] * 5 + [pa.binary()]
+        columns = zip(*rows) if rows else [[]] * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "place", *_ROW, "first", "bytes"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,7 +332,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     whole = places.filter("repeat").select(*_ROW, F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
     cut = map_batches(
         _with_wanted(documents, places.filter("not repeat")), _cut_out,
-        "anchor bigint, doc_id bigint, version bigint, first bigint, bytes binary",
+        "anchor bigint, place bigint, doc_id bigint, version bigint, first bigint, bytes binary",
     )
     merged = map_batches(
         cut.repartition("anchor").sortWithinPartitions("anchor", *_ROW, "first"), _merge_groups,
