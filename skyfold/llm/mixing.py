@@ -6,7 +6,8 @@ covers that point fills it.  The points spread so evenly that every stretch
 of the schedule, not only the whole, comes close to the weights.  Each
 source lines up its documents in a shuffled order that depends on the data
 alone; the r-th of its slots takes the r-th block of tokens of that line,
-which starts over when it ends.  A source gives exactly its target, however
+which starts over when it ends.  What is taken of a document is what the slots
+take that its words fall into.  A source gives exactly its target, however
 large the blocks are: its last block may be short, and the few blocks for
 which it got no slot follow at the end of the schedule.
 
@@ -92,6 +93,28 @@ def _place(doc_id: Column) -> Column:
     return F.xxhash64(doc_id, F.lit("mix"))
 
 
+def words_taken(line: DataFrame, schedule: DataFrame, block: int) -> DataFrame:
+    """What the slots of a schedule take of each document: ``turn, start, taken, first_slot``.
+
+    ``line`` has the documents as they stand in their source's line: ``turn,
+    start, size, source_size, taken_from_source``.  The slot of rank r takes
+    ``block`` words from the r-th block on, the line starting over at its end,
+    and none beyond ``taken_from_source``.  Documents of which nothing is
+    taken are not returned.
+    """
+    laps = F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda lap: lap * F.col("source_size") + F.col("start"))
+    passes = (
+        line.filter("size > 0").withColumn("from", F.explode(laps)).filter("`from` < taken_from_source")
+        .withColumn("to", F.least(F.col("from") + F.col("size"), "taken_from_source"))
+    )
+    blocks = F.sequence(F.expr(f"`from` div {block}"), F.expr(f"(`to` - 1) div {block}"))
+    shared = F.least("to", (F.col("rank") + 1) * block) - F.greatest("from", F.col("rank") * block)
+    return (
+        passes.select("turn", "start", "from", "to", F.explode(blocks).alias("rank")).join(schedule, ["turn", "rank"])
+        .groupBy("turn", "start").agg(F.sum(shared).alias("taken"), F.min("slot").alias("first_slot"))
+    )
+
+
 def mix_documents(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -133,23 +156,19 @@ def mix_documents(
     )
     within = Window.partitionBy("source", "range").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     lined_up = ranged.withColumn("start_in_range", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    start = F.col("range_start") + F.col("start_in_range")
-    rest = F.expr("taken_from_source % source_size")
-    mixed = (
+    line = stored(
         lined_up.alias("d")
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.range") == F.col("p.range")))
         .select(
-            "doc_id", "d.source", "place", "size", "source_size", "target", "turn",
-            F.when(F.col("size") == 0, F.lit(0)).otherwise(
-                F.expr("taken_from_source div source_size") * F.col("size")
-                + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-            ).cast("bigint").alias("taken"),
-            F.floor(start / block).alias("rank"),
-        )
+            "doc_id", "d.source", "place", "size", "source_size", "target", "turn", "taken_from_source",
+            (F.col("range_start") + F.col("start_in_range")).alias("start"),
+        ),
+        "mix-line",
     )
-    return mixed.join(schedule, ["turn", "rank"], "left").select(
-        "doc_id", "source", "place", "size", "source_size", "target", "taken",
-        F.when(F.col("taken") > 0, F.col("slot")).alias("first_slot"),
+    taken = words_taken(line, schedule, block).withColumn("has_words", F.lit(True))
+    # a document without words starts where the next one does
+    return line.withColumn("has_words", F.col("size") > 0).join(taken, ["turn", "start", "has_words"], "left").select(
+        "doc_id", "source", "place", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken"), "first_slot"
     )
 
 

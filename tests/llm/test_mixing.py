@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from skyfold.llm.mixing import keep_mixed_documents, mix_documents
+from skyfold.llm.mixing import keep_mixed_documents, mix_documents, words_taken
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -53,3 +53,16 @@ def test_mixed_documents_keep_their_columns(spark):
     kept = keep_mixed_documents(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} <= {r["doc_id"] for r in docs.collect()} - {1, 2, 3, 10}
+
+
+def test_the_slots_decide_what_is_taken(spark):
+    line = spark.createDataFrame(
+        [(0, 0, 7, 10, 24), (0, 7, 0, 10, 24), (0, 7, 3, 10, 24)],
+        "turn int, start bigint, size bigint, source_size bigint, taken_from_source bigint",
+    )
+    slots = [(0, rank, 10 + rank) for rank in range(6)]
+    schema = "turn int, rank bigint, slot bigint"
+    taken = {r["start"]: (r["taken"], r["first_slot"]) for r in words_taken(line, spark.createDataFrame(slots, schema), 5).collect()}
+    assert taken == {0: (7 + 7 + 4, 10), 7: (3 + 3, 11)}
+    taken = {r["start"]: (r["taken"], r["first_slot"]) for r in words_taken(line, spark.createDataFrame(slots[1:], schema), 5).collect()}
+    assert taken == {0: (2 + 7 + 4, 11), 7: (3 + 3, 11)}
