@@ -104,6 +104,43 @@ def rebook_cancelled_flights(flights: DataFrame, bookings: DataFrame) -> DataFra
     )
 
 
+def seat_overbooked_flights(flights: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Which bookings of overbooked flights keep their seats: first come, first served.
+
+    A booking too large for the seats left is turned away, and smaller ones
+    after it may still be seated.  Free seats never grow, so once a booking of
+    some size is turned away, all later ones of that size are.  The n-th
+    booking of p passengers can thus only be seated if n * p seats exist.
+    Those few are served one after the other; all others only look up the
+    seats that were left when their turn came.
+    """
+    overbooked = (
+        flights.filter(F.coalesce(F.col("anulat") != 1, F.lit(True))).join(flight_passengers(bookings), "zbor_id")
+        .filter("passengers > total_locuri").select("zbor_id", F.col("total_locuri").cast("bigint").alias("seats"))
+    )
+    served = bookings.filter(passes(FACT_RULES)).join(overbooked, "zbor_id").select(
+        "rezervare_id", "zbor_id", "nr_pasageri", "seats", F.struct("data_rezervare", "rezervare_id").alias("turn")
+    )
+    most = int(overbooked.agg(F.coalesce(F.max("seats"), F.lit(0))).first()[0])
+    number = F.row_number().over(Window.partitionBy("zbor_id", "nr_pasageri").orderBy("turn"))
+    # the fixed limit lets Spark drop rows before the shuffle, the exact one follows
+    able = served.withColumn("number", number).filter(F.col("number") <= most).filter("number * nr_pasageri <= seats")
+    queues = able.groupBy("zbor_id", "seats").agg(F.sort_array(F.collect_list(F.struct("turn", "nr_pasageri"))).alias("queue"))
+    nobody = F.array().cast(f"array<struct<turn:{served.schema['turn'].dataType.simpleString()},free:bigint>>")
+
+    def serve(state: Column, booking: Column) -> Column:
+        free = state["free"] - booking["nr_pasageri"]
+        seated = F.concat(state["seated"], F.array(F.struct(booking["turn"].alias("turn"), free.alias("free"))))
+        return F.when(free >= 0, F.struct(free.alias("free"), seated.alias("seated"))).otherwise(state)
+
+    start = F.struct(F.col("seats").alias("free"), nobody.alias("seated"))
+    seated = queues.select("zbor_id", F.aggregate("queue", start, serve)["seated"].alias("seated"))
+    before = F.filter("seated", lambda earlier: earlier["turn"] < F.col("turn"))
+    return served.join(seated, "zbor_id", "left").select(
+        "rezervare_id", "zbor_id", "nr_pasageri", F.coalesce(F.try_element_at(before, F.lit(-1))["free"], "seats").alias("free_seats")
+    ).withColumn("seated", F.col("nr_pasageri") <= F.col("free_seats"))
+
+
 def seat_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seats offered and filled per airline and departure month."""
     src = read_sources(spark, sf_dir)
@@ -116,6 +153,12 @@ def rebook_cancelled_flights_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rebook_cancelled_flights(src.flights, src.bookings)
 
 
+def seat_overbooked_flights_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Who keeps a seat on each overbooked flight, and who is turned away."""
+    src = read_sources(spark, sf_dir)
+    return seat_overbooked_flights(src.flights, src.bookings)
+
+
 # Reference SQL (DuckDB over the source tables); tests compare the jobs with it.
 
 _PASSENGERS_SQL = """

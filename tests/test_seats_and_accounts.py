@@ -54,6 +54,29 @@ def test_rebooking_and_occupancy(spark):
     assert rows_of(seats.seat_occupancy_job(spark, folder)) == [(month, "HA", 1, 180, 0, 0, 0.0), (month, "UA", 3, 185, 3, 1, round(3 / 185, 6))]
 
 
+def test_overbooked_flights_are_seated_in_order(spark):
+    draw = random.Random(3)
+    flights = [(1, 40, 0), (2, 25, None), (3, 30, 1), (4, 900, 0), (5, 0, 0), (6, 3, 0)]
+    start = dt.datetime(2015, 1, 1)
+    rows = [
+        (i, draw.choice([1, 1, 2, 3, 4, 5]), start + dt.timedelta(microseconds=draw.randrange(60)), draw.choice([1, 2, 3, 5, 9, 10, 11]), 1, 1, draw.choice([7, 7, 7, None]))
+        for i in range(300)
+    ] + [(900, 6, start, 4, 1, 1, 7), (901, 6, start, 3, 1, 1, 7), (902, None, start, 3, 1, 1, 7), (903, 77, start, 3, 1, 1, 7)]
+    columns = "rezervare_id bigint, zbor_id bigint, data_rezervare timestamp_ntz, nr_pasageri int, nr_pasageri_femei int, nr_pasageri_barbati int, client_id bigint"
+    expected = set()
+    for flight_id, free, cancelled in flights:
+        queue = sorted((r[2], r[0], r[3]) for r in rows if r[1] == flight_id and r[3] <= 10 and r[6] is not None)
+        if cancelled == 1 or sum(n for *_, n in queue) <= free:
+            continue
+        for _, booking_id, n in queue:
+            expected.add((booking_id, flight_id, n, free, n <= free))
+            free -= n if n <= free else 0
+    offered = spark.createDataFrame(flights, "zbor_id bigint, total_locuri int, anulat int")
+    found = seats.seat_overbooked_flights(offered, spark.createDataFrame(rows, columns)).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    assert {r.zbor_id for r in found} == {1, 2, 5, 6}
+
+
 def test_constraints_in_stages_on_old_and_new_rows(spark):
     folder = sources(
         spark, flights=[flight(1), flight(2, op="QQ")], flight_feed=[delivered(1, flight(9, to="ZZZ"))],
