@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.features import DIMENSIONS, each_text, features, linear_margin
-from skyfold.llm.sources import map_batches, read_documents
+from skyfold.llm.sources import drawn_texts, map_batches, read_documents
 
 #: Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -83,15 +83,14 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a bounded sample of ``text, lang`` rows; which rows are taken depends on the texts alone."""
+    """Fit on about ``sample_per_language`` different texts of each language, or all if it has fewer."""
     known = labelled.filter("lang is not null").filter(F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
         return LanguageModel([], [])
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_per_language / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < shares[F.col("lang")]
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_per_language / max(1, n)))])
     machines = map_batches(
-        known.filter(drawn).select("text", "lang").repartition(1), _fit, "level string, a string, b string, weights binary"
+        drawn_texts(known.select("text", "lang"), shares[F.col("lang")]).repartition(1), _fit, "level string, a string, b string, weights binary"
     )
     return LanguageModel(list(counts), [tuple(r) for r in machines.collect()])
 

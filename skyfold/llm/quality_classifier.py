@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.features import DIMENSIONS, each_text, features
-from skyfold.llm.sources import map_batches, read_documents
+from skyfold.llm.sources import drawn_texts, map_batches, read_documents
 
 #: The scorer is fitted on about this many documents.
 SAMPLE = 4000
@@ -96,7 +96,7 @@ def _vote_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         cast = [votes(data, features(data)) for data in each_text(batch)]
         codes = [sum((v + 1) * 3**i for i, v in enumerate(row)) for row in cast]
-        yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(codes, pa.int32())], names=["draw", "pattern"])
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32())], names=["pattern"])
 
 
 def _fit(good: dict[int, float]):
@@ -127,19 +127,20 @@ def score_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     """``doc_id, score, kept`` of every document: the scorer's probability that it is good text.
 
     The vote counts cover all documents; the scorer is fitted on about
-    ``sample`` of them, drawn by their texts.  Null and empty texts score 0.
+    ``sample`` different texts at most.  Null and empty texts score 0.
     """
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-        F.pmod(F.xxhash64(text_column), F.lit(1_000_000)).cast("int").alias("draw"),
     )
-    cast = map_batches(rows.filter("text != ''"), _vote_patterns, "draw int, pattern int").groupBy("pattern").count().collect()
+    texts = rows.filter("text != ''").select("text")
+    cast = map_batches(texts, _vote_patterns, "pattern int").groupBy("pattern").count().collect()
     codes = np.array([r["pattern"] for r in cast], dtype=np.int64)
     counts = np.array([r["count"] for r in cast], dtype=np.float64)
     patterns = codes[:, None] // 3 ** np.arange(LABELLERS) % 3 - 1
     good = dict(zip(codes.tolist(), label_model(patterns, counts).tolist()))
-    drawn = rows.filter("text != ''").filter(F.col("draw") < F.lit(1_000_000 * min(1.0, sample / max(1.0, counts.sum()))))
-    weights, bias = map_batches(drawn.repartition(1), _fit(good), "weights binary, bias double").first()
+    drawn = drawn_texts(texts, F.lit(float(min(1.0, sample / max(1.0, counts.sum())))))
+    fitted = map_batches(drawn.repartition(1), _fit(good), "weights binary, bias double").first()
+    weights, bias = fitted or (bytes(4 * DIMENSIONS), 0.0)  # without any text there is nothing to fit
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = np.frombuffer(weights, dtype="<f4")

@@ -7,7 +7,8 @@ import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import skyfold
@@ -23,6 +24,15 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, "documents"))
 
 
+def drawn_texts(rows: DataFrame, share: Column) -> DataFrame:
+    """Distinct rows of about this share of all different texts.
+
+    Which texts are drawn depends on them alone, and copies count once, so a
+    text that makes up much of a table does not enlarge the sample.
+    """
+    return rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < share).distinct()
+
+
 _STORED: list[str] = []
 
 
