@@ -2,11 +2,12 @@
 
 A phrase can only be frequent if all its parts are.  So pairs are looked for
 among frequent words, and longer phrases among chains of frequent pairs.
-What a task sees of them goes by 32-bit word codes, whose sums are never too
-low; they choose the candidates.  The candidates become double-array tries,
-in shards of bounded size, and all positions of a text walk a trie at once,
-word by word.  Counting the accepting states gives each candidate's exact
-number of occurrences, which Spark sums over the tasks.
+Spark sums how often each stands in the texts by the 64-bit hashes of its two
+halves, and these sums rank the phrases.  The best of each language and their
+parts become double-array tries, in shards of bounded size, and all positions
+of a text walk a trie at once, word by word.  Counting the accepting states
+gives the numbers that are returned.  How many phrases are in the tries
+depends on the languages, not on the size of the texts.
 
 Which words and pairs are frequent is sent to the tasks as bitmaps of a fixed
 size.  The fuller they get, the more phrases are looked at in vain, but none
@@ -24,18 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.bitmaps import bitmap, in_bitmap
 from skyfold.llm.double_array import double_array
 from skyfold.llm.sources import map_batches, read_documents, stored
 from skyfold.llm.words import distinct_words, scatter, stretches, word_hashes, word_places
 
 LEAST_COUNT = 30
 MOST_WORDS = 4
-#: Phrases in a trie; more candidates make more tries.
+#: Phrases in a trie; more phrases make more tries.
 TRIE_PHRASES = 400_000
 #: Phrases returned for each language.
 BEST = 2000
 #: Bits of a bitmap.
-_BITS = 1 << 26
+BITS = 1 << 26
 
 _PIECE_END = np.zeros(256, dtype=bool)
 _PIECE_END[[*b".,;:!?\n\v\f\r"]] = True
@@ -74,82 +76,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(_BITS - 1)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _bitmap(spark: SparkSession, keys: DataFrame) -> np.ndarray:
-    """The fixed-size bitmap of the lowest bits of column ``key``."""
-    place = F.col("key").bitwiseAND(F.lit(_BITS - 1)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(_BITS // 8, np.uint8)
-    for row in parts.collect():
-        out[(row["part"] - 1) * 4096 : row["part"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def _codes(hashes: np.ndarray) -> np.ndarray:
-    """32-bit codes of words, never 0."""
-    return (hashes >> np.uint64(32)) | np.uint64(1)
+def _joint_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit keys of two neighbouring parts, given the hash or key of each."""
+    return scatter(first * np.uint64(3) + second)
 
 
 def _phrases(frequent_words: np.ndarray, frequent_pairs: np.ndarray | None):
-    """Lists what a task sees of pairs of frequent words or, given the frequent pairs, of longer chains of them."""
+    """Lists what a task sees of pairs of frequent words or, given the frequent pairs, of longer chains of them.
+
+    ``head`` and ``tail`` are a phrase's halves, the first one longer in
+    phrases of three words: a word's hash or a pair's key.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in _each_stretch(batch):
-                known = _in_bitmap(frequent_words, words.hashes)
+                known = in_bitmap(frequent_words, words.hashes)
                 at = np.flatnonzero(words.joined[:-1] & known[:-1] & known[1:])
-                codes = _codes(words.hashes)
-                pairs = (codes[at] << np.uint64(32)) | codes[at + 1]
-                keys = scatter(pairs)
-                found = [(pairs, np.zeros(len(at), np.uint64))]
+                found = [(words.hashes[at], words.hashes[at + 1])]
                 if frequent_pairs is not None:
-                    kept = _in_bitmap(frequent_pairs, keys)
+                    pairs = _joint_keys(*found.pop())
+                    kept = in_bitmap(frequent_pairs, pairs)
                     at, pairs = at[kept], pairs[kept]
-                    found = []
                     for steps in range(1, MOST_WORDS - 1):
                         # a pair at each of the next positions makes a chain of pairs
                         chain = np.flatnonzero(at[steps:] == at[:-steps] + steps)
-                        last = codes[at[chain] + 2] << np.uint64(32)
-                        found.append((pairs[chain], last if steps == 1 else last | codes[at[chain] + 3]))
+                        found.append((pairs[chain], words.hashes[at[chain] + 2] if steps == 1 else pairs[chain + steps]))
                 for head, tail in found:
-                    _, first, n = np.unique(scatter(head) + tail, return_index=True, return_counts=True)
+                    _, first, n = np.unique(_joint_keys(head, tail), return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(head[first].view(np.int64)), pa.array(tail[first].view(np.int64)),
-                            pa.array(scatter(head[first]).view(np.int64)), pa.array(n),
-                        ],
-                        names=["head", "tail", "key", "n"],
+                        [pa.array(head[first].view(np.int64)), pa.array(tail[first].view(np.int64)), pa.array(n)],
+                        names=["head", "tail", "n"],
                     )
 
     return listed
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        head, tail = (batch.column(c).to_numpy().view(np.uint64) for c in ("head", "tail"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joint_keys(head, tail).view(np.int64))], names=[*batch.schema.names, "key"])
+
+
 def _frequent(documents: DataFrame, listed, least_count: int) -> DataFrame:
-    counted = map_batches(documents, listed, "head bigint, tail bigint, key bigint, n bigint")
-    sums = counted.groupBy("head", "tail").agg(F.sum("n").alias("n"), F.first("key").alias("key"))
-    return stored(sums.filter(F.col("n") >= least_count).drop("n"), "frequent-phrases")
-
-
-def _candidates(phrases: DataFrame, words: DataFrame) -> DataFrame:
-    """``id, lang, words, hashes`` of all phrases that the codes can stand for."""
-    out = phrases.select("head", "tail", F.lit(None).cast("string").alias("lang"), *[F.array().cast(f"array<{t}>").alias(c) for t, c in (("string", "words"), ("bigint", "hashes"))])
-    code = F.shiftrightunsigned("hash", 32).bitwiseOR(F.lit(1))
-    coded = words.select(code.alias("code"), F.col("lang").alias("its"), "word", "hash")
-    for part, shift in (("head", 32), ("head", 0), ("tail", 32), ("tail", 0)):
-        wanted = F.shiftrightunsigned(part, shift).bitwiseAND(F.lit(0xFFFFFFFF))
-        out = out.withColumn("wanted", wanted).join(coded, F.col("wanted") == F.col("code"), "left")
-        out = out.filter((F.col("wanted") == 0) | (F.col("code").isNotNull() & F.coalesce(F.col("lang") == F.col("its"), F.lit(True))))
-        known = F.col("wanted") != 0
-        out = out.select(
-            "head", "tail", F.coalesce("lang", "its").alias("lang"),
-            F.when(known, F.array_append("words", F.col("word"))).otherwise(F.col("words")).alias("words"),
-            F.when(known, F.array_append("hashes", F.col("hash"))).otherwise(F.col("hashes")).alias("hashes"),
-        )
-    return out.select(F.monotonically_increasing_id().alias("id"), "lang", "words", "hashes")
+    """``head, tail, a, key`` of the frequent phrases among the listed ones."""
+    counted = map_batches(documents, listed, "head bigint, tail bigint, n bigint")
+    sums = counted.groupBy("head", "tail").agg(F.sum("n").alias("a")).filter(F.col("a") >= least_count)
+    return stored(map_batches(sums, _with_keys, "head bigint, tail bigint, a bigint, key bigint"), "frequent-phrases")
+
+
+def _spelled(phrases: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """``key, lang, words, hashes, a`` of phrases whose halves are among ``heads`` and ``tails``, which have these columns too."""
+    heads = heads.select(F.col("key").alias("head"), "lang", F.col("words").alias("first_words"), F.col("hashes").alias("first_hashes"))
+    tails = tails.select(F.col("key").alias("tail"), F.col("words").alias("last_words"), F.col("hashes").alias("last_hashes"))
+    return phrases.join(heads, "head").join(tails, "tail").select(
+        "key", "lang", F.concat("first_words", "last_words").alias("words"), F.concat("first_hashes", "last_hashes").alias("hashes"), "a"
+    )
 
 
 def _count_in_trie(ids: np.ndarray, hashes: np.ndarray):
@@ -186,13 +168,13 @@ def _count_in_trie(ids: np.ndarray, hashes: np.ndarray):
     return count
 
 
-def _occurrences(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``id, a`` of each candidate that occurs, counted one trie at a time."""
+def _occurrences(documents: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``id, a`` of each of these phrases that occurs, counted one trie at a time."""
     spark = documents.sparkSession
-    tries = -(-candidates.count() // TRIE_PHRASES)
+    tries = -(-phrases.count() // TRIE_PHRASES)
     counted = []
     for number in range(tries):
-        rows = candidates.filter(F.pmod(F.xxhash64("id"), F.lit(tries)) == number).select(
+        rows = phrases.filter(F.pmod(F.xxhash64("id"), F.lit(tries)) == number).select(
             "id", *[F.coalesce(F.get("hashes", F.lit(k)), F.lit(0)).alias(f"h{k}") for k in range(MOST_WORDS)]
         ).toArrow()
         hashes = np.stack([rows.column(f"h{k}").to_numpy() for k in range(MOST_WORDS)], 1).view(np.uint64)
@@ -232,6 +214,21 @@ def _weakest_cut(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     return phrases.join(least, "id").select("lang", "words", "a", "cut.l", "cut.r", "cut.score")
 
 
+def _ranked(scored: DataFrame, best: int) -> DataFrame:
+    """The first ``best`` phrases of each language; each task keeps only its best before they meet."""
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = scored.withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= best)
+
+
+def _with_parts(phrases: DataFrame) -> DataFrame:
+    """``lang, words`` of phrases and of what cutting them in two gives."""
+    cuts = F.sequence(F.lit(1), F.size("words") - 1)
+    left = F.transform(cuts, lambda k: F.slice("words", F.lit(1), k))
+    right = F.transform(cuts, lambda k: F.slice("words", k + 1, F.lit(MOST_WORDS)))
+    return phrases.select("lang", F.explode(F.concat(F.array("words"), left, right)).alias("words")).distinct()
+
+
 def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int = BEST) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the best phrases of two to four words in each language.
 
@@ -241,24 +238,26 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, best: int
     Phrases do not reach across punctuation or lines.  No documents, or no
     frequent phrase, give no rows.
     """
-    spark = documents.sparkSession
     documents = documents.select("text", "lang")
     listed = map_batches(documents, _count_words, "lang string, word string, hash bigint, n bigint")
     words = stored(listed.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "language-words")
-    frequent = words.filter(F.col("n") >= least_count)
-    word_bits = _bitmap(spark, frequent.select(F.col("hash").alias("key")))
+    single = words.filter(F.col("n") >= least_count).select(
+        F.col("hash").alias("key"), "lang", F.array("word").alias("words"), F.array("hash").alias("hashes"), F.col("n").alias("a")
+    )
+    word_bits = bitmap(single, BITS)
     pairs = _frequent(documents, _phrases(word_bits, None), least_count)
-    chains = _frequent(documents, _phrases(word_bits, _bitmap(spark, pairs.select("key"))), least_count)
-    candidates = stored(_candidates(pairs.union(chains), frequent), "candidate-phrases")
-    counted = _occurrences(documents, candidates).filter(F.col("a") >= least_count)
-    phrases = stored(candidates.join(counted, "id").select("id", "lang", "words", "a"), "counted-phrases")
-    counts = phrases.select("lang", "words", "a").union(frequent.select("lang", F.array("word"), "n"))
-    scored = _weakest_cut(_not_inside(phrases), counts)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("phrase", F.array_join("words", " ")).withColumn("rank", F.row_number().over(order))
+    chains = _frequent(documents, _phrases(word_bits, bitmap(pairs, BITS)), least_count)
+    pairs = stored(_spelled(pairs, single, single), "frequent-pairs")
+    phrases = pairs.union(_spelled(chains, pairs, pairs.union(single)))
+    phrases = stored(phrases.withColumn("id", F.monotonically_increasing_id()), "counted-phrases")
+    counts = ["lang", "words", "a"]
+    scored = _weakest_cut(_not_inside(phrases), phrases.union(single.withColumn("id", F.lit(None))).select(counts))
+    chosen = stored(_ranked(scored, best).select("lang", "words"), "best-phrases")
+    wanted = stored(phrases.join(_with_parts(chosen), ["lang", "words"], "left_semi").select("id", "lang", "words", "hashes"), "wanted-phrases")
+    counted = stored(wanted.join(_occurrences(documents, wanted), "id").select("id", *counts), "best-counts")
+    scored = _weakest_cut(counted.join(chosen, ["lang", "words"], "left_semi"), counted.select(counts).union(single.select(counts)))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    # each task keeps only its best phrases of a language before they meet
-    return ranked.filter(F.col("rank") <= best).join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    return _ranked(scored, best).join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,6 +47,20 @@ def test_phrases_equal_a_count_of_all(spark, monkeypatch):
     assert {tuple(r) for r in found} == brute_force(rows, 30) and len(found) > 100
 
 
+def test_tries_hold_only_the_best_phrases_and_their_parts(spark, monkeypatch):
+    draw, sizes, build = random.Random(8), [], collocations._count_in_trie
+    rows = [(i, " ".join(draw.choices("abcdefgh", k=400))) for i in range(60)]
+
+    def build_small(ids, hashes):
+        sizes.append(len(ids))
+        return build(ids, hashes)
+
+    monkeypatch.setattr(collocations, "_count_in_trie", build_small)
+    found = collocations.collocations(documents(spark, rows), best=3).collect()
+    assert {tuple(r) for r in found} == {r for r in brute_force(rows, 30) if r[1] <= 3}
+    assert sum(sizes) <= 3 * 5
+
+
 def test_no_phrases(spark):
     assert collocations.collocations(documents(spark, [])).count() == 0
     assert collocations.collocations(documents(spark, [(1, None), (2, "one word, only once")])).count() == 0
