@@ -4,7 +4,9 @@ All names, ids and amounts below are made up for the tests.
 """
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators.calendar import calendar, extend_calendar, year_calendar
@@ -198,6 +200,22 @@ def test_no_rows_when_nothing_is_cancelled(spark):
     assert reports.refund_exposure_job(spark, folder).count() == 0
 
 
+def test_centred_average_reads_each_row_a_fixed_number_of_times(spark, capsys):
+    start, draw = dt.datetime(2015, 3, 1), random.Random(4)
+    minutes = sorted(draw.sample(range(31 * 1440), 300)) + [31 * 1440 - 1]
+    values = {start + dt.timedelta(minutes=m): draw.choice([None, 0, -7, 12, 500]) for m in minutes}
+    values[start], values[start + dt.timedelta(days=3)], values[start + dt.timedelta(days=3, minutes=1)] = 5, 8, 13
+    fact = spark.createDataFrame([("UA", at, v) for at, v in values.items()], "operator_id string, data_rezervare_id timestamp_ntz, suma_totala int")
+    report = reports.centred_revenue_all_airlines(fact)
+    report.explain(True)
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "RangeFrame" not in plan
+    for row in report.collect():
+        near = [v for at, v in values.items() if v is not None and abs(at - row.booked_at) <= dt.timedelta(days=3)]
+        assert row.revenue == values[row.booked_at]
+        assert row.centred_average == (pytest.approx(sum(near) / len(near), abs=0.00501) if near else None)
+
+
 def test_centred_average_frames(spark):
     folder = sources(
         spark,
