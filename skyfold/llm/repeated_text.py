@@ -7,8 +7,10 @@ Sorting every suffix of a corpus is far too much work when most of it never
 repeats, so the suffixes that can match are found first.  Every 100-byte
 window names one short anchor inside it by content alone, so equal windows
 name equal anchors.  Neighbouring windows with one anchor form a context.
-Contexts that occur once by anchor cannot repeat and are done; of contexts
-equal as a whole, all but the first are repeats.  What is left are anchors in
+Contexts that occur once by anchor cannot repeat and are done: a first pass
+counts nothing but anchors, and a bitmap of those met again keeps nearly all
+other contexts from being listed.  Of contexts equal as a whole, all but the
+first are repeats.  What is left are anchors in
 differing contexts, the rims of shared passages.  Those that differ from all
 others on both sides of the anchor are done too.  The contexts left of an
 anchor group are split into two shards, each shard's suffixes are sorted
@@ -32,10 +34,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from skyfold.llm.bitmaps import bitmap, in_bitmap
 from skyfold.llm.features import each_text
 from skyfold.llm.near_duplicates import _BYTE_VALUES, _ring, _scatter
 from skyfold.llm.sources import map_batches, read_documents, stored
@@ -54,6 +58,10 @@ _STRETCH = 1 << 19
 MERGED_TOGETHER = 300
 #: Windows of a piece, from step to step.
 PIECES = (8, 1)
+#: Bits of the bitmap of anchors that occur more than once.
+BITS = 1 << 28
+#: Bits of a bitmap of document ids.
+ID_BITS = 1 << 26
 
 
 def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,8 +123,23 @@ def pieces(data: np.ndarray, wanted: list[dict], width: int) -> tuple[np.ndarray
     return anchor.view(np.int64), content.view(np.int64), first, count, most
 
 
-def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """List all contexts, or pieces of the wanted ones; one that its own document holds before has the flag ``again``."""
+def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the anchors of all texts, and whether a task has met one twice.
+
+    Texts are joined, which is quicker for short ones; the few anchors that
+    lie across two texts only make others seem to occur again.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            key, n = np.unique(contexts(np.concatenate(list(each_text(batch.slice(start, 1000)))))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n > 1)], names=["key", "again"])
+
+
+def _list_contexts(width: int | None = None, met_again: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """List the contexts whose anchor is in the bitmap ``met_again``, or pieces of the wanted ones.
+
+    One that its own document holds before has the flag ``again``.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +147,11 @@ def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatc
                 rows, columns = batch.slice(start, 1000), []
                 wanted = rows.column("wanted").to_pylist() if width else [None] * rows.num_rows
                 for doc_id, version, some, data in zip(*(rows.column(c).to_pylist() for c in _ROW), wanted, each_text(rows)):
-                    anchor, content, *place = pieces(data, some, width) if width else contexts(data)
+                    found = pieces(data, some, width) if width else contexts(data)
+                    if met_again is not None:
+                        known = in_bitmap(met_again, found[0].view(np.uint64))
+                        found = tuple(column[known] for column in found)
+                    anchor, content, *place = found
                     again = np.ones(len(anchor), dtype=bool)
                     again[np.unique(content ^ (anchor * 3), return_index=True)[1]] = False
                     columns.append((np.full(len(anchor), doc_id), np.full(len(anchor), version), anchor, content, *place, again))
@@ -136,6 +163,19 @@ def _list_contexts(width: int | None = None) -> Callable[[Iterator[pa.RecordBatc
     return listed
 
 
+def _count_contexts(listed: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reduce what ``listed`` lists to different contexts, with the first document of each and how many have it."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in listed(batches):
+            once = pa.Table.from_batches([batch]).filter(pc.invert(batch.column("again")))
+            sums = once.group_by(["anchor", "content"], use_threads=False).aggregate([("doc_id", "min"), ("doc_id", "count")])
+            sums = sums.select(["anchor", "content", "doc_id_min", "doc_id_count"]).rename_columns(["anchor", "content", "first_doc", "n"])
+            yield from sums.to_batches()
+
+    return counted
+
+
 #: What tells rows apart: rows that share an id have versions by their texts.
 _ROW = ["doc_id", "version"]
 _CONTEXT_NAMES = [*_ROW, "anchor", "content", "first", "count", "place", "again"]
@@ -295,12 +335,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _REMOVED = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
 
 
-def _shared_places(listed: DataFrame) -> DataFrame:
+def _shared_places(documents: DataFrame, listed: Callable) -> DataFrame:
     """Contexts that repeat an earlier one as a whole, and those whose anchor has differing contexts (``variants``)."""
-    once = listed.filter("not again")
-    contents = once.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-    groups = contents.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("variants")).filter("total > 1")
-    contents = stored(contents.join(groups, "anchor").select("anchor", "content", "first_doc", "variants"), "repeated-contexts")
+    counted = map_batches(documents, _count_contexts(listed), "anchor bigint, content bigint, first_doc bigint, n bigint")
+    # dealt by anchor, so that one shuffle serves both sums
+    contents = counted.repartition("anchor").groupBy("anchor", "content").agg(F.min("first_doc").alias("first_doc"), F.sum("n").alias("n"))
+    group = Window.partitionBy("anchor")
+    contents = contents.select(
+        "anchor", "content", "first_doc", F.sum("n").over(group).alias("total"), F.count("*").over(group).alias("variants")
+    )
+    contents = stored(contents.filter("total > 1").drop("total"), "repeated-contexts")
+    listed = map_batches(documents, listed, _CONTEXT_SCHEMA)
     return stored(
         listed.join(contents, ["anchor", "content"], "left")
         .filter("again or first_doc is not null")
@@ -313,21 +358,41 @@ def _shared_places(listed: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_id(documents: DataFrame, some: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents whose id is in ``some`` (and a few others, if ids are very many), and the rest.
+
+    Texts that a join would not change need not be shuffled for it.
+    """
+    ids = bitmap(some.select(F.col("doc_id").alias("key")), ID_BITS)
+
+    def having(wanted: bool) -> DataFrame:
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = in_bitmap(ids, pc.fill_null(batch.column("doc_id"), 0).to_numpy().view(np.uint64))
+                yield batch.filter(pa.array(known == wanted))
+
+        return map_batches(documents, kept, documents.schema)
+
+    return having(True), having(False)
+
+
 def _with_wanted(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Documents that have some of these contexts, with a list of them."""
     wanted = places.groupBy(*_ROW).agg(F.collect_set(F.struct("anchor", "first", "count", "place")).alias("wanted"))
-    return documents.select(*_ROW, "text").join(wanted, _ROW)
+    return _split_by_id(documents.select(*_ROW, "text"), places)[0].join(wanted, _ROW)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Byte ranges ``doc_id, version, from, to`` (which may overlap) of ``doc_id, version, text`` rows that repeat earlier text."""
-    seen = _shared_places(map_batches(documents.filter("text is not null and doc_id is not null"), _list_contexts(), _CONTEXT_SCHEMA))
+    texts = documents.filter("text is not null and doc_id is not null")
+    anchors = map_batches(texts, _list_anchors, "key bigint, again boolean").groupBy("key").agg((F.max("again") | (F.count("*") > 1)).alias("again"))
+    seen = _shared_places(texts, _list_contexts(met_again=bitmap(anchors.filter("again"), BITS)))
     places = seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER))
     for width in PIECES:
         crowded = seen.filter(~F.col("repeat") & (F.col("variants") > MERGED_TOGETHER))
         if crowded.isEmpty():
             break
-        seen = _shared_places(map_batches(_with_wanted(documents, crowded), _list_contexts(width), _CONTEXT_SCHEMA))
+        seen = _shared_places(_with_wanted(documents, crowded), _list_contexts(width))
         places = places.union(seen.filter(F.col("repeat") | (F.col("variants") <= MERGED_TOGETHER)))
     whole = places.filter("repeat").select(*_ROW, F.col("first").alias("from"), (F.col("first") + F.col("count") + LENGTH - 1).alias("to"))
     cut = map_batches(
@@ -355,8 +420,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_column]).alias("row"),
         F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"),
     )
-    spans = repeated_spans(rows.select(*_ROW, "text")).groupBy(*_ROW).agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    joined = rows.join(spans, _ROW, "left").select("row", "text", "spans")
+    found = stored(repeated_spans(rows.select(*_ROW, "text")), "repeated-spans")
+    spans = found.groupBy(*_ROW).agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    repeating, others = _split_by_id(rows, found)
+    joined = repeating.join(spans, _ROW, "left").unionByName(others, allowMissingColumns=True).select("row", "text", "spans")
     numbers = ["n_bytes", "n_removed", "n_spans"]
     schema = StructType([joined.schema["row"], *[StructField(c, LongType()) for c in numbers]])
     return map_batches(joined, _remove, schema.add("kept_sha256", StringType()).add("kept_text", StringType()))

@@ -53,6 +53,20 @@ def test_merges_stay_small_when_many_documents_share_a_passage(spark, monkeypatc
     assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
 
 
+def test_only_contexts_that_may_repeat_are_listed(spark, monkeypatch):
+    shared, share, sizes = prose(70, 40), repeated_text._shared_places, []
+    rows = [(i, prose(100 + i, 60)) for i in range(40)] + [(50, prose(71) + shared), (51, shared + prose(72))]
+
+    def share_few(docs, listed):
+        sizes.append(repeated_text.map_batches(docs, listed, repeated_text._CONTEXT_SCHEMA).count())
+        return share(docs, listed)
+
+    monkeypatch.setattr(repeated_text, "_shared_places", share_few)
+    found = remove_repeats(documents(spark, rows)).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
+    assert 0 < sizes[0] < sum(len(text) for _, text in rows) / 200
+
+
 def test_rows_that_share_an_id_keep_text_that_stands_nowhere_else(spark):
     passage = prose(60, 6)[:40]
     one, other = prose(61) + passage + prose(62), prose(63) + passage + prose(64)
