@@ -120,6 +120,16 @@ def limit_quarantine(
 # Keys.
 
 
+#: A task that looks for repeated keys holds each key, so it gets about this many rows at most.
+ROWS_PER_TASK = 250_000
+
+
+def deal_by_key(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Deal rows by ``key`` to a number of tasks that grows with ``rows``, so that the memory of one does not."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df.repartition(tasks, *key) if tasks > 1 else df
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that contain a NULL or are carried by more than one row.
 

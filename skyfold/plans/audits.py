@@ -23,6 +23,7 @@ from skyfold.operators.quality import (
     Rule,
     at_least,
     between,
+    deal_by_key,
     greater_than,
     hierarchy_violations,
     key_violations,
@@ -289,7 +290,8 @@ def constraint_report(
     all_tables = {**tables, "rezervare": fact, "timp": calendar}
     frames = []
     for name, table, key, mode in WAREHOUSE_PRIMARY_KEYS:
-        v = key_violations(all_tables[table], key).agg(F.sum("rows").alias("violations"))
+        rows = deal_by_key(fact, key, fact.count()) if table == "rezervare" else all_tables[table]
+        v = key_violations(rows, key).agg(F.sum("rows").alias("violations"))
         frames.append(v.select(F.lit(name).alias("constraint_name"), "violations"))
     fks = FACT_FOREIGN_KEYS + TIME_FOREIGN_KEYS
 
@@ -424,9 +426,15 @@ def check_primary_keys_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_fact_key_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fact composite-key values with a NULL or shared by several rows."""
+    """Fact composite-key values with a NULL or shared by several rows.
+
+    Rows of one key have one flight, so bookings and flights dealt by flight
+    are joined and grouped where they are.
+    """
     src = read_sources(spark, sf_dir)
-    return key_violations(booking_fact(src.bookings, src.flights), FACT_KEY)
+    rows = src.bookings.count()
+    bookings, flights = (deal_by_key(table, ["zbor_id"], rows) for table in (src.bookings, src.flights))
+    return key_violations(booking_fact(bookings, flights), FACT_KEY)
 
 
 def _written_fact(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:

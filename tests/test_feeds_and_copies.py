@@ -6,8 +6,10 @@ All names, ids and amounts below are made up for the tests.
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyfold.plans import layouts, lookups, reports
+from skyfold.operators import quality
+from skyfold.plans import audits, layouts, lookups, reports
 from skyfold.schemas import ALL_SCHEMAS
 from skyfold.session import run_dir
 from skyfold.sources.sinks import save_bucketed_table
@@ -75,3 +77,12 @@ def test_a_bucket_is_one_file(spark):
     saved = save_bucketed_table(rows, "bucketed_numbers", path, "id", 4)
     assert len(glob.glob(f"{path.removeprefix('file:')}/*.parquet")) == 4
     assert rows_of(saved) == rows_of(rows)
+
+
+def test_more_bookings_are_dealt_to_more_tasks_when_fact_keys_are_checked(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    twice = [booking(2 * i + copy, i) for i in range(60) for copy in (0, 1)]
+    folder = sources(spark, flights=[flight(i) for i in range(60)], bookings=twice)
+    found = audits.check_fact_key_duplicates_job(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.zbor_id, r.rows) for r in found) == [(i, 2) for i in range(60)]
+    assert len({r.task for r in found}) > 6
