@@ -42,7 +42,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from skyfold.llm.bitmaps import bitmap, in_bitmap
 from skyfold.llm.features import each_text
 from skyfold.llm.near_duplicates import _BYTE_VALUES, _ring, _scatter
-from skyfold.llm.sources import map_batches, read_documents, stored
+from skyfold.llm.sources import in_slices, map_batches, read_documents, stored
 
 #: Strings of this many bytes count as repeats.
 LENGTH = 100
@@ -304,7 +304,7 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = [
             (anchor, place, doc_id, version, first, data[first : first + count + LENGTH - 1].tobytes())
             for doc_id, version, wanted, data in zip(*(batch.column(c).to_pylist() for c in (*_ROW, "wanted")), each_text(batch))
@@ -316,9 +316,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         out = []
-        for spans, data in zip(batch.column("spans").to_pylist(), each_text(batch)):
+        spans_of = batch.column("spans").to_pylist() if "spans" in batch.schema.names else [None] * batch.num_rows
+        for spans, data in zip(spans_of, each_text(batch)):
             edges = np.zeros(len(data) + 1, dtype=np.int32)
             for span in spans or []:
                 edges[span["from"]] += 1
@@ -358,28 +359,29 @@ def _shared_places(documents: DataFrame, listed: Callable) -> DataFrame:
     )
 
 
-def _split_by_id(documents: DataFrame, some: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents whose id is in ``some`` (and a few others, if ids are very many), and the rest.
+def _by_id(some: DataFrame) -> Callable[[bool], Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]:
+    """What keeps documents whose id is in ``some`` (and a few others, if ids are very many), or the rest.
 
     Texts that a join would not change need not be shuffled for it.
     """
     ids = bitmap(some.select(F.col("doc_id").alias("key")), ID_BITS)
 
-    def having(wanted: bool) -> DataFrame:
+    def having(wanted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 known = in_bitmap(ids, pc.fill_null(batch.column("doc_id"), 0).to_numpy().view(np.uint64))
                 yield batch.filter(pa.array(known == wanted))
 
-        return map_batches(documents, kept, documents.schema)
+        return kept
 
-    return having(True), having(False)
+    return having
 
 
 def _with_wanted(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Documents that have some of these contexts, with a list of them."""
     wanted = places.groupBy(*_ROW).agg(F.collect_set(F.struct("anchor", "first", "count", "place")).alias("wanted"))
-    return _split_by_id(documents.select(*_ROW, "text"), places)[0].join(wanted, _ROW)
+    texts = documents.select(*_ROW, "text")
+    return map_batches(texts, _by_id(places)(True), texts.schema).join(wanted, _ROW)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -422,11 +424,13 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     found = stored(repeated_spans(rows.select(*_ROW, "text")), "repeated-spans")
     spans = found.groupBy(*_ROW).agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    repeating, others = _split_by_id(rows, found)
-    joined = repeating.join(spans, _ROW, "left").unionByName(others, allowMissingColumns=True).select("row", "text", "spans")
-    numbers = ["n_bytes", "n_removed", "n_spans"]
-    schema = StructType([joined.schema["row"], *[StructField(c, LongType()) for c in numbers]])
-    return map_batches(joined, _remove, schema.add("kept_sha256", StringType()).add("kept_text", StringType()))
+    having = _by_id(found)
+    repeating = map_batches(rows, having(True), rows.schema).join(spans, _ROW, "left")
+    schema = StructType([rows.schema["row"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")]])
+    schema = schema.add("kept_sha256", StringType()).add("kept_text", StringType())
+    # the others are left as they are, in the step that picks them
+    others = map_batches(rows, lambda batches: _remove(having(False)(batches)), schema)
+    return map_batches(repeating.select("row", "text", "spans"), _remove, schema).union(others)
 
 
 def repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,6 +66,13 @@ def remove_stored(spark: SparkSession) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches a few rows at a time, so that what a task makes of long texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 _SENT_TO: set[str] = set()
 
 
@@ -72,7 +80,16 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
     """``df.mapInArrow`` with this package sent to the executors once an application.
 
     The function may then come from a module that is not installed there.
+    Workers outlive their tasks, so each gives back the memory of its batches
+    at the end.
     """
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SENT_TO:
         root = Path(skyfold.__file__).parent
@@ -82,4 +99,4 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
                 out.write(file, file.relative_to(root.parent))
         context.addPyFile(str(archive))
         _SENT_TO.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(released, schema)

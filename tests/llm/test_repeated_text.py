@@ -1,10 +1,11 @@
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from skyfold.llm import repeated_text
-from skyfold.llm.repeated_text import MERGED_TOGETHER, keep_new_text, remove_repeats
+from skyfold.llm.repeated_text import MERGED_TOGETHER, _remove, keep_new_text, remove_repeats
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -83,3 +84,11 @@ def test_kept_documents_have_only_new_text(spark):
     texts = {r["doc_id"]: r for r in kept.collect()}
     assert texts[4]["text"] == prose(1) and 1 not in texts and 2 not in texts and 5 not in texts
     assert all(r["n_chars"] == len(r["text"]) for r in texts.values())
+
+
+def test_long_texts_are_cleaned_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"row": [{"doc_id": i} for i in range(2000)], "text": ["one text " * 20] * 2000})
+    cleaned = list(_remove(iter([batch])))
+    assert max(part.num_rows for part in cleaned) <= 500
+    assert [row["doc_id"] for part in cleaned for row in part.column("row").to_pylist()] == list(range(2000))
+    assert {text for part in cleaned for text in part.column("kept_text").to_pylist()} == {"one text " * 20}
