@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.sources import map_batches, read_documents, stored
-from skyfold.llm.tokens import text_encoder, tokenizer_file
+from skyfold.llm.tokens import forget_encoders, text_encoder, tokenizer_file
 
 #: Piece lengths are rounded up to this many classes for the linear program.
 CLASSES = 256
@@ -206,6 +206,7 @@ def _encode(content: str, end_id: int):
 
 def _cut(plan: PackingPlan):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             out: list[tuple] = []
             for doc_id, n, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "ids"))):

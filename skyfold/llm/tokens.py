@@ -67,3 +67,8 @@ def text_encoder(content: str) -> TextEncoder:
     if key not in _LOADED:
         _LOADED[key] = TextEncoder(content)
     return _LOADED[key]
+
+
+def forget_encoders() -> None:
+    """Free the process's encoders with their caches, for steps that come after all encoding."""
+    _LOADED.clear()

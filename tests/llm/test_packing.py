@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from skyfold.llm.packing import encode_documents, pack_documents, plan_packing
+from skyfold.llm import tokens
+from skyfold.llm.packing import _cut, encode_documents, pack_documents, plan_packing
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -44,3 +45,9 @@ def test_plan_covers_each_piece_once():
     for size, first, end, each, _ in plan.slots:
         assert first == ranks[size] and (end - first) % each == 0
         ranks[size] = end
+
+
+def test_cutting_frees_the_encoders():
+    tokens.text_encoder(tokens.tokenizer_file())
+    assert list(_cut(plan_packing({5: 1}))(iter([]))) == []
+    assert not tokens._LOADED
