@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.sources import map_batches, read_documents, stored
+from skyfold.llm.sources import in_slices, map_batches, read_documents, stored
 from skyfold.llm.tokens import forget_encoders, text_encoder, tokenizer_file
 
 #: Piece lengths are rounded up to this many classes for the linear program.
@@ -192,14 +192,12 @@ def _encode(content: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(content)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                rows = batch.slice(start, 2000)
-                ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
-                sizes = pa.array([len(i) // encoder.width for i in ids], type=pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), sizes, pa.array(ids, type=pa.binary())], names=["doc_id", "doc_tokens", "ids"]
-                )
+        for rows in in_slices(batches):
+            ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
+            sizes = pa.array([len(i) // encoder.width for i in ids], type=pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), sizes, pa.array(ids, type=pa.binary())], names=["doc_id", "doc_tokens", "ids"]
+            )
 
     return encode
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -73,6 +75,14 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
+def _give_back_memory() -> None:
+    """Return memory that this process has freed to the system, for the others on its machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 _SENT_TO: set[str] = set()
 
 
@@ -88,7 +98,7 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
         try:
             yield from function(batches)
         finally:
-            pa.default_memory_pool().release_unused()
+            _give_back_memory()
 
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SENT_TO:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -31,10 +32,11 @@ class TextEncoder:
 
     A text is cut where the pre-tokenizer always cuts, and each distinct
     piece is encoded once: natural text repeats its words, so most pieces
-    come from the cache.  ``cache_size`` bounds its memory.
+    come from the cache.  Only pieces that several texts of a call share stay
+    in it, as most others never come again; ``cache_size`` bounds their number.
     """
 
-    def __init__(self, content: str, cache_size: int = 600_000):
+    def __init__(self, content: str, cache_size: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -47,7 +49,13 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (null: none), without added special tokens; those in the text keep their ids."""
         pieces = [_CHUNK.findall(text) if text else [] for text in texts]
-        unseen = list(set().union(*pieces).difference(self.cache))
+        new, shared = set(), set()
+        for words in pieces:
+            own = set(words).difference(self.cache)
+            shared |= new & own
+            new |= own
+        room = self.cache_size - len(self.cache)
+        unseen = list(new)
         if unseen:
             coded = self.tokenizer.encode(unseen, is_pretokenized=True, add_special_tokens=False)
             raw = np.array(coded.ids, dtype=self.dtype).tobytes()
@@ -56,7 +64,7 @@ class TextEncoder:
             self.cache.update(zip(unseen, [raw[a:b] for a, b in zip(ends, ends[1:])]))
         known = self.cache.__getitem__
         out = [b"".join(map(known, words)) for words in pieces]
-        for word in unseen[: max(0, len(self.cache) - self.cache_size)]:
+        for word in new.difference(islice(shared, room)):
             del self.cache[word]
         return out
 

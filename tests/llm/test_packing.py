@@ -51,3 +51,13 @@ def test_cutting_frees_the_encoders():
     tokens.text_encoder(tokens.tokenizer_file())
     assert list(_cut(plan_packing({5: 1}))(iter([]))) == []
     assert not tokens._LOADED
+
+
+def test_encoder_keeps_only_words_that_texts_share():
+    texts = [f"common words and rare{'abcdefghij'[i]}{prose(i, 30)[:9]}x" for i in range(10)]
+    encoder = tokens.TextEncoder(tokens.tokenizer_file(), cache_size=3)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(encoder.cache) == 3 and not any("rare" in word for word in encoder.cache)
