@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skyfold.llm.bitmaps import bitmap, in_bitmap
-from skyfold.llm.features import each_text
+from skyfold.llm.features import each_text, text_bytes
 from skyfold.llm.near_duplicates import _BYTE_VALUES, _ring, _scatter
 from skyfold.llm.sources import in_slices, map_batches, read_documents, stored
 
@@ -54,6 +54,10 @@ _PLACE_BITS = 24
 _SIDE = (LENGTH - ANCHOR) // 2
 #: Windows of a very long text that are looked at together.
 _STRETCH = 1 << 19
+#: Short texts are looked at together up to about this many bytes, which fit a core's cache.
+_TOGETHER = 1 << 16
+#: Bytes of a symbol when transforms are merged.
+_SYMBOL = 10
 #: Contexts are merged in groups of about this many; an anchor with more differing contexts has them cut into pieces.
 MERGED_TOGETHER = 300
 #: Windows of a piece, from step to step.
@@ -70,9 +74,15 @@ def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)]), inverse
 
 
-def contexts(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A text's contexts: anchor hash, content hash, first window, number of windows and the anchor's place in the first."""
+def contexts(data: np.ndarray, ends: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """A text's contexts: anchor hash, content hash, first window, number of windows and the anchor's place in the first.
+
+    ``data`` may be several texts in a row that end at ``ends``; no context lies across two.
+    """
     found = []
+    ends = np.array([len(data)]) if ends is None else ends
+    # where windows begin to reach into the next text, and where that text begins
+    borders = np.concatenate([ends - LENGTH + 1, ends])
     for base in range(0, max(0, len(data) - LENGTH + 1), _STRETCH):
         part = data[base : base + _STRETCH + LENGTH - 1]
         sums, inverse = _running_sums(part)
@@ -85,8 +95,12 @@ def contexts(data: np.ndarray) -> tuple[np.ndarray, ...]:
         if span < _SPAN:
             least = np.minimum(least[: span - _SPAN], least[_SPAN - span :])
         anchor = (least & low).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        new[borders[(borders >= base) & (borders < base + len(new))] - base] = True
+        first = np.flatnonzero(new)
         count = np.diff(np.concatenate([first, [len(anchor)]]))
+        whole = first + base + LENGTH <= ends[np.searchsorted(ends, first + base, side="right")]
+        first, count = first[whole], count[whole]
         end = first + count + LENGTH - 1
         content = _scatter((sums[end] - sums[first]) * inverse[first] + (anchor[first] - first).astype(np.uint64))
         found.append((hashes[anchor[first]].view(np.int64), content.view(np.int64), first + base, count, anchor[first] - first))
@@ -95,6 +109,15 @@ def contexts(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def _texts_together(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Some texts at a time: the first one's number, the bytes of all and where each starts, with the end of the last."""
+    data, offsets = text_bytes(batch.column("text"))
+    group = (offsets[:-1] - offsets[0]) // _TOGETHER
+    cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else []
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        yield int(start), data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]
+
+
 def pieces(data: np.ndarray, wanted: list[dict], width: int) -> tuple[np.ndarray, ...]:
     """Contexts of a text cut into pieces of up to ``width`` windows, in the form of ``contexts``.
 
@@ -124,14 +147,11 @@ def pieces(data: np.ndarray, wanted: list[dict], width: int) -> tuple[np.ndarray
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the anchors of all texts, and whether a task has met one twice.
-
-    Texts are joined, which is quicker for short ones; the few anchors that
-    lie across two texts only make others seem to occur again.
-    """
+    """List the anchors of all texts, and whether a task has met one twice."""
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
-            key, n = np.unique(contexts(np.concatenate(list(each_text(batch.slice(start, 1000)))))[0], return_counts=True)
+            found = [contexts(data, starts[1:])[0] for _, data, starts in _texts_together(batch.slice(start, 1000))]
+            key, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n > 1)], names=["key", "again"])
 
 
@@ -141,24 +161,32 @@ def _list_contexts(width: int | None = None, met_again: np.ndarray | None = None
     One that its own document holds before has the flag ``again``.
     """
 
+    def found_in(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text's number in ``rows`` and what ``contexts`` returns, for some texts at a time."""
+        if width:
+            for text, (some, data) in enumerate(zip(rows.column("wanted").to_pylist(), each_text(rows))):
+                found = pieces(data, some, width)
+                yield np.full(len(found[0]), text), *found
+            return
+        for text, data, starts in _texts_together(rows):
+            anchor, content, first, *place = contexts(data, starts[1:])
+            if met_again is not None:
+                known = in_bitmap(met_again, anchor.view(np.uint64))
+                anchor, content, first, *place = (column[known] for column in (anchor, content, first, *place))
+            own = np.searchsorted(starts, first, side="right") - 1
+            yield own + text, anchor, content, first - starts[own], *place
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                rows, columns = batch.slice(start, 1000), []
-                wanted = rows.column("wanted").to_pylist() if width else [None] * rows.num_rows
-                for doc_id, version, some, data in zip(*(rows.column(c).to_pylist() for c in _ROW), wanted, each_text(rows)):
-                    found = pieces(data, some, width) if width else contexts(data)
-                    if met_again is not None:
-                        known = in_bitmap(met_again, found[0].view(np.uint64))
-                        found = tuple(column[known] for column in found)
-                    anchor, content, *place = found
-                    again = np.ones(len(anchor), dtype=bool)
-                    again[np.unique(content ^ (anchor * 3), return_index=True)[1]] = False
-                    columns.append((np.full(len(anchor), doc_id), np.full(len(anchor), version), anchor, content, *place, again))
-                if columns:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(c), t) for c, t in zip(zip(*columns), _CONTEXT_TYPES)], names=_CONTEXT_NAMES
-                    )
+                rows = batch.slice(start, 1000)
+                text, anchor, content, *place = (np.concatenate(c) for c in zip(*found_in(rows)))
+                again = np.ones(len(anchor), dtype=bool)
+                again[np.unique(content ^ (anchor * 3) ^ _scatter(text.astype(np.uint64)).view(np.int64), return_index=True)[1]] = False
+                row = [rows.column(c).to_numpy(zero_copy_only=False)[text] for c in _ROW]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip((*row, anchor, content, *place, again), _CONTEXT_TYPES)], names=_CONTEXT_NAMES
+                )
 
     return listed
 
@@ -186,18 +214,35 @@ _CONTEXT_SCHEMA = (
 
 
 def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """Suffixes of a shard, sorted by their first ``depth`` symbols or more (by doubling, from four on)."""
-    ahead = np.append(text, np.zeros(3, np.uint8)).astype(np.int64)
-    n, step = len(text), 4
-    key = ahead[:n] << 24 | ahead[1 : n + 1] << 16 | ahead[2 : n + 2] << 8 | ahead[3 : n + 3]
+    """Suffixes of a shard, sorted by their first ``depth`` symbols or more.
+
+    Starts from eight symbols; each further sort is by as many ranks of the
+    one before as fit a number.
+    """
+    n, step, bits = len(text), 1, 8
+    rank = text.astype(np.uint64)
     while True:
-        order = np.argsort(key, kind="stable")
+        together = 64 // bits
+        rank = np.append(rank, np.zeros(step * (together - 1), np.uint64))
+        key = rank[:n]
+        for k in range(1, together):
+            key = key << np.uint64(bits) | rank[k * step : k * step + n]
+        order, step = np.argsort(key, kind="stable"), step * together
         if step >= depth:
             return order
-        ordered, rank = key[order], np.zeros(n + step, dtype=np.int64)
+        ordered, rank = key[order], np.zeros(n, dtype=np.uint64)
         rank[order] = np.concatenate([[1], 1 + np.cumsum(ordered[1:] != ordered[:-1])])
-        key = rank[:n] * (n + 1) + rank[step:]
-        step *= 2
+        bits = n.bit_length()
+
+
+def _symbols_before(shards: list[np.ndarray]) -> list[np.ndarray]:
+    """For each position of each shard the rank of the ``_SYMBOL`` bytes before it, among those of all shards."""
+    half, cuts = _SYMBOL // 2, np.cumsum([len(text) for text in shards])[:-1]
+    names = [sum(np.roll(text, k + 1).astype(np.int64) << 8 * k for k in range(half)) for text in shards]
+    names = np.split(np.unique(np.concatenate(names), return_inverse=True)[1], cuts)
+    names = np.unique(np.concatenate([np.roll(name, half) << 32 | name for name in names]), return_inverse=True)[1]
+    # numbers of 16 bits are sorted by counting
+    return np.split(names.astype(np.min_scalar_type(int(names.max()))), cuts)
 
 
 def merge_transforms(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -205,16 +250,16 @@ def merge_transforms(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.
 
     ``shards`` are texts of bytes; returns the positions of all suffixes (the
     second shard's count on from the first's) in merged order, and for each a
-    block number: suffixes in one block share ``depth`` bytes, which must be
-    even, as the transforms hold the two bytes before each suffix and so sort
-    two bytes a round.
+    block number: suffixes in one block share ``depth`` bytes, a multiple of
+    ``_SYMBOL``, as the transforms hold that many bytes before each suffix as
+    one symbol and so sort as many a round.
     """
     orders = [suffix_order(text, depth) for text in shards]
-    transforms = [text[order - 2].astype(np.uint16) << 8 | text[order - 1] for text, order in zip(shards, orders)]
+    transforms = [before[order] for before, order in zip(_symbols_before(shards), orders)]
     second = np.repeat([False, True], [len(t) for t in shards])
     block = np.zeros(len(second), dtype=np.int32)
-    symbols, changed = np.empty(len(second), dtype=np.uint16), np.zeros(len(second), dtype=bool)
-    for _ in range(depth // 2):
+    symbols, changed = np.empty(len(second), dtype=transforms[0].dtype), np.zeros(len(second), dtype=bool)
+    for _ in range(depth // _SYMBOL):
         symbols[~second], symbols[second] = transforms
         before = np.argsort(symbols, kind="stable")
         second, symbol, block = second[before], symbols[before], block[before]
@@ -318,15 +363,20 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         out = []
-        spans_of = batch.column("spans").to_pylist() if "spans" in batch.schema.names else [None] * batch.num_rows
-        for spans, data in zip(spans_of, each_text(batch)):
-            edges = np.zeros(len(data) + 1, dtype=np.int32)
-            for span in spans or []:
-                edges[span["from"]] += 1
-                edges[span["to"]] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+        starts, stops, ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(batch.num_rows, np.int64)
+        if "spans" in batch.schema.names:
+            spans = batch.column("spans")
+            starts, stops = (column.to_numpy(zero_copy_only=False) for column in spans.flatten().flatten())
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+        for first, last, data in zip([0, *ends.tolist()], ends.tolist(), each_text(batch)):
+            if first == last:
+                text = data.tobytes()
+                out.append((len(data), 0, 0, hashlib.sha256(text).hexdigest(), text.decode("utf-8", "ignore")))
+                continue
+            opened, closed = (np.bincount(edge[first:last], minlength=len(data) + 1) for edge in (starts, stops))
+            gone = np.cumsum(opened - closed)[:-1] > 0
             kept = data[~gone].tobytes()
-            n_spans = int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))) if len(data) else 0
+            n_spans = int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]])))
             out.append((len(data), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)]

@@ -1,11 +1,12 @@
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyfold.llm import repeated_text
-from skyfold.llm.repeated_text import MERGED_TOGETHER, _remove, keep_new_text, remove_repeats
+from skyfold.llm.repeated_text import MERGED_TOGETHER, _remove, contexts, keep_new_text, merge_transforms, remove_repeats
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -92,3 +93,26 @@ def test_long_texts_are_cleaned_a_few_at_a_time():
     assert max(part.num_rows for part in cleaned) <= 500
     assert [row["doc_id"] for part in cleaned for row in part.column("row").to_pylist()] == list(range(2000))
     assert {text for part in cleaned for text in part.column("kept_text").to_pylist()} == {"one text " * 20}
+
+
+def test_texts_in_a_row_have_the_contexts_of_each():
+    texts = [np.frombuffer(t.encode(), np.uint8) for t in ("", prose(1), "x" * 99, "x" * 100, "", prose(2)[:150], "ab" * 90, prose(1))]
+    ends = np.cumsum([len(t) for t in texts])
+    alone = [contexts(t) for t in texts]
+    for text, end, found in zip(texts, ends, alone):
+        found[2][:] += end - len(text)
+    for column, together in zip(zip(*alone), contexts(np.concatenate(texts), ends)):
+        assert np.concatenate(column).tolist() == together.tolist()
+
+
+def test_merging_takes_a_few_rounds(monkeypatch):
+    shards, sorts, sort = [np.frombuffer(f"{prose(i, 9)}{prose(3, 40)}\xff".encode("latin-1"), np.uint8) for i in (1, 2)], [], np.argsort
+    monkeypatch.setattr(repeated_text.np, "argsort", lambda *args, **more: sorts.append(1) or sort(*args, **more))
+    positions, block = merge_transforms(shards)
+    text = b"".join(s.tobytes() for s in shards)
+    strings = {}
+    for at, number in zip(positions.tolist(), block.tolist()):
+        if b"\xff" not in text[at : at + 100]:
+            strings.setdefault(number, set()).add(text[at : at + 100])
+    assert all(len(same) == 1 for same in strings.values()) and len(set.union(*strings.values())) == len(strings)
+    assert sorted(positions.tolist()) == list(range(len(text))) and len(sorts) < 30
