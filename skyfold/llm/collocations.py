@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.bitmaps import bitmap, in_bitmap
+from skyfold.llm.bitmaps import Bitmap, bitmap, in_bitmap
 from skyfold.llm.double_array import double_array
 from skyfold.llm.sources import map_batches, read_documents, stored
 from skyfold.llm.words import distinct_words, scatter, stretches, word_hashes, word_places
@@ -81,7 +81,7 @@ def _joint_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scatter(first * np.uint64(3) + second)
 
 
-def _phrases(frequent_words: np.ndarray, frequent_pairs: np.ndarray | None):
+def _phrases(frequent_words: Bitmap, frequent_pairs: Bitmap | None):
     """Lists what a task sees of pairs of frequent words or, given the frequent pairs, of longer chains of them.
 
     ``head`` and ``tail`` are a phrase's halves, the first one longer in

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from skyfold.llm.bitmaps import bitmap, in_bitmap
+from skyfold.llm.bitmaps import Bitmap, bitmap, in_bitmap
 from skyfold.llm.features import each_text, text_bytes
 from skyfold.llm.near_duplicates import _BYTE_VALUES, _ring, _scatter
 from skyfold.llm.sources import in_slices, map_batches, read_documents, stored
@@ -155,7 +155,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n > 1)], names=["key", "again"])
 
 
-def _list_contexts(width: int | None = None, met_again: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _list_contexts(width: int | None = None, met_again: Bitmap | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """List the contexts whose anchor is in the bitmap ``met_again``, or pieces of the wanted ones.
 
     One that its own document holds before has the flag ``again``.
