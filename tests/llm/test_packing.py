@@ -61,3 +61,11 @@ def test_encoder_keeps_only_words_that_texts_share():
         for text, ids in zip(texts, encoder.encode(texts)):
             assert np.frombuffer(ids, encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
         assert len(encoder.cache) == 3 and not any("rare" in word for word in encoder.cache)
+
+
+def test_encoder_keeps_words_that_come_again_in_a_later_call():
+    encoder = tokens.TextEncoder(tokens.tokenizer_file())
+    for i, rare in enumerate(("abc", "def", "ghi")):
+        encoder.encode([f"A recurring rare{rare} word."])
+        assert (" recurring" in encoder.cache) == (i > 0)
+    assert not any("rare" in word for word in encoder.cache)
